@@ -36,11 +36,14 @@ def change_counts_on_axis(
     key: str = "id",
     calendar: DataFrame | None = None,
     max_calendar_rows: int = BROADCAST_ROWS,
+    null_earlier_is_added: bool = True,
 ) -> DataFrame:
     """Changes between consecutive values of ``axis``, with duplicates as a count.
 
     ``points`` has one row per history row with columns ``axis`` and ``key``. The result has
     ``axis``, ``key``, ``is_added`` and ``copies`` (how many identical feed rows it stands for).
+    A NULL key never matches: on the later side it is an addition; on the earlier side it is
+    an addition too, unless ``null_earlier_is_added`` is off.
     """
     cal = calendar if calendar is not None else shared_neighbours(points, axis, max_calendar_rows)
     tagged = points.join(cal, axis)
@@ -64,11 +67,12 @@ def change_counts_on_axis(
             (F.col("now") + F.col("was")).alias("copies"),
         )
     )
+    direction = F.lit(True) if null_earlier_is_added else F.col("now") == 1
     unkeyed = (
         records.where(F.col(key).isNull())
-        .groupBy(axis)
+        .groupBy(axis, direction.alias("is_added"))
         .agg(F.count(F.lit(1)).alias("copies"))
-        .select(axis, F.lit(None).cast("string").alias(key), F.lit(True).alias("is_added"), "copies")
+        .select(axis, F.lit(None).cast("string").alias(key), "is_added", "copies")
     )
     return keyed.unionByName(unkeyed)
 
@@ -199,10 +203,16 @@ def image_change_counts(history: DataFrame, since: str | None = CUTOFF) -> DataF
 
     One row per snapshot instant after the first: ``image_created``, ``prev_created``, its
     ``rows``, and how many rows were ``added`` or ``removed`` against the previous instant.
+    Rows without an id match nothing, so they count as added at the later instant and as
+    removed at the earlier one.
     """
     points = after(history, since).select(F.col(IMAGE_CREATED).alias("instant"), "id")
     cal = shared_neighbours(points, "instant")
-    moved = _added_removed(change_counts_on_axis(points, "instant", calendar=cal), "instant", "copies")
+    moved = _added_removed(
+        change_counts_on_axis(points, "instant", calendar=cal, null_earlier_is_added=False),
+        "instant",
+        "copies",
+    )
     sizes = points.groupBy("instant").agg(F.count(F.lit(1)).alias("rows"))
     return (
         cal.where(F.col("prev").isNotNull())
