@@ -118,10 +118,20 @@ def entity_catalog(
     ``first_seen_in_tag``, ``last_seen_in_tag``, ``first_seen_in_image``,
     ``last_seen_in_image`` and ``exists_in_latest``. Rows are in no particular order.
     """
+    return build_catalog(history, since, as_of, max_broadcast_rows)[0]
+
+
+def build_catalog(
+    history: DataFrame,
+    since: str | None = CUTOFF,
+    as_of: str | None = None,
+    max_broadcast_rows: int = BROADCAST_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """The catalog and the checkpointed first-sighting table it was built from."""
     h = until(after(history, since), as_of)
     sightings = first_sightings(h).checkpoint()
     newest = sightings.agg(F.max("last_seen")).first()[0]
-    return catalog_from_sightings(h, sightings, newest, max_broadcast_rows)
+    return catalog_from_sightings(h, sightings, newest, max_broadcast_rows), sightings
 
 
 def entity_catalog_dedup(history: DataFrame, since: str | None = CUTOFF) -> DataFrame:

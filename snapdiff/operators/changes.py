@@ -37,22 +37,25 @@ def change_counts_on_axis(
     calendar: DataFrame | None = None,
     max_calendar_rows: int = BROADCAST_ROWS,
     null_earlier_is_added: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """Changes between consecutive values of ``axis``, with duplicates as a count.
 
     ``points`` has one row per history row with columns ``axis`` and ``key``. The result has
     ``axis``, ``key``, ``is_added`` and ``copies`` (how many identical feed rows it stands for).
     A NULL key never matches: on the later side it is an addition; on the earlier side it is
-    an addition too, unless ``null_earlier_is_added`` is off.
+    an addition too, unless ``null_earlier_is_added`` is off. With ``weight``, each point
+    stands for that many history rows (points pre-aggregated to counts).
     """
     cal = calendar if calendar is not None else shared_neighbours(points, axis, max_calendar_rows)
     tagged = points.join(cal, axis)
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     now = F.struct(
         F.when(F.col("prev").isNotNull(), F.col(axis)).alias(axis),
-        F.lit(1).alias("now"),
-        F.lit(0).alias("was"),
+        w.alias("now"),
+        F.lit(0).cast("long").alias("was"),
     )
-    was = F.struct(F.col("next").alias(axis), F.lit(0).alias("now"), F.lit(1).alias("was"))
+    was = F.struct(F.col("next").alias(axis), F.lit(0).cast("long").alias("now"), w.alias("was"))
     records = tagged.select(key, F.inline(F.array(now, was))).where(F.col(axis).isNotNull())
 
     keyed = (
@@ -67,11 +70,11 @@ def change_counts_on_axis(
             (F.col("now") + F.col("was")).alias("copies"),
         )
     )
-    direction = F.lit(True) if null_earlier_is_added else F.col("now") == 1
+    direction = F.lit(True) if null_earlier_is_added else F.col("now") > 0
     unkeyed = (
         records.where(F.col(key).isNull())
         .groupBy(axis, direction.alias("is_added"))
-        .agg(F.count(F.lit(1)).alias("copies"))
+        .agg(F.sum(F.col("now") + F.col("was")).alias("copies"))
         .select(axis, F.lit(None).cast("string").alias(key), "is_added", "copies")
     )
     return keyed.unionByName(unkeyed)
