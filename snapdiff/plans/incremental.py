@@ -50,6 +50,7 @@ from snapdiff.schema import (
     IMAGE_HASH,
     IMAGE_TAG,
 )
+from snapdiff.sources.storage import path_exists
 from snapdiff.sources.tables import table_path
 
 BUCKETS = 64
@@ -254,31 +255,53 @@ def extend_daily_feed(
 
     ``history`` must already hold the new rows. Returns the stored feed, read back.
     """
-    points = after(history, since).select(day_of(IMAGE_CREATED).alias("day"), "id", *(
-        [IMAGE_DAY] if IMAGE_DAY in history.columns else []
-    ))
+    keep = [IMAGE_DAY] if IMAGE_DAY in history.columns else []
+    points = after(history, since).select(day_of(IMAGE_CREATED).alias("day"), "id", *keep)
+    new_days = after(new_rows, since).select(day_of(IMAGE_CREATED).alias("day"))
+    return refresh_feed_days(spark, points, new_days, target)
+
+
+def refresh_feed_days(
+    spark: SparkSession,
+    points: DataFrame,
+    new_days: DataFrame,
+    target: str,
+    weight: str | None = None,
+) -> DataFrame:
+    """Recompute the stored daily feed on the days that ``new_days`` reach.
+
+    ``points`` holds ``day`` and ``id`` for all history after the cutoff (optionally a
+    ``weight`` column of row counts, and the history's ``sg_image_day`` partition column for
+    pruning). The days reached are the new days and the observed day after each; they are few,
+    so their list is small enough to name partitions with.
+    """
     cal = shared_neighbours(points.select("day"), "day")
-    new_days = after(new_rows, since).select(day_of(IMAGE_CREATED).alias("day")).distinct()
-    reach = new_days.join(cal, "day").select(F.explode(F.array("day", "next")).alias("day")).where(
-        F.col("day").isNotNull()
+    reach = (
+        new_days.select("day")
+        .distinct()
+        .join(cal, "day")
+        .select(F.explode(F.array("day", "next")).alias("day"))
+        .where(F.col("day").isNotNull())
     )
-    # The days reached are few (the new snapshots' days and their successors).
     affected = sorted({r[0] for r in reach.distinct().collect()})
     if not affected:
         return load(spark, target, DAILY_TABLE)
     prior = {
         r[0]
-        for r in cal.where(F.col("day").isin([_day_literal(d) for d in affected]))
+        for r in cal.where(F.col("day").isin([_day_value(d) for d in affected]))
         .select("prev")
         .where(F.col("prev").isNotNull())
         .collect()
     }
     needed = sorted(set(affected) | prior)
-    wanted = F.col("day").isin([F.lit(_day_literal(d)).cast("timestamp_ntz") for d in needed])
+    wanted = F.col("day").isin([_day_value(d) for d in needed])
     if IMAGE_DAY in points.columns:
         wanted = wanted & F.col(IMAGE_DAY).isin([d.date() for d in needed])
-    reached = F.col("day").isin([F.lit(_day_literal(d)).cast("timestamp_ntz") for d in affected])
-    counts = change_counts_on_axis(points.where(wanted).select("day", "id"), "day", calendar=cal).where(reached)
+    reached = F.col("day").isin([_day_value(d) for d in affected])
+    cols = ["day", "id"] + ([weight] if weight else [])
+    counts = change_counts_on_axis(
+        points.where(wanted).select(*cols), "day", calendar=cal, weight=weight
+    ).where(reached)
     rows = repeat_rows(counts, "copies").select("day", "id", "is_added").checkpoint()
     written = {r[0] for r in rows.select("day").distinct().collect()}
     path = table_path(target, DAILY_TABLE)
@@ -294,6 +317,16 @@ def extend_daily_feed(
     return load(spark, target, DAILY_TABLE)
 
 
+def ensure_feed(spark: SparkSession, target: str) -> None:
+    """Create an empty stored daily feed unless one exists."""
+    if not path_exists(spark, table_path(target, DAILY_TABLE)):
+        store_daily(spark.createDataFrame([], CHANGE_SCHEMA), target)
+
+
+def _day_value(day) -> F.Column:
+    return F.lit(_day_literal(day)).cast("timestamp_ntz")
+
+
 def _empty_days(spark: SparkSession, path: str, days) -> None:
     """Replace the stored feed's partitions of ``days`` with empty ones."""
     name = f"snapdiff_feed_{uuid.uuid4().hex}"
