@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdiff.functions.frames import broadcast_if_small
 from snapdiff.functions.tags import TAG_LENGTH, canonical_tag
 from snapdiff.functions.timeaxis import parse_created
 from snapdiff.schema import IMAGE_CREATED, IMAGE_HASH, IMAGE_TAG
@@ -156,16 +155,10 @@ def sync_summary(manifest: DataFrame, history: DataFrame) -> DataFrame:
 def export_sizes(exports: DataFrame, images: DataFrame) -> DataFrame:
     """Staged export rows per snapshot of ``images`` (0 for an empty export).
 
-    Only the exports' hash column is read, and only rows of the listed snapshots are counted:
-    the plan is broadcast once its counted size is known to be small.
+    Only the exports' hash column is read; a partial aggregate reduces it to one row per
+    staged snapshot before anything meets the plan.
     """
-    wanted = broadcast_if_small(images.select("image_hash").distinct())
-    counts = (
-        exports.select("image_hash")
-        .join(wanted, "image_hash", "left_semi")
-        .groupBy("image_hash")
-        .agg(F.count(F.lit(1)).alias("export_rows"))
-    )
+    counts = exports.groupBy("image_hash").agg(F.count(F.lit(1)).alias("export_rows"))
     return images.join(counts, "image_hash", "left").withColumn(
         "export_rows", F.coalesce("export_rows", F.lit(0)).cast("long")
     )

@@ -37,7 +37,7 @@ from snapdiff.functions.timeaxis import after, day_of
 from snapdiff.operators.calendar import shared_neighbours
 from snapdiff.operators.catalog import build_catalog, first_sightings
 from snapdiff.operators.changes import change_counts_on_axis, daily_changes
-from snapdiff.plans.refresh import CATALOG_SCHEMA, load, store_daily
+from snapdiff.plans.refresh import CATALOG_SCHEMA, clustered_by_day, load, store_daily
 from snapdiff.schema import (
     CATALOG_COLUMNS,
     CATALOG_TABLE,
@@ -306,7 +306,7 @@ def refresh_feed_days(
     written = {r[0] for r in rows.select("day").distinct().collect()}
     path = table_path(target, DAILY_TABLE)
     (
-        rows.write.mode("overwrite")
+        clustered_by_day(rows).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)

@@ -40,7 +40,7 @@ def rewrite_history_partitioned(history: DataFrame, path: str) -> DataFrame:
     Every row is kept, duplicates included. Rewriting one snapshot again replaces its partition
     instead of duplicating it.
     """
-    write_history(history.select(*HISTORY_COLUMNS), path)
+    write_history(history.select(*HISTORY_COLUMNS), path, cluster=True)
     return read_history(history.sparkSession, path).select(*HISTORY_COLUMNS)
 
 
@@ -52,5 +52,5 @@ def dedup_history(spark: SparkSession, path: str) -> DataFrame:
     both of which a re-run turns into the deduplicated table.
     """
     deduped = history_dedup(read_history(spark, path)).checkpoint()
-    write_history(deduped, path)
+    write_history(deduped, path, cluster=True)
     return read_history(spark, path).select(*HISTORY_COLUMNS)

@@ -66,14 +66,24 @@ def store(df: DataFrame, target: str, name: str) -> None:
 
 
 def store_daily(daily: DataFrame, target: str) -> None:
-    """Replace the stored daily feed; it is partitioned by day for incremental upkeep."""
+    """Replace the stored daily feed; it is partitioned by day for incremental upkeep.
+
+    Rows are range-partitioned by ``(day, id)`` first: a day with very many changes is split
+    over several tasks, and many small days share one.
+    """
     (
-        daily.write.mode("overwrite")
+        clustered_by_day(daily).write.mode("overwrite")
         .partitionBy("day")
         .parquet(table_path(target, DAILY_TABLE))
     )
 
 
+def clustered_by_day(daily: DataFrame) -> DataFrame:
+    """Feed rows range-partitioned by ``(day, id)`` for a write partitioned by day."""
+    spread = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return daily.repartitionByRange(spread, "day", "id")
+
+
 def load(spark: SparkSession, target: str, name: str) -> DataFrame:
     """A stored derived table, with its declared schema."""
     return read_derived(spark, target, name, DERIVED_SCHEMAS[name])

@@ -21,11 +21,19 @@ from snapdiff.sources.storage import path_exists
 from snapdiff.sources.tables import read_history
 
 
-def write_history(rows: DataFrame, path: str) -> None:
-    """Write history rows into ``path``, replacing only the partitions they fall in."""
+def write_history(rows: DataFrame, path: str, cluster: bool = False) -> None:
+    """Write history rows into ``path``, replacing only the partitions they fall in.
+
+    Appends keep the input's parallelism: no shuffle before the write. A full rewrite passes
+    ``cluster`` to range-partition the rows by day, tag and id first, so each task writes a
+    contiguous slice of few partitions and a large snapshot is still split over many tasks.
+    """
     out = rows.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA.fields]
     ).withColumn(IMAGE_DAY, F.to_date(IMAGE_CREATED))
+    if cluster:
+        spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(spread, IMAGE_DAY, IMAGE_TAG, "id")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
