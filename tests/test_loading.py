@@ -103,9 +103,9 @@ def test_replaying_an_append_replaces_its_partition(spark, scratch):
 
 
 def test_history_table_is_created_once_and_keeps_all_digit_tags_as_text(spark, scratch):
-    path = f"{scratch}/socrata/dataset_history"
-    assert ensure_history_table(spark, path, "socrata.dataset_history")
-    assert not ensure_history_table(spark, path, "socrata.dataset_history")
+    path = f"{scratch}/snapshots/dataset_history"
+    assert ensure_history_table(spark, path, "snapshots.dataset_history")
+    assert not ensure_history_table(spark, path, "snapshots.dataset_history")
     schema = [tuple(r) for r in history_schema_rows(spark, path).collect()]
     assert [c for _, c, _ in schema] == HISTORY_COLUMNS
     assert {t for _, c, t in schema if c.endswith("_at") or c == "sg_image_created"} == {"timestamp_ntz"}
@@ -113,7 +113,7 @@ def test_history_table_is_created_once_and_keeps_all_digit_tags_as_text(spark, s
     back = maintenance.rewrite_history_partitioned(digits, f"{scratch}/digits")
     assert back.schema["sg_image_tag"].dataType.simpleString() == "string"
     assert {r[0] for r in back.select("sg_image_tag").distinct().collect()} == {"20221028"}
-    assert spark.catalog.tableExists("socrata.dataset_history")
+    assert spark.catalog.tableExists("snapshots.dataset_history")
 
 
 def test_dedup_replaces_the_history_with_distinct_rows(spark, scratch):
