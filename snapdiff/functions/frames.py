@@ -12,35 +12,30 @@ REPEAT_CHUNK = 100_000
 BROADCAST_ROWS = 2_000_000
 
 
-def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+def repeat_rows(
+    df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK, spread: bool = True
+) -> DataFrame:
     """Emit each row ``count_col`` times and drop the count column.
 
     Aggregating duplicates to a count before a shuffle and expanding afterwards keeps repeated
-    rows out of the shuffle. A row with a huge count would make one task emit all of its copies,
-    so counts above ``chunk`` are cut into chunks that a round-robin repartition spreads over
-    tasks before the final expansion. Arrays never exceed ``chunk`` elements.
+    rows out of the shuffle. Each row first becomes pieces of at most ``chunk`` copies, so no
+    array grows beyond ``chunk``; with ``spread`` the (narrow) pieces are dealt round-robin over
+    tasks before they expand, so a row with a huge count is expanded by many tasks instead of
+    one. The input is read once.
     """
     cols = [c for c in df.columns if c != count_col]
-    spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n = F.col(count_col)
-    small = (
-        df.where(n.between(1, chunk))
-        .select(*cols, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("_copy"))
-        .drop("_copy")
+    n = F.col(count_col).cast("long")
+    pieces = df.where(n > 0).select(
+        *cols,
+        n.alias("_n"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk)))).alias("_piece"),
     )
-    chunks = F.sequence(F.lit(0), ((n - 1) / F.lit(chunk)).cast("long"))
-    big = (
-        df.where(n > chunk)
-        .select(*cols, n.alias("_n"), F.explode(chunks).alias("_chunk"))
-        .repartition(spread)
-        .withColumn(
-            "_size",
-            F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * F.lit(chunk)),
-        )
-        .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))).alias("_copy"))
-        .drop("_copy")
+    if spread:
+        pieces = pieces.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_piece") * F.lit(chunk))
+    return pieces.select(*cols, F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("_copy")).drop(
+        "_copy"
     )
-    return small.unionByName(big)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

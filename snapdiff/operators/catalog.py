@@ -19,8 +19,8 @@ Plan
        a scan whose time predicate is pushed into Parquet. Last rows of entries that vanished
        earlier come from a semi join with the (usually small) set of ``(id, last_seen)``
        pairs, broadcast only when its counted size allows.
-    4. The last rows meet the first sightings in one join on ``id``; the first-sighting copy
-       counts are expanded last.
+    4. The last rows meet the first sightings, expanded to one narrow row per copy, in one join
+       on ``id``.
 """
 
 from __future__ import annotations
@@ -89,7 +89,9 @@ def catalog_from_sightings(
         F.col(IMAGE_TAG).alias("last_seen_in_tag"),
         F.col(IMAGE_HASH).alias("last_seen_in_image"),
     )
-    pairs = lasts.join(
+    # First sightings are expanded to one row per copy while still narrow; the join then gives
+    # m x n rows per id, and adaptive execution splits an id whose rows skew a partition.
+    first_rows = repeat_rows(
         firsts.select(
             "id",
             "first_seen",
@@ -97,10 +99,11 @@ def catalog_from_sightings(
             F.col("first_hash").alias("first_seen_in_image"),
             "copies",
         ),
-        "id",
+        "copies",
+        spread=False,
     )
     return (
-        repeat_rows(pairs, "copies")
+        lasts.join(first_rows, "id")
         .withColumn("exists_in_latest", F.coalesce(F.col("last_seen") == latest, F.lit(False)))
         .select(*CATALOG_COLUMNS)
     )

@@ -58,26 +58,25 @@ def change_counts_on_axis(
     was = F.struct(F.col("next").alias(axis), F.lit(0).cast("long").alias("now"), w.alias("was"))
     records = tagged.select(key, F.inline(F.array(now, was))).where(F.col(axis).isNotNull())
 
-    keyed = (
-        records.where(F.col(key).isNotNull())
-        .groupBy(axis, key)
-        .agg(F.sum("now").alias("now"), F.sum("was").alias("was"))
-        .where((F.col("now") == 0) | (F.col("was") == 0))
-        .select(
-            axis,
-            key,
-            (F.col("was") == 0).alias("is_added"),
-            (F.col("now") + F.col("was")).alias("copies"),
+    # One partial aggregate for all keys; NULL keys form one group per axis value, and a large
+    # NULL group collapses map-side like any other.
+    sums = records.groupBy(axis, key).agg(F.sum("now").alias("now"), F.sum("was").alias("was"))
+    is_null = F.col(key).isNull()
+    total = F.col("now") + F.col("was")
+    keyed = F.array(F.struct((F.col("was") == 0).alias("is_added"), total.alias("copies")))
+    if null_earlier_is_added:
+        unkeyed = F.array(F.struct(F.lit(True).alias("is_added"), total.alias("copies")))
+    else:
+        unkeyed = F.array(
+            F.struct(F.lit(True).alias("is_added"), F.col("now").alias("copies")),
+            F.struct(F.lit(False).alias("is_added"), F.col("was").alias("copies")),
         )
+    keep = is_null | (F.col("now") == 0) | (F.col("was") == 0)
+    return (
+        sums.where(keep)
+        .select(axis, key, F.inline(F.when(is_null, unkeyed).otherwise(keyed)))
+        .where(F.col("copies") > 0)
     )
-    direction = F.lit(True) if null_earlier_is_added else F.col("now") > 0
-    unkeyed = (
-        records.where(F.col(key).isNull())
-        .groupBy(axis, direction.alias("is_added"))
-        .agg(F.sum(F.col("now") + F.col("was")).alias("copies"))
-        .select(axis, F.lit(None).cast("string").alias(key), "is_added", "copies")
-    )
-    return keyed.unionByName(unkeyed)
 
 
 def daily_points(history: DataFrame, since: str | None = CUTOFF) -> DataFrame:
