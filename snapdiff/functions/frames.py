@@ -48,4 +48,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     cached = df.cache()
     if cached.count() <= max_rows:
         return F.broadcast(cached)
-    return cached
+    # Too large to ship to every executor, and too large to keep cached: plan a shuffle join.
+    cached.unpersist()
+    return df

@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.operators import attributes, calendar, catalog, changes, domains, inventory, manifest, presence
+from snapdiff.operators import (
+    attributes,
+    calendar,
+    catalog,
+    changes,
+    domains,
+    inventory,
+    manifest,
+    presence,
+    usage,
+)
 from snapdiff.plans import maintenance, refresh
 from snapdiff.schema import ENTRY_SCHEMA, CATALOG_TABLE, DAILY_TABLE, MONTHLY_TABLE, WEEKLY_TABLE
 from snapdiff.sources.storage import workspace
@@ -157,6 +167,14 @@ def attribute_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return attributes.attribute_change_feed(history_in(spark, folder))
 
 
+def entry_usage_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.entry_usage_growth(history_in(spark, folder))
+
+
+def latest_license_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.latest_license_mix(history_in(spark, folder))
+
+
 # Manifest and load planning.
 
 
