@@ -46,6 +46,14 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
 
 
+def read_history_table(spark: SparkSession, table_name: str) -> DataFrame:
+    """A history registered in the session catalog, as the fifteen columns (plus the day
+    partition column when the table has it)."""
+    df = spark.table(table_name)
+    extra = [IMAGE_DAY] if IMAGE_DAY in df.columns else []
+    return df.select(*HISTORY_COLUMNS, *extra)
+
+
 def history_in(spark: SparkSession, folder: str) -> DataFrame:
     """The history table of a folder of tables."""
     return read_history(spark, _resolve(spark, folder, HISTORY_TABLE))

@@ -118,3 +118,10 @@ def test_image_change_counts_count_null_ids_on_both_sides(spark):
     got = [(r["rows"], r["added"], r["removed"]) for r in rows]
     # d2 against d1: C C NULL added, B B NULL removed. d3 against d2: D added, C C NULL removed.
     assert got == [(4, 3, 3), (4, 1, 3)]
+
+
+def test_presentation_order_puts_nulls_last(spark):
+    from snapdiff.operators.ordering import feed_in_order
+
+    rows = feed_in_order(changes.daily_changes(history(spark, DIRTY))).collect()
+    assert [r["id"] for r in rows] == ["B", "B", "C", "C", "D", None, None]

@@ -144,3 +144,13 @@ def test_refresh_is_repeatable_and_handles_an_empty_history(spark, scratch):
     assert set(empty.values()) == {0}
     for name, schema in refresh.DERIVED_SCHEMAS.items():
         assert refresh.load(spark, f"{scratch}/e", name).schema == schema
+
+
+def test_history_registered_in_the_catalog_reads_like_the_path(spark, scratch):
+    from snapdiff.sources.tables import read_history_table
+
+    path = f"{scratch}/reg/dataset_history"
+    write_history(history(spark, CLEAN), path)
+    ensure_history_table(spark, path, "registered.dataset_history")
+    spark.sql("ALTER TABLE registered.dataset_history RECOVER PARTITIONS")
+    assert _bag(read_history_table(spark, "registered.dataset_history")) == _bag(history(spark, CLEAN))
