@@ -20,3 +20,13 @@ def test_broadcast_only_within_the_bound(spark):
     plain = broadcast_if_small(spark.range(11), max_rows=10)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in hinted.lower()
     assert "broadcast" not in plain.lower()
+
+
+def test_a_huge_count_is_expanded_by_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("hot", 400), ("cold", 1)], "k STRING, n LONG")
+    out = repeat_rows(df, "n", chunk=10).withColumn("part", F.spark_partition_id())
+    hot_parts = {r["part"] for r in out.where("k = 'hot'").select("part").distinct().collect()}
+    assert out.count() == 401
+    assert len(hot_parts) > 1
