@@ -267,15 +267,18 @@ def refresh_feed_days(
     new_days: DataFrame,
     target: str,
     weight: str | None = None,
+    observed_days: DataFrame | None = None,
 ) -> DataFrame:
     """Recompute the stored daily feed on the days that ``new_days`` reach.
 
     ``points`` holds ``day`` and ``id`` for all history after the cutoff (optionally a
     ``weight`` column of row counts, and the history's ``sg_image_day`` partition column for
-    pruning). The days reached are the new days and the observed day after each; they are few,
-    so their list is small enough to name partitions with.
+    pruning). ``observed_days`` lists every observed day when the caller keeps that list;
+    otherwise it is derived from ``points``. The days reached are the new days and the observed
+    day after each; they are few, so their list is small enough to name partitions with.
     """
-    cal = shared_neighbours(points.select("day"), "day")
+    days = observed_days if observed_days is not None else points.select("day")
+    cal = shared_neighbours(days, "day")
     reach = (
         new_days.select("day")
         .distinct()
