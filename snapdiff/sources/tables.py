@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from snapdiff.schema import (
     HISTORY_COLUMNS,
@@ -13,16 +14,15 @@ from snapdiff.schema import (
     MANIFEST_SCHEMA,
 )
 from snapdiff.sources.storage import has_partition_dirs, path_exists
-from pyspark.sql.types import DateType, StructField, StructType
 
 
 def table_path(folder: str, name: str) -> str:
-    """Location of a table in a folder of tables: ``<folder>/<name>.parquet`` if it exists
-    as a file or folder of that name, else ``<folder>/<name>``."""
+    """Location of the table ``name`` that this library writes in ``folder``."""
     return f"{folder.rstrip('/')}/{name}"
 
 
 def _resolve(spark: SparkSession, folder: str, name: str) -> str:
+    """An input table of a folder: ``<name>.parquet`` when present, else ``<name>``."""
     base = table_path(folder, name)
     return base + ".parquet" if path_exists(spark, base + ".parquet") else base
 
