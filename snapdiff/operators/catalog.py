@@ -16,9 +16,11 @@ Plan
        shared folder: it is reused three times and is one row per id and first sighting.
     2. The newest instant is read off that table.
     3. Last rows of entries present in the newest snapshot are simply the rows at that instant,
-       a scan whose time predicate is pushed into Parquet. Last rows of entries that vanished
-       earlier come from a semi join with the (usually small) set of ``(id, last_seen)``
-       pairs, broadcast only when its counted size allows.
+       a scan whose time predicate is pushed into Parquet (and, on a history stored by this
+       library, a single day partition). Last rows of entries that vanished earlier come from a
+       semi join with the (usually small) set of ``(id, last_seen)`` pairs, broadcast only when
+       its counted size allows; on a stored history the join also matches the day partition,
+       so dynamic partition pruning skips days on which nothing was last seen.
     4. The last rows meet the first sightings, expanded to one narrow row per copy, in one join
        on ``id``.
 """
@@ -30,7 +32,15 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.frames import BROADCAST_ROWS, broadcast_if_small, repeat_rows
 from snapdiff.functions.timeaxis import after, instant, until
-from snapdiff.schema import CATALOG_COLUMNS, CUTOFF, ENTRY_COLUMNS, IMAGE_CREATED, IMAGE_HASH, IMAGE_TAG
+from snapdiff.schema import (
+    CATALOG_COLUMNS,
+    CUTOFF,
+    ENTRY_COLUMNS,
+    IMAGE_CREATED,
+    IMAGE_DAY,
+    IMAGE_HASH,
+    IMAGE_TAG,
+)
 
 
 def first_sightings(h: DataFrame) -> DataFrame:
@@ -73,16 +83,29 @@ def catalog_from_sightings(
     firsts = sightings.where(F.col("id").isNotNull())
     ts = F.col(IMAGE_CREATED)
 
-    at_latest = h.where((ts == latest) & F.col("id").isNotNull())
+    partitioned = IMAGE_DAY in h.columns
+    newest_day = F.to_date(latest)
+    at_latest = h.where(
+        (ts == latest)
+        & F.col("id").isNotNull()
+        & ((F.col(IMAGE_DAY) == newest_day) if partitioned else F.lit(True))
+    )
     gone = broadcast_if_small(
         firsts.where(F.col("last_seen") < latest)
-        .select(F.col("id").alias("_gid"), F.col("last_seen").alias("_gts"))
+        .select(
+            F.col("id").alias("_gid"),
+            F.col("last_seen").alias("_gts"),
+            F.to_date("last_seen").alias("_gday"),
+        )
         .distinct(),
         max_broadcast_rows,
     )
-    earlier = h.where(ts < latest).join(
-        gone, (h["id"] == gone["_gid"]) & (ts == gone["_gts"]), "left_semi"
-    )
+    match = (h["id"] == gone["_gid"]) & (ts == gone["_gts"])
+    if partitioned:
+        # Joining on the partition column too lets dynamic partition pruning skip the days on
+        # which no entry was last seen.
+        match = match & (h[IMAGE_DAY] == gone["_gday"])
+    earlier = h.where(ts < latest).join(gone, match, "left_semi")
     lasts = at_latest.unionByName(earlier).select(
         *ENTRY_COLUMNS,
         F.col(IMAGE_CREATED).alias("last_seen"),
