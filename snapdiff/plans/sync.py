@@ -12,8 +12,11 @@ and a snapshot cut off mid-write left no visible rows (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from snapdiff.functions.frames import broadcast_if_small
 from snapdiff.operators.manifest import PLAN_COLUMNS, export_sizes, pending_images
@@ -129,3 +132,36 @@ def append_snapshot(
         & (F.col(IMAGE_TAG) == image_tag)
         & (F.col("sg_image_created") == F.lit(created).cast("timestamp_ntz"))
     ).select(*HISTORY_COLUMNS)
+
+
+def exports_from_folders(spark: SparkSession, source: str, image_hashes: list[str]) -> DataFrame:
+    """Staged exports laid out as one folder per snapshot, ``<source>/<image_hash>/``.
+
+    Each folder's schema is read from its own files (extra columns are dropped, columns are
+    matched by name), and a folder missing an entry column fails the whole call before anything
+    is appended. Folders that do not exist stand for empty exports. The result has
+    ``image_hash`` and the twelve entry columns, ready for :func:`sync`.
+    """
+    parts = []
+    bad = []
+    for image_hash in image_hashes:
+        path = f"{source.rstrip('/')}/{image_hash}"
+        if not path_exists(spark, path):
+            continue
+        snapshot = spark.read.parquet(path)
+        missing = [c for c in ENTRY_COLUMNS if c not in snapshot.columns]
+        if missing:
+            bad.append((image_hash, missing))
+            continue
+        parts.append(
+            snapshot.select(
+                F.lit(image_hash).alias("image_hash"),
+                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENTRY_SCHEMA.fields],
+            )
+        )
+    if bad:
+        raise ValueError(f"staged exports lack entry columns: {bad}; nothing appended")
+    empty = spark.createDataFrame(
+        [], StructType([StructField("image_hash", StringType(), True), *ENTRY_SCHEMA.fields])
+    )
+    return reduce(DataFrame.unionByName, parts, empty)

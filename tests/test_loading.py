@@ -154,3 +154,26 @@ def test_history_registered_in_the_catalog_reads_like_the_path(spark, scratch):
     ensure_history_table(spark, path, "registered.dataset_history")
     spark.sql("ALTER TABLE registered.dataset_history RECOVER PARTITIONS")
     assert _bag(read_history_table(spark, "registered.dataset_history")) == _bag(history(spark, CLEAN))
+
+
+def test_export_folders_round_trip_through_sync(spark, scratch):
+    from snapdiff.plans.sync import exports_from_folders
+
+    snaps = CLEAN + DIRTY
+    h = history(spark, [s for s in snaps if s[0] != "d3"])
+    for label, _, _ in snaps:
+        maintenance.export_snapshot(h, label, f"{scratch}/staged")
+    hashes = [label for label, _, _ in snaps]
+    exports = exports_from_folders(spark, f"{scratch}/staged", hashes)
+    sync(spark, _manifest(spark, snaps), exports, f"{scratch}/history", dry_run=False)
+    assert _bag(read_history(spark, f"{scratch}/history")) == _bag(h)
+
+
+def test_export_folder_missing_a_column_fails(spark, scratch):
+    from snapdiff.plans.sync import exports_from_folders
+
+    h = history(spark, CLEAN)
+    maintenance.export_snapshot(h, "s2", f"{scratch}/staged")
+    h.where(F.col("sg_image_hash") == "s3").select(*ENTRY_COLUMNS[:-1]).write.parquet(f"{scratch}/staged/s3")
+    with pytest.raises(ValueError):
+        exports_from_folders(spark, f"{scratch}/staged", ["s2", "s3"])
