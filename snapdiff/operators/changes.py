@@ -12,8 +12,9 @@ Plan
     day's neighbours and emits two records: "present on D" (unless D is the first day) and
     "present on the day before next(D)" keyed by next(D). One ``groupBy(day, id)`` with partial
     aggregation then sums both flags, so the history crosses the network once, already reduced
-    to one row per distinct ``(day, id)`` per map task. NULL ids need no comparison and are only
-    counted per day. Duplicates travel as counts and are expanded at the end.
+    to one row per distinct ``(day, id)`` per map task. NULL ids match nothing; they form one
+    group per day in the same aggregate and only their counts matter. Duplicates travel as
+    counts and are expanded at the end.
 
 Weekly and monthly feeds roll the daily feed up per period: an id is kept when its first and
 last change in the period point the same way.
