@@ -167,6 +167,10 @@ def attribute_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return attributes.attribute_change_feed(history_in(spark, folder))
 
 
+def entry_renames(spark: SparkSession, folder: str) -> DataFrame:
+    return attributes.entry_renames(history_in(spark, folder))
+
+
 def entry_usage_growth(spark: SparkSession, folder: str) -> DataFrame:
     return usage.entry_usage_growth(history_in(spark, folder))
 

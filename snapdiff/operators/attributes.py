@@ -49,3 +49,31 @@ def attribute_change_feed(history: DataFrame, since: str | None = CUTOFF) -> Dat
         .select("id", "domain", "seen_at", "prev_seen_at", changed.alias("changed"))
         .where(F.size("changed") > 0)
     )
+
+
+def entry_renames(history: DataFrame, since: str | None = CUTOFF) -> DataFrame:
+    """Name changes of each listing between consecutive sightings, with both names.
+
+    A listing is an ``(id, domain)`` pair (a NULL domain is its own listing); rows without an id
+    are left out. A sighting's name is the least name among its rows (replays carry the same
+    one). A change to or from NULL counts. Columns: ``id, domain, renamed_at, prev_seen_at,
+    old_name, new_name``. The window holds one row per sighting of one listing.
+    """
+    sightings = (
+        after(history, since)
+        .where(F.col("id").isNotNull())
+        .groupBy("id", "domain", F.col(IMAGE_CREATED).alias("renamed_at"))
+        .agg(F.min("name").alias("new_name"))
+    )
+    order = Window.partitionBy("id", "domain").orderBy("renamed_at")
+    lagged = sightings.select(
+        "id",
+        "domain",
+        "renamed_at",
+        F.lag("renamed_at").over(order).alias("prev_seen_at"),
+        F.lag("new_name").over(order).alias("old_name"),
+        "new_name",
+    )
+    return lagged.where(
+        F.col("prev_seen_at").isNotNull() & ~F.col("old_name").eqNullSafe(F.col("new_name"))
+    ).select("id", "domain", "renamed_at", "prev_seen_at", "old_name", "new_name")

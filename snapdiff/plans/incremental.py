@@ -285,17 +285,14 @@ def refresh_feed_days(
         .join(cal, "day")
         .select(F.explode(F.array("day", "next")).alias("day"))
         .where(F.col("day").isNotNull())
+        .distinct()
     )
-    affected = sorted({r[0] for r in reach.distinct().collect()})
+    # The reached days with their predecessors: a handful of rows, fetched in one job.
+    pairs = reach.join(cal, "day").select("day", "prev").collect()
+    affected = sorted(r["day"] for r in pairs)
     if not affected:
         return load(spark, target, DAILY_TABLE)
-    prior = {
-        r[0]
-        for r in cal.where(F.col("day").isin([_day_value(d) for d in affected]))
-        .select("prev")
-        .where(F.col("prev").isNotNull())
-        .collect()
-    }
+    prior = {r["prev"] for r in pairs if r["prev"] is not None}
     needed = sorted(set(affected) | prior)
     wanted = F.col("day").isin([_day_value(d) for d in needed])
     if IMAGE_DAY in points.columns:
