@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.timeaxis import after, day_of
 from snapdiff.plans.incremental import ensure_feed, refresh_feed_days
-from snapdiff.plans.refresh import load
+from snapdiff.plans.refresh import clustered_by_day, load
 from snapdiff.schema import CUTOFF, DAILY_TABLE, HISTORY_SCHEMA, IMAGE_CREATED
 from snapdiff.sources.storage import path_exists
 from snapdiff.sources.tables import table_path
@@ -53,7 +53,7 @@ def stream_daily_changes(
             .checkpoint()
         )
         (
-            points.write.mode("overwrite")
+            clustered_by_day(points).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "batch")
             .parquet(presence_path)
