@@ -53,6 +53,7 @@ def daily_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _period_job(spark: SparkSession, folder: str, period: str) -> DataFrame:
+    """Store the daily feed, then the period feeds built from it; return the stored period feed."""
     target = workspace(spark, period)
     refresh.store_feeds(history_in(spark, folder), target)
     return refresh.load(spark, target, WEEKLY_TABLE if period == "week" else MONTHLY_TABLE)
@@ -64,7 +65,8 @@ def weekly_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the daily feed, roll the stored copy up per month, store and return ``monthly_diff``."""
+    """Store the daily feed, roll the stored copy up per month, store and return ``monthly_diff``.
+    """
     return _period_job(spark, folder, "month")
 
 
@@ -74,18 +76,29 @@ def refresh_derived(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observation_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed days after the cutoff, each with the previous observed day: the axis every daily
+    comparison runs on.
+    """
     return calendar.observation_calendar(history_in(spark, folder))
 
 
 def snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed days that follow missing days, with the gap's length, to spot scrapes that did not
+    run.
+    """
     return calendar.snapshot_gaps(history_in(spark, folder))
 
 
 def current_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries present in the newest snapshot, with their latest name and domain and when first
+    seen.
+    """
     return catalog.current_entries(catalog.entity_catalog(history_in(spark, folder)))
 
 
 def removed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries missing from the newest snapshot, with when and under which tag they were last seen.
+    """
     return catalog.removed_entries(catalog.entity_catalog(history_in(spark, folder)))
 
 
@@ -95,32 +108,43 @@ def catalog_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_catalog_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The lifecycle catalog after dropping exactly repeated history rows, so replayed loads do not
+    multiply entries.
+    """
     return catalog.entity_catalog_dedup(history_in(spark, folder))
 
 
 def changes_between_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries added and removed between the first snapshot on or after ``COMPARE_FROM`` and the
+    newest one.
+    """
     return changes.changes_between_images(history_in(spark, folder), COMPARE_FROM)
 
 
 def daily_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Additions and removals per observed day, counted without expanding duplicates."""
     return changes.daily_change_counts(history_in(spark, folder))
 
 
 def weekly_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Net additions and removals per Monday-started week."""
     daily = changes.daily_changes(history_in(spark, folder))
     return changes.period_change_counts(changes.weekly_changes(daily), "week")
 
 
 def monthly_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Net additions and removals per calendar month."""
     daily = changes.daily_changes(history_in(spark, folder))
     return changes.period_change_counts(changes.monthly_changes(daily), "month")
 
 
 def largest_daily_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """The five observed days on which the most entries disappeared, to spot partial scrapes."""
     return changes.largest_daily_removals(history_in(spark, folder))
 
 
 def image_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot-by-snapshot rows, additions and removals, to spot broken or partial scrapes."""
     return changes.image_change_counts(history_in(spark, folder))
 
 
@@ -128,54 +152,71 @@ def image_change_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_sightings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entry: how many snapshot instants it appears in, first and last, and under how many
+    domains.
+    """
     return presence.entity_sightings(history_in(spark, folder))
 
 
 def entity_presence_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entry, the runs of consecutive observed days on which it was present."""
     return presence.presence_spans(history_in(spark, folder))
 
 
 def returning_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries that disappeared and came back, with how often and when they last returned."""
     return presence.returning_entities(presence.presence_spans(history_in(spark, folder)))
 
 
 def new_entries_per_week(spark: SparkSession, folder: str) -> DataFrame:
+    """How many entries were first seen in each week."""
     return presence.new_entries_per_week(history_in(spark, folder))
 
 
 def domain_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct entries each publishing domain has on each observed day."""
     return domains.domain_daily_counts(history_in(spark, folder))
 
 
 def top_domains_in_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten domains with the most entries in the newest snapshot."""
     return domains.top_domains_in_latest(history_in(spark, folder))
 
 
 def approx_distinct_ids_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """An estimate (HyperLogLog, within a few percent) of distinct entries per observed day."""
     return domains.approx_distinct_ids_per_day(history_in(spark, folder))
 
 
 def approx_domain_distinct_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """An estimate (HyperLogLog, within a few percent) of distinct entries per domain since the
+    cutoff.
+    """
     return domains.approx_domain_distinct_entries(history_in(spark, folder))
 
 
 def domain_weekly_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly net additions and removals of listings (id on a domain) per publishing domain."""
     return domains.domain_weekly_changes(history_in(spark, folder))
 
 
 def attribute_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Which attributes of each listing changed between consecutive sightings."""
     return attributes.attribute_change_feed(history_in(spark, folder))
 
 
 def entry_renames(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing's name changes between consecutive sightings, with the old and new name."""
     return attributes.entry_renames(history_in(spark, folder))
 
 
 def entry_usage_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views and downloads each entry gained between its first and last sighting."""
     return usage.entry_usage_growth(history_in(spark, folder))
 
 
 def latest_license_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct entries per licence in the newest snapshot, with each licence's share."""
     return usage.latest_license_mix(history_in(spark, folder))
 
 
@@ -183,52 +224,64 @@ def latest_license_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_image_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source snapshot's canonical tag and parsed creation time; untagged snapshots dropped."""
     return manifest.resolve_tags(read_manifest(spark, folder))
 
 
 def daily_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The first tagged source snapshot of each calendar day: what a daily load considers."""
     return manifest.daily_images(read_manifest(spark, folder))
 
 
 def dropped_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Source snapshots a daily load never considers, with the reason."""
     return manifest.dropped_images(read_manifest(spark, folder))
 
 
 def pending_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily load plan: daily snapshots whose tag is not in history, numbered oldest first."""
     return manifest.pending_images(read_manifest(spark, folder), history_in(spark, folder))
 
 
 def pending_images_capped(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily load plan cut to its ``PLAN_CAP`` oldest snapshots."""
     return manifest.pending_images(
         read_manifest(spark, folder), history_in(spark, folder), cap=PLAN_CAP
     )
 
 
 def pending_images_all_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The load plan without daily thinning: every tagged snapshot not yet in history."""
     return manifest.pending_images(
         read_manifest(spark, folder), history_in(spark, folder), daily=False
     )
 
 
 def pending_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending daily snapshots older than the newest loaded one: holes a load back-fills."""
     return manifest.pending_backfill(read_manifest(spark, folder), history_in(spark, folder))
 
 
 def sync_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One line about the daily load plan: available, loaded, pending, first and last pending tag.
+    """
     return manifest.sync_summary(read_manifest(spark, folder), history_in(spark, folder))
 
 
 def sync_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily load plan with each snapshot's staged row count; writes nothing."""
     return manifest.sync_dry_run(
         read_manifest(spark, folder), history_in(spark, folder), read_exports(spark, folder)
     )
 
 
 def loaded_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Each snapshot descriptor already in history, with its row count."""
     return inventory.loaded_images(history_in(spark, folder))
 
 
 def load_status(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: how many descriptors history holds and which is newest."""
     return manifest.load_status(history_in(spark, folder))
 
 
@@ -236,26 +289,33 @@ def load_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def image_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loaded snapshot: rows, distinct entries and rows without an id."""
     return inventory.image_population(history_in(spark, folder))
 
 
 def orphan_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded snapshots the source manifest no longer lists."""
     return inventory.orphan_images(history_in(spark, folder), read_manifest(spark, folder))
 
 
 def retagged_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded snapshots whose loaded tags differ from the tag the source now resolves."""
     return inventory.retagged_images(history_in(spark, folder), read_manifest(spark, folder))
 
 
 def duplicate_ids_in_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry ids that occur more than once within one loaded snapshot, and under how many domains.
+    """
     return inventory.duplicate_ids_in_images(history_in(spark, folder))
 
 
 def days_with_several_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar days holding more than one snapshot instant, such as late back-fills."""
     return inventory.days_with_several_images(history_in(spark, folder))
 
 
 def verify_loaded_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether snapshots both staged and loaded hold the same entry rows in both places."""
     return inventory.verify_loaded_images(history_in(spark, folder), read_exports(spark, folder))
 
 

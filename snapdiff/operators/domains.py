@@ -48,7 +48,8 @@ def top_domains_in_latest(history: DataFrame, since: str | None = CUTOFF, top: i
     )
     order = [F.desc("entries"), F.asc("domain")]
     best = counts.orderBy(*order).limit(top)
-    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "domain", "entries")
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return best.select(rank.alias("rank"), "domain", "entries")
 
 
 def approx_distinct_ids_per_day(history: DataFrame, since: str | None = CUTOFF) -> DataFrame:

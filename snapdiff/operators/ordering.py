@@ -21,6 +21,8 @@ def feed_in_order(feed: DataFrame, period: str = "day") -> DataFrame:
     return feed.orderBy(F.asc_nulls_last(period), F.asc_nulls_last("id"))
 
 
-def snapshots_in_order(snapshots: DataFrame, created: str = "created", image_hash: str = "image_hash") -> DataFrame:
+def snapshots_in_order(
+    snapshots: DataFrame, created: str = "created", image_hash: str = "image_hash"
+) -> DataFrame:
     """Snapshot descriptors oldest first, ties by hash."""
     return snapshots.orderBy(F.asc_nulls_last(created), F.asc_nulls_last(image_hash))

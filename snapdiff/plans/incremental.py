@@ -119,7 +119,8 @@ def merge_catalog(
     old_catalog = _read_bucketed(spark, catalog_path, CATALOG_SCHEMA)
 
     n = after(new_rows, since)
-    fresh = first_sightings(n).select(*[F.col(f.name).cast(f.dataType) for f in SIGHTINGS_SCHEMA.fields]).checkpoint()
+    typed = [F.col(f.name).cast(f.dataType) for f in SIGHTINGS_SCHEMA.fields]
+    fresh = first_sightings(n).select(*typed).checkpoint()
     touched = broadcast_if_small(fresh.select(F.col("id").alias("_tid")).distinct())
 
     # Combined first sightings of the touched ids (the NULL group carries the newest NULL row).

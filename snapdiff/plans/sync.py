@@ -20,7 +20,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from snapdiff.functions.frames import broadcast_if_small
 from snapdiff.operators.manifest import PLAN_COLUMNS, export_sizes, pending_images
-from snapdiff.schema import ENTRY_COLUMNS, ENTRY_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA, IMAGE_HASH, IMAGE_TAG
+from snapdiff.schema import (
+    ENTRY_COLUMNS,
+    ENTRY_SCHEMA,
+    HISTORY_COLUMNS,
+    HISTORY_SCHEMA,
+    IMAGE_HASH,
+    IMAGE_TAG,
+)
 from snapdiff.sources.history_table import ensure_history_table, write_history
 from snapdiff.sources.storage import path_exists
 from snapdiff.sources.tables import read_history

@@ -69,9 +69,10 @@ def manifest_response_documents(manifest: DataFrame) -> DataFrame:
         F.col("created"),
         F.col("image_hash").alias("imageHash"),
         F.struct(
-            F.transform(F.coalesce("tags", F.array().cast("array<string>")), lambda t: F.struct(t.alias("tag"))).alias(
-                "nodes"
-            )
+            F.transform(
+                F.coalesce("tags", F.array().cast("array<string>")),
+                lambda t: F.struct(t.alias("tag")),
+            ).alias("nodes")
         ).alias("tagsByNamespaceAndRepositoryAndImageHash"),
     )
     # The source answers with a single document: the manifest has one node per snapshot.
