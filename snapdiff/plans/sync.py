@@ -24,7 +24,6 @@ from snapdiff.schema import (
     ENTRY_COLUMNS,
     ENTRY_SCHEMA,
     HISTORY_COLUMNS,
-    HISTORY_SCHEMA,
     IMAGE_HASH,
     IMAGE_TAG,
 )
@@ -61,10 +60,6 @@ def append_snapshots(exports: DataFrame, plan: DataFrame, history_path: str) ->
     write_history(stamped_rows(exports, plan), history_path)
 
 
-def _empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], HISTORY_SCHEMA)
-
-
 def sync(
     spark: SparkSession,
     manifest: DataFrame,
@@ -82,12 +77,7 @@ def sync(
     A snapshot with an empty export adds nothing and stays pending.
     """
     if dry_run:
-        history = (
-            read_history(spark, history_path)
-            if path_exists(spark, history_path)
-            else _empty_history(spark)
-        )
-        plan = pending_images(manifest, history, cap, daily)
+        plan = pending_images(manifest, read_history(spark, history_path), cap, daily)
         return export_sizes(exports, plan).select(*PLAN_COLUMNS, "export_rows")
     check_export_columns(exports)
     ensure_history_table(spark, history_path)

@@ -38,8 +38,11 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     A history written by this library is partitioned by ``sg_image_day`` and ``sg_image_tag``;
     the declared schema keeps an all-digit tag as text. For that layout the partition column
     ``sg_image_day`` stays in the frame, so cutoffs on the time axis prune whole partitions.
-    A plain Parquet file or folder is read as the fifteen columns.
+    A plain Parquet file or folder is read as the fifteen columns. A history that does not
+    exist yet reads as an empty frame with the fixed schema: nothing has been loaded.
     """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
     if has_partition_dirs(spark, path, IMAGE_DAY):
         df = spark.read.schema(PARTITIONED_HISTORY_SCHEMA).parquet(path)
         return df.select(*HISTORY_COLUMNS, IMAGE_DAY)

@@ -71,3 +71,12 @@ def test_summary_of_a_plan(spark):
     assert tuple(row) == (4, 1, 3, "20221027-000131", "20221031-000400")
     empty = plan.sync_summary(manifest(spark, MANIFEST[:1]), loaded_with_tags(spark, ["20221027-000131"])).first()
     assert tuple(empty) == (1, 1, 0, None, None)
+
+
+def test_a_history_not_created_yet_reads_as_empty(spark, tmp_path):
+    from snapdiff.sources.tables import read_history
+
+    missing = read_history(spark, str(tmp_path / "nothing-here"))
+    assert missing.count() == 0 and len(missing.columns) == 15
+    rows = plan.pending_images(manifest(spark), missing).collect()
+    assert sorted(r["image_hash"] for r in rows) == ["h1", "h4", "h6", "h7"]
