@@ -57,25 +57,3 @@ def read_manifest_response(spark: SparkSession, path: str) -> DataFrame:
         F.col("n.created").alias("created"),
         F.coalesce(tags, F.array().cast("array<string>")).alias("tags"),
     )
-
-
-def manifest_response_documents(manifest: DataFrame) -> DataFrame:
-    """The flat manifest as one response document per row of ``value`` text.
-
-    The inverse of :func:`read_manifest_response`, for writing a manifest in the source's own
-    shape. A NULL tag list becomes a node without tags.
-    """
-    node = F.struct(
-        F.col("created"),
-        F.col("image_hash").alias("imageHash"),
-        F.struct(
-            F.transform(
-                F.coalesce("tags", F.array().cast("array<string>")),
-                lambda t: F.struct(t.alias("tag")),
-            ).alias("nodes")
-        ).alias("tagsByNamespaceAndRepositoryAndImageHash"),
-    )
-    # The source answers with a single document: the manifest has one node per snapshot.
-    return manifest.agg(F.collect_list(node).alias("nodes")).select(
-        F.to_json(F.struct(F.struct(F.struct("nodes").alias("images")).alias("data"))).alias("value")
-    )

@@ -80,3 +80,32 @@ def test_a_history_not_created_yet_reads_as_empty(spark, tmp_path):
     assert missing.count() == 0 and len(missing.columns) == 15
     rows = plan.pending_images(manifest(spark), missing).collect()
     assert sorted(r["image_hash"] for r in rows) == ["h1", "h4", "h6", "h7"]
+
+
+def test_nested_manifest_response_flattens_in_node_order(spark, tmp_path):
+    import json
+
+    from snapdiff.sources.manifest_response import read_manifest_response
+
+    def node(h, created, tags):
+        body = {"created": created, "imageHash": h}
+        if tags is not None:
+            body["tagsByNamespaceAndRepositoryAndImageHash"] = {"nodes": [{"tag": t} for t in tags]}
+        return body
+
+    # Two made-up response pages, written the way the source returns them.
+    pages = [
+        [node("h1", "2022-10-27T00:01:31.5", ["latest", "20221027-000131"]), node("h2", "2022-10-27T12:01:31", None)],
+        [node("h3", "2022-10-28T00:00:10.123456", ["b", None, "a"])],
+    ]
+    for i, nodes in enumerate(pages):
+        (tmp_path / f"page{i}.json").write_text(json.dumps({"data": {"images": {"nodes": nodes}}}, indent=2))
+    rows = {r["image_hash"]: (r["created"], r["tags"]) for r in read_manifest_response(spark, str(tmp_path)).collect()}
+    assert rows == {
+        "h1": ("2022-10-27T00:01:31.5", ["latest", "20221027-000131"]),
+        "h2": ("2022-10-27T12:01:31", []),
+        "h3": ("2022-10-28T00:00:10.123456", ["b", None, "a"]),
+    }
+    assert [r["image_tag"] for r in plan.resolve_tags(read_manifest_response(spark, str(tmp_path))).collect()] == [
+        "20221027-000131"
+    ]
