@@ -205,6 +205,16 @@ def attribute_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return attributes.attribute_change_feed(history_in(spark, folder))
 
 
+def entry_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entry: observed days present against observed days in its lifetime, and the ratio."""
+    return presence.entry_availability(history_in(spark, folder))
+
+
+def latest_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct entries per category in the newest snapshot."""
+    return usage.latest_category_mix(history_in(spark, folder))
+
+
 def entry_renames(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's name changes between consecutive sightings, with the old and new name."""
     return attributes.entry_renames(history_in(spark, folder))

@@ -96,3 +96,34 @@ def new_entries_per_week(history: DataFrame, since: str | None = CUTOFF) -> Data
     return first.groupBy(week_start("first_seen").alias("week")).agg(
         F.count(F.lit(1)).alias("entries")
     )
+
+
+def entry_availability(
+    history: DataFrame, since: str | None = CUTOFF, max_calendar_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """How reliably each entry was present over its lifetime.
+
+    Per non-null id: ``first_day`` and ``last_day`` it was seen, ``days_present`` (observed days
+    with the id), ``days_observed`` (observed days from its first to its last day, inclusive)
+    and ``availability``, their ratio. Days come from a broadcast calendar with ordinals, so the
+    per-id work is two partial aggregates and no window.
+    """
+    h = after(history, since)
+    days = h.select(day_of(IMAGE_CREATED).alias("day")).distinct()
+    ordinals = broadcast_if_small(
+        days.select("day", F.row_number().over(Window.orderBy("day")).alias("ordinal")),
+        max_calendar_rows,
+    )
+    present = (
+        h.where(F.col("id").isNotNull())
+        .select("id", day_of(IMAGE_CREATED).alias("day"))
+        .distinct()
+        .join(ordinals, "day")
+    )
+    per_id = present.groupBy("id").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days_present"),
+        (F.max("ordinal") - F.min("ordinal") + 1).cast("long").alias("days_observed"),
+    )
+    return per_id.withColumn("availability", F.col("days_present") / F.col("days_observed"))

@@ -14,6 +14,7 @@ from snapdiff.schema import CUTOFF, IMAGE_CREATED
 
 COUNTERS = "download_count BIGINT, page_views STRUCT<page_views_total: BIGINT>"
 LICENCE = "license STRING"
+CATEGORIES = "categories ARRAY<STRING>"
 
 
 def entry_usage_growth(history: DataFrame, since: str | None = CUTOFF) -> DataFrame:
@@ -66,3 +67,23 @@ def latest_license_mix(history: DataFrame, since: str | None = CUTOFF) -> DataFr
     entries = latest.select("id").distinct().agg(F.count(F.lit(1))).scalar()
     counts = latest.distinct().groupBy("license").agg(F.count(F.lit(1)).alias("entries"))
     return counts.select("license", "entries", (F.col("entries") / entries).alias("share"))
+
+
+def latest_category_mix(history: DataFrame, since: str | None = CUTOFF) -> DataFrame:
+    """Distinct entries per category in the newest snapshot instant.
+
+    Categories come from ``classification.categories``; an entry in several categories counts
+    in each, and an entry with none (or an unreadable classification) is left out.
+    """
+    h = after(history, since)
+    newest = h.agg(F.max(IMAGE_CREATED)).scalar()
+    categories = F.from_json("classification", CATEGORIES)["categories"]
+    latest = h.where((F.col(IMAGE_CREATED) == newest) & F.col("id").isNotNull()).select(
+        F.explode(categories).alias("category"), "id"
+    )
+    return (
+        latest.where(F.col("category").isNotNull())
+        .distinct()
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).alias("entries"))
+    )
