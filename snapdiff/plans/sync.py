@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from snapdiff.functions.frames import broadcast_if_small
+from snapdiff.functions.frames import BROADCAST_ROWS, broadcast_if_small
 from snapdiff.operators.manifest import PLAN_COLUMNS, export_sizes, pending_images
 from snapdiff.schema import (
     ENTRY_COLUMNS,
@@ -39,14 +39,19 @@ def check_export_columns(exports: DataFrame) -> None:
         raise ValueError(f"staged export lacks entry columns {missing}; nothing appended")
 
 
-def stamped_rows(exports: DataFrame, plan: DataFrame) -> DataFrame:
+def stamped_rows(exports: DataFrame, plan: DataFrame, plan_rows: int | None = None) -> DataFrame:
     """History rows for the planned snapshots: entry columns plus lineage, by column name.
 
     ``plan`` has ``image_hash, image_tag, created``; it is bounded by the manifest and is
-    broadcast once its counted size is known, so the exports are filtered without a shuffle.
+    broadcast once its size is known to be small (``plan_rows`` when the caller counted it),
+    so the exports are filtered without a shuffle.
     """
     check_export_columns(exports)
-    wanted = broadcast_if_small(plan.select("image_hash", "image_tag", "created"))
+    descriptors = plan.select("image_hash", "image_tag", "created")
+    if plan_rows is None:
+        wanted = broadcast_if_small(descriptors)
+    else:
+        wanted = F.broadcast(descriptors) if plan_rows <= BROADCAST_ROWS else descriptors
     return exports.join(wanted, "image_hash").select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENTRY_SCHEMA.fields],
         F.col("image_hash").alias(IMAGE_HASH),
@@ -55,9 +60,11 @@ def stamped_rows(exports: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def append_snapshots(exports: DataFrame, plan: DataFrame, history_path: str) -> None:
+def append_snapshots(
+    exports: DataFrame, plan: DataFrame, history_path: str, plan_rows: int | None = None
+) -> None:
     """Append the planned snapshots' staged rows to the history at ``history_path``."""
-    write_history(stamped_rows(exports, plan), history_path)
+    write_history(stamped_rows(exports, plan, plan_rows), history_path)
 
 
 def sync(
@@ -79,13 +86,29 @@ def sync(
     if dry_run:
         plan = pending_images(manifest, read_history(spark, history_path), cap, daily)
         return export_sizes(exports, plan).select(*PLAN_COLUMNS, "export_rows")
+    return _load(spark, manifest, exports, history_path, cap, daily)[0]
+
+
+def _load(
+    spark: SparkSession,
+    manifest: DataFrame,
+    exports: DataFrame,
+    history_path: str,
+    cap: int | None,
+    daily: bool,
+) -> tuple[DataFrame, int]:
+    """Plan, materialise the plan, append; return the plan and the number of rows appended."""
     check_export_columns(exports)
     ensure_history_table(spark, history_path)
     history = read_history(spark, history_path)
     plan = pending_images(manifest, history, cap, daily)
     plan = export_sizes(exports, plan).select(*PLAN_COLUMNS, "export_rows").checkpoint()
-    append_snapshots(exports, plan, history_path)
-    return plan
+    # One small aggregate over the materialised plan: its size for the broadcast check and the
+    # rows it will append. A plan with nothing to append writes nothing.
+    planned, rows = plan.agg(F.count(F.lit(1)), F.coalesce(F.sum("export_rows"), F.lit(0))).first()
+    if rows > 0:
+        append_snapshots(exports, plan, history_path, plan_rows=planned)
+    return plan, rows
 
 
 def sync_until_done(
@@ -103,8 +126,7 @@ def sync_until_done(
     forever. Each round re-plans from the history the previous round left.
     """
     for rounds in range(1, max_rounds + 1):
-        plan = sync(spark, manifest, exports, history_path, cap=cap, daily=daily, dry_run=False)
-        if (plan.agg(F.sum("export_rows")).first()[0] or 0) == 0:
+        if _load(spark, manifest, exports, history_path, cap, daily)[1] == 0:
             return rounds
     raise RuntimeError(f"load did not converge in {max_rounds} rounds")
 
