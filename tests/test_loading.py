@@ -6,6 +6,8 @@ import collections
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from snapdiff.operators.manifest import pending_images
@@ -177,3 +179,19 @@ def test_export_folder_missing_a_column_fails(spark, scratch):
     h.where(F.col("sg_image_hash") == "s3").select(*ENTRY_COLUMNS[:-1]).write.parquet(f"{scratch}/staged/s3")
     with pytest.raises(ValueError):
         exports_from_folders(spark, f"{scratch}/staged", ["s2", "s3"])
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cap=st.integers(1, 4), empty=st.sets(st.sampled_from(["s3", "s6", "d2"]), max_size=1))
+def test_capped_loads_converge_and_a_rerun_adds_nothing(spark, cap, empty):
+    import tempfile
+
+    snaps = CLEAN + DIRTY
+    exports = _exports(spark, snaps).where(~F.col("image_hash").isin(*empty)) if empty else _exports(spark, snaps)
+    folder = tempfile.mkdtemp(prefix="run-")
+    sync_until_done(spark, _manifest(spark, snaps), exports, f"{folder}/capped", cap=cap)
+    sync(spark, _manifest(spark, snaps), exports, f"{folder}/whole", dry_run=False)
+    capped = _bag(read_history(spark, f"{folder}/capped"))
+    assert capped == _bag(read_history(spark, f"{folder}/whole"))
+    sync(spark, _manifest(spark, snaps), exports, f"{folder}/capped", dry_run=False)
+    assert _bag(read_history(spark, f"{folder}/capped")) == capped
