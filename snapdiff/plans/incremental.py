@@ -74,8 +74,12 @@ def _bucket(buckets: int) -> F.Column:
 
 
 def _write_buckets(df: DataFrame, path: str) -> None:
+    # Range-partitioned by bucket and id: each task writes a contiguous slice of few buckets,
+    # and a large bucket is split over several tasks.
+    spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.write.mode("overwrite")
+        df.repartitionByRange(spread, BUCKET, "id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
