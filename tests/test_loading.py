@@ -195,3 +195,17 @@ def test_capped_loads_converge_and_a_rerun_adds_nothing(spark, cap, empty):
     assert capped == _bag(read_history(spark, f"{folder}/whole"))
     sync(spark, _manifest(spark, snaps), exports, f"{folder}/capped", dry_run=False)
     assert _bag(read_history(spark, f"{folder}/capped")) == capped
+
+
+def test_a_missing_export_folder_is_an_empty_export(spark, scratch):
+    from snapdiff.plans.sync import exports_from_folders
+
+    h = history(spark, CLEAN)
+    for label in ("s0", "s1", "s2", "s4", "s5", "s6", "s7"):
+        maintenance.export_snapshot(h, label, f"{scratch}/staged")
+    exports = exports_from_folders(spark, f"{scratch}/staged", [label for label, _, _ in CLEAN])
+    path = f"{scratch}/history"
+    sync(spark, _manifest(spark, CLEAN), exports, path, dry_run=False)
+    stored = read_history(spark, path)
+    assert stored.where(F.col("sg_image_hash") == "s3").count() == 0
+    assert [r["image_hash"] for r in pending_images(_manifest(spark, CLEAN), stored).collect()] == ["s3"]
