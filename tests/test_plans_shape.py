@@ -43,3 +43,19 @@ def test_catalog_reads_the_payload_only_for_last_rows(spark, data_root):
     # Every scan that reads the payload filters on the snapshot time in the scan itself.
     assert payload_scans
     assert all("sg_image_created" in line.split("PushedFilters: ")[1] for line in payload_scans)
+
+
+def test_catalog_prunes_day_partitions_of_a_stored_history(spark, data_root, scratch):
+    from snapdiff.sources.history_table import write_history
+    from snapdiff.sources.tables import read_history
+
+    path = f"{scratch}/history"
+    write_history(history_in(spark, f"{data_root}/sf0.001"), path, cluster=True)
+    out = catalog.entity_catalog(read_history(spark, path))
+    out.write.format("noop").mode("overwrite").save()
+    payload_scans = [
+        line for line in _plan(out).splitlines() if "FileScan parquet" in line and "description" in line
+    ]
+    filters = [line.split("PartitionFilters: ")[1].split("], ")[0] for line in payload_scans]
+    assert any("sg_image_day" in f and "=" in f and "dynamicpruning" not in f for f in filters)
+    assert any("dynamicpruningexpression" in f for f in filters)
