@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.llm import byte_pairs, exact_dedup, quality, toxicity
-from snapdiff.llm.tables import read_table
+from snapdiff.llm import byte_pairs, chat, exact_dedup, near_duplicates, personal_data, quality, toxicity, warc
+from snapdiff.llm.tables import read_table, stored
+from snapdiff.sources.storage import workspace
 
 # Documents whose toxicity score reaches this are called toxic.
 TOXIC_FROM = 0.7
@@ -61,3 +62,61 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text), read the windows back and digest both.
+
+    turns_sha256 covers role, line feed, text, line feed of every turn; loss_sha256 the text under the
+    loss mask.
+    """
+    windows = stored(chat.format_windows(turns), "windows")
+    lengths = windows.groupBy("conv_id").agg(F.sum(F.length("text")).alias("formatted_chars"))
+    line = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    read = chat.read_windows(windows).select(
+        F.col("conv_id").alias("_conv"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(line, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+    )
+    return read.join(lengths, F.col("_conv").eqNullSafe(F.col("conv_id"))).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", F.col("formatted_chars").cast("long")
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and its spans as ``kind:start:end``."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.BASE_KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.concat("base", "more")).alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC files without repeated payloads, and describe what they hold.
+
+    Sizes and digests are those of the payloads read back; a revisit has its response's.
+    """
+    path = workspace(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    read = warc.read_archives(spark, path).withColumns(
+        {"payload_digest": F.sha1("payload"), "payload_bytes": F.length("payload").cast("long")}
+    )
+    narrow = stored(read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"), "records")
+    return warc.fill_revisits(narrow, ["payload_bytes", "payload_digest"])
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of similar documents, and which of each group stays."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
