@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.llm import byte_pairs, chat, exact_dedup, near_duplicates, personal_data, quality, toxicity, warc
+from snapdiff.llm import (
+    byte_pairs,
+    chat,
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    near_duplicates,
+    personal_data,
+    quality,
+    toxicity,
+    warc,
+)
 from snapdiff.llm.tables import read_table, stored
 from snapdiff.sources.storage import workspace
 
@@ -39,10 +50,15 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that aren't held out."""
+    return read_table(spark, folder, "labels").where(~_held_out())
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model trained on the labels that aren't held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    model = toxicity.fit(docs, read_table(spark, folder, "labels").where(~_held_out()))
+    model = toxicity.fit(docs, training_labels(spark, folder))
     return toxicity.score(docs, model).select(
         "doc_id",
         _held_out().alias("held_out"),
@@ -54,7 +70,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, by a model trained on the labels that aren't held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").where(~_held_out()).select("doc_id", "quality")
+    labels = training_labels(spark, folder).select("doc_id", "quality")
     model = quality.fit(docs.join(labels, "doc_id"), "quality")
     return quality.score(docs, model).select(
         "doc_id",
@@ -120,3 +136,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of similar documents, and which of each group stays."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after dropping lines that repeat earlier ones: which went, and what is left."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select(
+        "doc_id",
+        F.size("gone").alias("n_dropped"),
+        F.array_join("gone", ",").alias("dropped"),
+        F.length("text").alias("n_chars"),
+        F.sha2("text", 256).alias("text_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, in their own or in changed words."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.benchmark_matches(docs, read_table(spark, folder, "benchmark")).drop("row")

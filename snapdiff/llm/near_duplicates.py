@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from snapdiff.llm.components import connected_components
-from snapdiff.llm.tables import pieces, stored
+from snapdiff.llm.tables import pieces, row_key, stored
 
 WORDS = 5
 # Documents are linked when 100 times their common shingles reach this share of all their shingles.
@@ -139,7 +139,8 @@ def block_links(nodes: np.ndarray, sketches: np.ndarray, sets: list[np.ndarray])
 
 
 def signatures(docs: DataFrame, id_col: str, text: str) -> DataFrame:
-    """Per document: row (a number of its own), id, n_shingles, set_key, bands, sketch and shingles.
+    """Per document: row (a number of its own), key (its ``row_key``), id, n_shingles, set_key, bands,
+    sketch and shingles.
 
     ``shingles`` keeps 32 bits of each hash. Two documents of a thousand shingles have a chance of 1
     in 4,000 that this changes their common count, by one.
@@ -157,11 +158,26 @@ def signatures(docs: DataFrame, id_col: str, text: str) -> DataFrame:
                 "sketch": pa.array([odd_sketch(s).tobytes() if len(s) else None for s in sets], pa.binary()),
                 "shingles": pa.array([np.unique(s.astype(np.uint32)).tobytes() for s in sets], pa.binary()),
             }
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), *rest.values()], names=["row", "id", *rest])
-
-    schema = T.StructType().add("row", "long").add("id", id_type).add("n_shingles", "long").add("set_key", "binary")
-    schema = schema.add("bands", T.ArrayType(T.LongType())).add("sketch", "binary").add("shingles", "binary")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text).alias("text"))
+            same = {c: batch.column(c) for c in ("row", "key", "id")}
+            yield pa.RecordBatch.from_pydict(same | rest)
+
+    schema = (
+        T.StructType()
+        .add("row", "long")
+        .add("key", "long")
+        .add("id", id_type)
+        .add("n_shingles", "long")
+        .add("set_key", "binary")
+        .add("bands", T.ArrayType(T.LongType()))
+        .add("sketch", "binary")
+        .add("shingles", "binary")
+    )
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        row_key(id_col, text).alias("key"),
+        F.col(id_col).alias("id"),
+        F.col(text).alias("text"),
+    )
     return stored(rows.mapInArrow(sign, schema), "signatures")
 
 
@@ -224,6 +240,23 @@ def _in_all_chunks(members: DataFrame, which: Column) -> DataFrame:
     return members.select("bucket", "node", F.explode(chunks).alias("chunk"))
 
 
+def _components(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    """key, id, n_shingles and component_id of each document."""
+    signed = signatures(docs, id_col, text)
+    sets = signed.where("n_shingles > 0").groupBy("set_key")
+    groups = stored(sets.agg(F.min("row").alias("node"), F.min("id").alias("first_id")), "groups")
+    reps = groups.select("node").join(signed.withColumnRenamed("row", "node"), "node")
+    roots = stored(connected_components(similar_links(reps)), "roots")
+    rooted = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    labels = rooted.join(least, "root").select("set_key", "component_id")
+    return (
+        signed.select("key", "id", "n_shingles", "set_key")
+        .join(labels, "set_key", "left")
+        .select("key", "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    )
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``id_col``, n_shingles, component_id, kept.
 
@@ -231,19 +264,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     without words (null, empty, white space) are linked with nothing. Rows that repeat an id and
     text share a component. A document without an id is kept only if no linked one has an id.
     """
-    signed = signatures(docs, id_col, text)
-    groups = stored(
-        signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("node"), F.min("id").alias("first_id")), "groups"
-    )
-    reps = groups.select("node").join(signed.withColumnRenamed("row", "node"), "node")
-    roots = stored(connected_components(similar_links(reps)), "roots")
-    rooted = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = rooted.join(least, "root").select("set_key", "component_id")
-    component = F.coalesce("component_id", "id")
-    return signed.select("id", "n_shingles", "set_key").join(labels, "set_key", "left").select(
+    return _components(docs, id_col, text).select(
         F.col("id").alias(id_col),
         "n_shingles",
-        component.alias("component_id"),
-        F.col("id").eqNullSafe(component).alias("kept"),
+        "component_id",
+        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """The kept documents, as they are. Of rows that repeat both id and text, one stays."""
+    kept = _components(docs, id_col, text).where(F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("key").alias("_key"))
+    return (
+        docs.withColumn("_key", row_key(id_col, text)).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
     )

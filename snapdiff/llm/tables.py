@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapdiff.sources.storage import workspace
 
@@ -42,3 +43,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
                 start, held = row + 1, 0
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def row_key(id_col: str, text: str) -> Column:
+    """A number for a row's id and text. Rows that repeat both share it and are treated alike."""
+    return F.xxhash64(F.col(id_col), F.col(text))
