@@ -19,19 +19,22 @@ from snapdiff.llm.tables import row_key, stored
 LEAST_WORDS = 4
 # Shorter lines are dropped only if they are equal to an earlier one.
 LEAST_WORDS_NEAR = 10
+FULL, LESS, OTHER = range(3)
 
 
 def half_keys(line: Column, n: Column) -> Column:
     """Hashes of a line's first and last words, for every half that a near line can share.
 
     Of two near lines, the shorter has ``m`` words, and they share the first or the last ``m // 2``.
+    Each hash comes with the number of its words, below 0 for last words.
     """
 
-    def half(size: Column, sign: int) -> Column:
-        return F.xxhash64(F.lit(sign), size, F.call_function("substring_index", line, F.lit(" "), size * sign))
+    def half(size: Column) -> Column:
+        words = F.call_function("substring_index", line, F.lit(" "), size)
+        return F.struct(F.xxhash64(size, words).alias("half"), size.alias("size"))
 
     sizes = [F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")]
-    return F.array_distinct(F.array(*(half(size, sign) for size in sizes for sign in (1, -1))))
+    return F.array_distinct(F.array(*(half(size * sign) for size in sizes for sign in (1, -1))))
 
 
 def _pair(words: Column, i: Column, j: Column) -> Column:
@@ -44,27 +47,28 @@ def whole_hash(padded: Column) -> Column:
     return F.aggregate(places, F.lit(0).cast("long"), lambda x, i: x.bitwiseXOR(_pair(padded, i, i + 1)))
 
 
-def deletion_keys(padded: Column, whole: Column) -> Column:
-    """Keys of a line and of all lines that one deletion makes of it: key and role.
+def deletion_keys(padded: Column, whole: Column, head: Column, tail: Column) -> Column:
+    """Keys of a line and of the lines that one deletion makes of it: key and role.
 
-    A deletion changes three terms of the line's ``whole`` hash. ``full`` meets the ``less`` of a line
-    with one more word. Two lines that differ in one word meet in ``other``, whose key also holds
-    the word's place.
+    The first ``head`` or the last ``tail`` words are shared with another line (null: neither are), so
+    the deletion is beyond them. It changes three terms of the line's ``whole`` hash. ``FULL`` meets
+    the ``LESS`` of a line with one more word. Two lines that differ in one word meet in ``OTHER``,
+    whose key also holds the word's place.
     """
     n = F.size(padded) - 2
-    places = F.sequence(F.lit(1), n)
+    places = F.filter(F.sequence(F.lit(1), n), lambda i: F.coalesce(i > head, F.lit(False)) | F.coalesce(i <= n - tail, F.lit(False)))
 
     def without(i: Column) -> Column:
         changed = _pair(padded, i - 1, i).bitwiseXOR(_pair(padded, i, i + 1)).bitwiseXOR(_pair(padded, i - 1, i + 1))
         return whole.bitwiseXOR(changed)
 
-    def key(value: Column, role: str) -> Column:
-        return F.struct(value.alias("key"), F.lit(role).alias("role"))
+    def key(value: Column, role: int) -> Column:
+        return F.struct(value.alias("key"), F.lit(role).cast("tinyint").alias("role"))
 
     return F.concat(
-        F.array(key(F.xxhash64(whole, n), "full")),
-        F.transform(places, lambda i: key(F.xxhash64(without(i), n - 1), "less")),
-        F.transform(places, lambda i: key(F.xxhash64(without(i), n, i), "other")),
+        F.array(key(F.xxhash64(whole, n), FULL)),
+        F.transform(places, lambda i: key(F.xxhash64(without(i), n - 1), LESS)),
+        F.transform(places, lambda i: key(F.xxhash64(without(i), n, i), OTHER)),
     )
 
 
@@ -88,22 +92,31 @@ def _lines(docs: DataFrame, id_col: str, text: str) -> DataFrame:
 
 def _near_earlier_lines(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """The hash of each line that is near a line which first occurs earlier."""
-    halves = distinct.where("keys IS NOT NULL").select("line_hash", "first", F.explode("keys").alias("half"))
+    halves = distinct.select("line_hash", F.inline("keys"))
     shared = halves.groupBy("half").count().where("count > 1")
-    close = halves.join(shared, "half", "left_semi").select("line_hash", "first").distinct()
+    size = F.col("size")
+    close = (
+        halves.join(shared, "half", "left_semi")
+        .groupBy("line_hash")
+        .agg(F.min(F.when(size > 0, size)).alias("head"), F.min(F.when(size < 0, -size)).alias("tail"))
+        .join(distinct.select("line_hash", "first"), "line_hash")
+    )
     words = F.split("line", " ")
     found = (
         lines.select("row", "pos", "line")
-        .join(close.select("line_hash", "first", "first.row", "first.pos"), ["row", "pos"])
-        .select("line_hash", "first", F.concat(F.array(F.lit("")), words, F.array(F.lit(""))).alias("words"))
+        .join(close.select("*", "first.row", "first.pos"), ["row", "pos"])
+        .select(*close.columns, F.concat(F.array(F.lit("")), words, F.array(F.lit(""))).alias("words"))
         .dropDuplicates(["line_hash"])
     )
     close = stored(found.withColumn("whole", whole_hash(F.col("words"))), "lines")
-    keys = close.select("line_hash", "first", F.explode(deletion_keys(F.col("words"), F.col("whole"))).alias("k")).select(
-        "line_hash", "first", "k.*"
+    keys = close.select(
+        "line_hash", "first", F.inline(deletion_keys(F.col("words"), F.col("whole"), F.col("head"), F.col("tail")))
+    )
+    role = F.col("role")
+    earliest = keys.groupBy("key").agg(
+        *(F.min(F.when(role == r, F.col("first"))).alias(name) for r, name in ((FULL, "full"), (LESS, "less"), (OTHER, "other")))
     )
-    earliest = keys.groupBy("key").pivot("role", ["full", "less", "other"]).agg(F.min("first"))
-    partner = F.when(F.col("role") == "full", F.col("less")).when(F.col("role") == "less", F.col("full")).otherwise(F.col("other"))
+    partner = F.when(role == FULL, F.col("less")).when(role == LESS, F.col("full")).otherwise(F.col("other"))
     pairs = keys.join(earliest, "key").select("line_hash", "first", partner.alias("partner")).where("partner < first")
     a = close.select("line_hash", F.col("words").alias("a"))
     b = close.select(F.col("first").alias("partner"), F.col("words").alias("b"))
