@@ -41,13 +41,9 @@ def repeat_rows(
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Materialise a small derived table once, and mark it for broadcast if it fits.
 
-    The table is cached and counted; only a side whose counted size is within ``max_rows`` is
-    broadcast. A larger one is returned unmarked, so Spark falls back to a shuffle join (with
-    adaptive skew handling) instead of shipping an unbounded table to every executor.
+    The table is checkpointed and counted. One within ``max_rows`` rows is broadcast; for a larger one
+    Spark plans a shuffle join, with adaptive skew handling. It isn't cached: a cached plan would
+    answer later reads of the same files, and hide what another program has added to them.
     """
-    cached = df.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    # Too large to ship to every executor, and too large to keep cached: plan a shuffle join.
-    cached.unpersist()
-    return df
+    small = df.checkpoint()
+    return F.broadcast(small) if small.count() <= max_rows else small

@@ -7,16 +7,16 @@ domain over as many tasks as it has ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.functions.timeaxis import after, day_of
 from snapdiff.operators.changes import change_counts_on_axis, period_changes
 from snapdiff.schema import CUTOFF, IMAGE_CREATED
 
-# Relative standard deviation asked of the HyperLogLog++ sketches: estimates stay well within
-# a few percent of the exact count.
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches, as a power of 2: estimates stay within a few percent of the exact
+# count, and small counts are exact.
+SKETCH_LG_K = 14
 
 
 def domain_daily_counts(history: DataFrame, since: str | None = CUTOFF) -> DataFrame:
@@ -40,11 +40,11 @@ def top_domains_in_latest(history: DataFrame, since: str | None = CUTOFF, top: i
     h = after(history, since)
     newest = h.agg(F.max(IMAGE_CREATED)).scalar()
     counts = (
-        h.where((F.col(IMAGE_CREATED) == newest) & F.col("id").isNotNull() & F.col("domain").isNotNull())
+        h.where((F.col(IMAGE_CREATED) == newest) & F.col("domain").isNotNull())
         .select("domain", "id")
         .distinct()
         .groupBy("domain")
-        .agg(F.count(F.lit(1)).alias("entries"))
+        .agg(F.count("id").alias("entries"))
     )
     order = [F.desc("entries"), F.asc("domain")]
     best = counts.orderBy(*order).limit(top)
@@ -52,12 +52,18 @@ def top_domains_in_latest(history: DataFrame, since: str | None = CUTOFF, top: i
     return best.select(rank.alias("rank"), "domain", "entries")
 
 
+def _about_distinct(column: str) -> Column:
+    """An estimate of a text column's distinct values; the sketch leaves out the empty text."""
+    sketched = F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K))
+    return (sketched + F.coalesce(F.max((F.col(column) == "").cast("int")), F.lit(0))).cast("double")
+
+
 def approx_distinct_ids_per_day(history: DataFrame, since: str | None = CUTOFF) -> DataFrame:
     """An estimate of the distinct non-null ids per observed day (all snapshots together)."""
     return (
         after(history, since)
         .groupBy(day_of(IMAGE_CREATED).alias("day"))
-        .agg(F.approx_count_distinct("id", APPROX_RSD).cast("double").alias("approx_ids"))
+        .agg(_about_distinct("id").alias("approx_ids"))
     )
 
 
@@ -67,7 +73,7 @@ def approx_domain_distinct_entries(history: DataFrame, since: str | None = CUTOF
         after(history, since)
         .where(F.col("id").isNotNull())
         .groupBy("domain")
-        .agg(F.approx_count_distinct("id", APPROX_RSD).cast("double").alias("approx_entries"))
+        .agg(_about_distinct("id").alias("approx_entries"))
     )
 
 

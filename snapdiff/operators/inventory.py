@@ -97,8 +97,9 @@ def history_dedup(history: DataFrame) -> DataFrame:
 
 def _row_fingerprint() -> F.Column:
     # SHA-256 of the entry columns as JSON: equal rows give equal text, and NULL differs from
-    # an empty string. Comparing fingerprints keeps the payload out of the shuffle.
-    return F.sha2(F.to_json(F.struct(*ENTRY_COLUMNS)), 256)
+    # an empty string. Comparing fingerprints keeps the payload out of the shuffle. Values are cast
+    # to text first, since JSON would cut times to milliseconds.
+    return F.sha2(F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in ENTRY_COLUMNS))), 256)
 
 
 def verify_loaded_images(history: DataFrame, exports: DataFrame) -> DataFrame:

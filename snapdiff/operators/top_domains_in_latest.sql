@@ -5,7 +5,7 @@ WITH h AS (
 ),
 n AS (
     SELECT domain, count(DISTINCT id) AS entries FROM h
-    WHERE sg_image_created = (SELECT max(sg_image_created) FROM h) AND id IS NOT NULL AND domain IS NOT NULL
+    WHERE sg_image_created = (SELECT max(sg_image_created) FROM h) AND domain IS NOT NULL
     GROUP BY domain
 )
 SELECT CAST(row_number() OVER (ORDER BY entries DESC, domain) AS INTEGER) AS rank, domain, entries

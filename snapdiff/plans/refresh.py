@@ -72,7 +72,9 @@ def store_daily(daily: DataFrame, target: str) -> None:
     over several tasks, and many small days share one.
     """
     (
-        clustered_by_day(daily).write.mode("overwrite")
+        clustered_by_day(daily)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("day")
         .parquet(table_path(target, DAILY_TABLE))
     )

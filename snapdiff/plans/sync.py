@@ -118,17 +118,26 @@ def sync_until_done(
     history_path: str,
     cap: int | None = None,
     daily: bool = True,
-    max_rounds: int = 10_000,
 ) -> int:
-    """Repeat capped loads until one appends no rows; return the number of rounds run.
+    """Repeat capped loads until nothing is left to load; return the number of rounds run.
 
-    "Nothing pending" is not a usable stop test: a snapshot with an empty export stays pending
-    forever. Each round re-plans from the history the previous round left.
+    The cap counts only snapshots with staged rows. One with an empty export stays pending forever and
+    must not hold up those behind it. Each round re-plans from the history the last one left, so
+    every round but the last loads at least one snapshot. Exports are counted once.
     """
-    for rounds in range(1, max_rounds + 1):
-        if _load(spark, manifest, exports, history_path, cap, daily)[1] == 0:
+    check_export_columns(exports)
+    ensure_history_table(spark, history_path)
+    sizes = exports.groupBy("image_hash").agg(F.count(F.lit(1)).alias("export_rows")).checkpoint()
+    rounds = 0
+    while True:
+        rounds += 1
+        pending = pending_images(manifest, read_history(spark, history_path), None, daily)
+        plan = pending.join(sizes, "image_hash").orderBy("seq")
+        plan = (plan.limit(cap) if cap else plan).checkpoint()
+        planned = plan.count()
+        if not planned:
             return rounds
-    raise RuntimeError(f"load did not converge in {max_rounds} rounds")
+        append_snapshots(exports, plan, history_path, plan_rows=planned)
 
 
 def append_snapshot(

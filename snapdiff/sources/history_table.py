@@ -1,6 +1,7 @@
-"""The stored history table: one partition per snapshot day and tag.
+"""The stored history table: one partition per snapshot day, tag and hash.
 
-Partitioning by ``(sg_image_day, sg_image_tag)`` gives every loaded snapshot its own folder.
+Partitioning by ``(sg_image_day, sg_image_tag, sg_image_hash)`` gives every loaded snapshot its own
+folder, also where two snapshots of a day have the same tag.
 Writes use dynamic partition overwrite: Spark stages each task's files and replaces exactly the
 partitions the job produced when it commits, so
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, IMAGE_CREATED, IMAGE_DAY, IMAGE_TAG
+from snapdiff.schema import HISTORY_SCHEMA, IMAGE_CREATED, IMAGE_DAY, IMAGE_HASH, IMAGE_TAG
 from snapdiff.sources.storage import path_exists
 from snapdiff.sources.tables import read_history
 
@@ -33,11 +34,11 @@ def write_history(rows: DataFrame, path: str, cluster: bool = False) -> None:
     ).withColumn(IMAGE_DAY, F.to_date(IMAGE_CREATED))
     if cluster:
         spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(spread, IMAGE_DAY, IMAGE_TAG, "id")
+        out = out.repartitionByRange(spread, IMAGE_DAY, IMAGE_TAG, IMAGE_HASH, "id")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(IMAGE_DAY, IMAGE_TAG)
+        .partitionBy(IMAGE_DAY, IMAGE_TAG, IMAGE_HASH)
         .parquet(path)
     )
 
@@ -46,7 +47,9 @@ def ensure_history_table(spark: SparkSession, path: str, table_name: str | None
     """Create the empty history table at ``path`` unless it exists; True if it was created.
 
     An existing table keeps its rows and schema. With ``table_name`` (``namespace.table``) the
-    namespace and a table over ``path`` are also registered in the session catalog when absent.
+    namespace and a table over ``path`` are also registered in the session catalog when absent, and
+    the table is brought up to date with the snapshots loaded so far. Call this again after a load to
+    see its rows in the catalog's table.
     """
     created = False
     if not path_exists(spark, path):
@@ -61,13 +64,23 @@ def ensure_history_table(spark: SparkSession, path: str, table_name: str | None
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in HISTORY_SCHEMA.fields)
             spark.sql(
                 f"CREATE TABLE {table_name} ({cols}, `{IMAGE_DAY}` date) USING parquet "
-                f"PARTITIONED BY (`{IMAGE_DAY}`, `{IMAGE_TAG}`) LOCATION '{path}'"
+                f"PARTITIONED BY (`{IMAGE_DAY}`, `{IMAGE_TAG}`, `{IMAGE_HASH}`) LOCATION '{path}'"
             )
+        spark.catalog.recoverPartitions(table_name)
     return created
 
 
 def history_schema_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The history table's columns as rows: ``position, column_name, data_type``."""
-    schema = read_history(spark, path).select(*HISTORY_COLUMNS).schema
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
+    """The history table's columns as rows: ``position, column_name, data_type``.
+
+    They are those of the stored files, in the declared order with any others behind. A table without
+    files has the declared ones.
+    """
+    found = {f.name: f.dataType for f in HISTORY_SCHEMA.fields}
+    if not read_history(spark, path).isEmpty():
+        stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields if f.name != IMAGE_DAY}
+        # Folder names hold these as text, whatever it looks like.
+        stored |= {c: found[c] for c in (IMAGE_TAG, IMAGE_HASH) if c in stored}
+        found = {c: stored[c] for c in (*(c for c in found if c in stored), *(c for c in stored if c not in found))}
+    rows = [(i + 1, name, kind.simpleString()) for i, (name, kind) in enumerate(found.items())]
     return spark.createDataFrame(rows, "position INT, column_name STRING, data_type STRING")

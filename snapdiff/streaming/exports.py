@@ -1,22 +1,23 @@
-"""Loading staged exports as they arrive, one file per snapshot.
-
-The load plan is fixed against the history when the stream starts; each arriving file's rows
-of planned snapshots are stamped and appended with dynamic partition overwrite on the
-snapshot's day and tag, so a replayed batch rewrites the same partitions. Rows of snapshots
-that are not planned are ignored. One snapshot's export must arrive as one file (for example
-one ``image_hash=<hash>/`` folder with one file): a micro-batch then always carries whole
-snapshots, whatever ``files_per_batch`` is.
+"""Loading staged exports as they arrive.
+
+The load plan is fixed against the history when the stream first starts, and kept beside its
+checkpoint for later starts. Arriving rows are kept per micro-batch there too. Each batch rebuilds the
+history partitions of the snapshots it touches from all of their rows so far, so a snapshot may come in
+several files, and a replayed batch changes nothing. Rows of snapshots that are not planned are
+ignored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapdiff.operators.manifest import pending_images
 from snapdiff.plans.sync import append_snapshots, check_export_columns
 from snapdiff.schema import HISTORY_COLUMNS
 from snapdiff.sources.history_table import ensure_history_table
+from snapdiff.sources.storage import path_exists
 from snapdiff.sources.tables import read_history
 from snapdiff.streaming.runner import file_stream, run_available
 
@@ -33,12 +34,20 @@ def stream_sync_exports(
 ) -> DataFrame:
     """Append pending snapshots from export files arriving in ``source``; return the history."""
     ensure_history_table(spark, history_path)
-    plan = pending_images(manifest, read_history(spark, history_path), daily=daily).checkpoint()
+    beside = checkpoint.rstrip("/")
+    plan_path, parts_path = f"{beside}-plan", f"{beside}-parts"
+    if not path_exists(spark, f"{plan_path}/_SUCCESS"):
+        planned = pending_images(manifest, read_history(spark, history_path), daily=daily)
+        planned.write.mode("overwrite").parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
     stream = file_stream(spark, source, export_schema, files_per_batch)
     check_export_columns(stream)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_snapshots(batch, plan, history_path)
+        batch.write.mode("overwrite").parquet(f"{parts_path}/batch={batch_id}")
+        arrived = spark.read.schema(batch.schema).parquet(parts_path)
+        touched = arrived.where(F.col("batch") == batch_id).select("image_hash").distinct()
+        append_snapshots(arrived.join(touched, "image_hash", "left_semi"), plan, history_path)
 
     run_available(stream, apply, checkpoint)
     return read_history(spark, history_path).select(*HISTORY_COLUMNS)
