@@ -192,13 +192,17 @@ def _linked(members: DataFrame, payload: DataFrame) -> DataFrame:
         links = block_links(nodes, sketches, sets)
         return pa.table([[x[0] for x in links], [x[1] for x in links]], schema=schema)
 
-    full = members.join(payload, "node")
+    # Without the hint, whether sets are shuffled would depend on the size of the corpus.
+    full = members.join(payload.hint("merge"), "node")
     return full.groupBy("bucket", "chunk").applyInArrow(compare, from_arrow_schema(schema))
 
 
-def similar_links(reps: DataFrame) -> DataFrame:
-    """Links (a, b) that connect what is similar among ``reps`` (node, bands, sketch, shingles)."""
-    banded = reps.select("node", F.explode("bands").alias("bucket"))
+def similar_links(nodes: DataFrame, signed: DataFrame) -> DataFrame:
+    """Links (a, b) that connect what is similar among ``nodes``, which are rows of ``signed``."""
+    signed = signed.withColumnRenamed("row", "node")
+    banded = nodes.join(signed.select("node", "bands").hint("merge"), "node").select(
+        "node", F.explode("bands").alias("bucket")
+    )
     # Bands often bring the same documents together; one bucket of each such set is enough.
     buckets = (
         banded.groupBy("bucket")
@@ -214,7 +218,7 @@ def similar_links(reps: DataFrame) -> DataFrame:
         ),
         "buckets",
     )
-    payload = reps.select("node", "sketch", "shingles")
+    payload = signed.select("node", "sketch", "shingles")
     # A few members of a large bucket, drawn by hash, take part in all of its chunks and tie them.
     drawn = F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("chunks") * BLOCK / HUBS)) == 0
     links = stored(_linked(_in_all_chunks(members, drawn), payload), "links")
@@ -245,8 +249,7 @@ def _components(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     signed = signatures(docs, id_col, text)
     sets = signed.where("n_shingles > 0").groupBy("set_key")
     groups = stored(sets.agg(F.min("row").alias("node"), F.min("id").alias("first_id")), "groups")
-    reps = groups.select("node").join(signed.withColumnRenamed("row", "node"), "node")
-    roots = stored(connected_components(similar_links(reps)), "roots")
+    roots = stored(connected_components(similar_links(groups.select("node"), signed)), "roots")
     rooted = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = rooted.join(least, "root").select("set_key", "component_id")
