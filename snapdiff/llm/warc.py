@@ -102,8 +102,8 @@ def write_archives(
     )
     archives = max(total // ARCHIVE_BYTES + 1, 1)
     (
-        rows.join(revisits, "page", "left")
-        .repartition(int(archives), "page")
+        rows.repartition(int(archives), "page")
+        .join(revisits, "page", "left")
         .select(record.alias("value"))
         .write.option("lineSep", RECORD_END)
         .option("compression", "gzip")
