@@ -16,11 +16,14 @@ from snapdiff.operators import (
     calendar,
     catalog,
     changes,
+    dataset_columns,
     domains,
     inventory,
     manifest,
     presence,
+    retention,
     usage,
+    versions,
 )
 from snapdiff.plans import maintenance, refresh
 from snapdiff.schema import ENTRY_SCHEMA, CATALOG_TABLE, DAILY_TABLE, MONTHLY_TABLE, WEEKLY_TABLE
@@ -128,13 +131,13 @@ def daily_change_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Net additions and removals per Monday-started week."""
-    daily = changes.daily_changes(history_in(spark, folder))
+    daily = changes.daily_change_multiplicities(history_in(spark, folder))
     return changes.period_change_counts(changes.weekly_changes(daily), "week")
 
 
 def monthly_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Net additions and removals per calendar month."""
-    daily = changes.daily_changes(history_in(spark, folder))
+    daily = changes.daily_change_multiplicities(history_in(spark, folder))
     return changes.period_change_counts(changes.monthly_changes(daily), "month")
 
 
@@ -210,6 +213,21 @@ def entry_availability(spark: SparkSession, folder: str) -> DataFrame:
     return presence.entry_availability(history_in(spark, folder))
 
 
+def entry_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state of an entry once, with the span of time over which the snapshots show it."""
+    return versions.entry_versions(history_in(spark, folder))
+
+
+def schema_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns that published datasets gained, lost or retyped between consecutive sightings."""
+    return dataset_columns.schema_change_feed(history_in(spark, folder))
+
+
+def entry_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the entries first seen in each month, how many are still listed in every later month."""
+    return retention.entry_retention(history_in(spark, folder))
+
+
 def latest_category_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct entries per category in the newest snapshot."""
     return usage.latest_category_mix(history_in(spark, folder))

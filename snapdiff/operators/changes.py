@@ -25,10 +25,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdiff.functions.frames import BROADCAST_ROWS, repeat_rows
+from snapdiff.functions.frames import BROADCAST_ROWS, broadcast_if_small, repeat_rows
 from snapdiff.functions.timeaxis import after, day_of, month_start, week_start
 from snapdiff.operators.calendar import shared_neighbours
-from snapdiff.schema import CUTOFF, IMAGE_CREATED
+from snapdiff.schema import CUTOFF, IMAGE_CREATED, IMAGE_DAY
 
 
 def change_counts_on_axis(
@@ -97,6 +97,33 @@ def daily_changes(history: DataFrame, since: str | None = CUTOFF) -> DataFrame:
     )
 
 
+def change_digest(history: DataFrame, since: str | None = CUTOFF) -> DataFrame:
+    """The daily feed for readers: ``day, id, is_added, domain, name, permalink``.
+
+    An added entry shows what it was called on its day, a removed one what it was called on the observed
+    day before: one row per distinct ``(domain, name, permalink)``. Rows without an id give nothing, but
+    their days count as observed.
+
+    Changes are found on ``(day, id)`` alone. Only the rows that they point at are then read with names.
+    """
+    h = after(history, since)
+    points = h.select(day_of(IMAGE_CREATED).alias("day"), "id")
+    calendar = shared_neighbours(points, "day")
+    moved = change_counts_on_axis(points.where(F.col("id").isNotNull()), "day", calendar=calendar)
+    pointers = broadcast_if_small(
+        moved.join(calendar, "day").select(
+            "day",
+            F.col("id").alias("_moved_id"),
+            "is_added",
+            F.when(F.col("is_added"), F.col("day")).otherwise(F.col("prev")).alias("_named_on"),
+        )
+    )
+    match = (F.col("id") == F.col("_moved_id")) & (day_of(IMAGE_CREATED) == F.col("_named_on"))
+    if IMAGE_DAY in h.columns:
+        match = match & (F.col(IMAGE_DAY) == F.to_date("_named_on"))
+    return h.join(pointers, match).select("day", "id", "is_added", "domain", "name", "permalink").distinct()
+
+
 def period_changes(daily: DataFrame, period: str) -> DataFrame:
     """Net change per id per ``week`` or ``month``, rolled up from a daily feed.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdiff.functions.fingerprints import row_fingerprint
 from snapdiff.functions.frames import broadcast_if_small
 from snapdiff.functions.timeaxis import day_of
 from snapdiff.operators.manifest import loaded_descriptors, resolve_tags
@@ -95,13 +96,6 @@ def history_dedup(history: DataFrame) -> DataFrame:
     return history.select(*HISTORY_COLUMNS).dropDuplicates()
 
 
-def _row_fingerprint() -> F.Column:
-    # SHA-256 of the entry columns as JSON: equal rows give equal text, and NULL differs from
-    # an empty string. Comparing fingerprints keeps the payload out of the shuffle. Values are cast
-    # to text first, since JSON would cut times to milliseconds.
-    return F.sha2(F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in ENTRY_COLUMNS))), 256)
-
-
 def verify_loaded_images(history: DataFrame, exports: DataFrame) -> DataFrame:
     """Check that snapshots both staged and loaded hold the same multiset of entry rows.
 
@@ -119,12 +113,12 @@ def verify_loaded_images(history: DataFrame, exports: DataFrame) -> DataFrame:
             (history[IMAGE_HASH] == both["image_hash"]) & (history[IMAGE_TAG] == both["_tag"]),
             "inner",
         )
-        .groupBy("image_hash", _row_fingerprint().alias("fp"))
+        .groupBy("image_hash", row_fingerprint(ENTRY_COLUMNS).alias("fp"))
         .agg(F.count(F.lit(1)).alias("h"))
     )
     staged = (
         exports.join(both.select("image_hash"), "image_hash", "left_semi")
-        .groupBy("image_hash", _row_fingerprint().alias("fp"))
+        .groupBy("image_hash", row_fingerprint(ENTRY_COLUMNS).alias("fp"))
         .agg(F.count(F.lit(1)).alias("e"))
     )
     compared = loaded.join(staged, ["image_hash", "fp"], "full").groupBy("image_hash").agg(

@@ -26,8 +26,6 @@ Daily append
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -50,7 +48,7 @@ from snapdiff.schema import (
     IMAGE_HASH,
     IMAGE_TAG,
 )
-from snapdiff.sources.storage import path_exists
+from snapdiff.sources.storage import empty_partitions, path_exists
 from snapdiff.sources.tables import table_path
 
 BUCKETS = 64
@@ -318,7 +316,7 @@ def refresh_feed_days(
     )
     emptied = [d for d in affected if d not in written]
     if emptied:
-        _empty_days(spark, path, emptied)
+        empty_partitions(spark, path, CHANGE_SCHEMA, [{"day": _day_literal(d)} for d in emptied])
     return load(spark, target, DAILY_TABLE)
 
 
@@ -330,20 +328,3 @@ def ensure_feed(spark: SparkSession, target: str) -> None:
 
 def _day_value(day) -> F.Column:
     return F.lit(_day_literal(day)).cast("timestamp_ntz")
-
-
-def _empty_days(spark: SparkSession, path: str, days) -> None:
-    """Replace the stored feed's partitions of ``days`` with empty ones."""
-    name = f"snapdiff_feed_{uuid.uuid4().hex}"
-    spark.sql(
-        f"CREATE TABLE {name} (id STRING, is_added BOOLEAN, day TIMESTAMP_NTZ) "
-        f"USING parquet PARTITIONED BY (day) LOCATION '{path}'"
-    )
-    try:
-        for d in days:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (day = TIMESTAMP_NTZ '{_day_literal(d)}') "
-                "SELECT CAST(NULL AS STRING) AS id, CAST(NULL AS BOOLEAN) AS is_added WHERE false"
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.operators.inventory import history_dedup
-from snapdiff.schema import ENTRY_COLUMNS, ENTRY_SCHEMA, HISTORY_COLUMNS, IMAGE_CREATED, IMAGE_HASH
-from snapdiff.sources.history_table import write_history
+from snapdiff.schema import CUTOFF, ENTRY_COLUMNS, ENTRY_SCHEMA, HISTORY_COLUMNS, IMAGE_HASH
+from snapdiff.plans.refresh import refresh_derived
+from snapdiff.sources.history_table import remove_snapshot, write_history
 from snapdiff.sources.tables import read_history
 
 
-def newest_image_hash(history: DataFrame):
-    """A scalar subquery: the hash of the row with the greatest snapshot time."""
-    return history.agg(F.max_by(IMAGE_HASH, IMAGE_CREATED)).scalar()
-
-
 def export_snapshot(history: DataFrame, image_hash, target_root: str) -> str:
     """Write one loaded snapshot, without lineage columns, to ``<target_root>/<image_hash>/``.
 
@@ -54,3 +52,15 @@ def dedup_history(spark: SparkSession, path: str) -> DataFrame:
     deduped = history_dedup(read_history(spark, path)).checkpoint()
     write_history(deduped, path, cluster=True)
     return read_history(spark, path).select(*HISTORY_COLUMNS)
+
+
+def retract_snapshot(
+    spark: SparkSession, path: str, created: datetime, target: str, since: str | None = CUTOFF
+) -> DataFrame:
+    """Take a broken snapshot out of the history at ``path`` and rebuild the derived tables in ``target``.
+
+    All rows of the instant ``created`` go, whatever their tag. Returns the derived tables' sizes. After a
+    failure, run it again: what is gone stays gone, and the tables are rebuilt from the rest.
+    """
+    remove_snapshot(spark, path, created)
+    return refresh_derived(read_history(spark, path), target, since)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
 from snapdiff.operators.catalog import entity_catalog
-from snapdiff.operators.changes import daily_changes, monthly_changes, weekly_changes
+from snapdiff.operators.changes import change_digest, daily_changes, monthly_changes, weekly_changes
 from snapdiff.schema import (
     CATALOG_TABLE,
     CHANGE_SCHEMA,
@@ -24,7 +24,7 @@ from snapdiff.schema import (
     MONTHLY_TABLE,
     WEEKLY_TABLE,
 )
-from snapdiff.sources.tables import read_derived, table_path
+from snapdiff.sources.tables import read_derived, read_history_table, table_path
 
 
 def _period_schema(period: str) -> StructType:
@@ -104,6 +104,15 @@ def store_feeds(history: DataFrame, target: str, since: str | None = CUTOFF) ->
     store(monthly_changes(stored), target, MONTHLY_TABLE)
 
 
+def store_change_digest(
+    spark: SparkSession, history_table: str, digest_table: str, since: str | None = CUTOFF
+) -> DataFrame:
+    """Replace the catalog's table ``digest_table`` with the readable daily feed of ``history_table``."""
+    digest = change_digest(read_history_table(spark, history_table), since)
+    digest.write.mode("overwrite").saveAsTable(digest_table)
+    return spark.table(digest_table)
+
+
 def table_sizes(spark: SparkSession, target: str, names: list[str]) -> DataFrame:
     """``table_name, row_count`` of stored tables, duplicates included; counted lazily."""
     parts = [

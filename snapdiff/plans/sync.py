@@ -12,8 +12,12 @@ and a snapshot cut off mid-write left no visible rows (see
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,9 +25,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from snapdiff.functions.frames import BROADCAST_ROWS, broadcast_if_small
 from snapdiff.operators.manifest import PLAN_COLUMNS, export_sizes, pending_images
 from snapdiff.schema import (
+    DESCRIPTOR_SCHEMA,
     ENTRY_COLUMNS,
     ENTRY_SCHEMA,
     HISTORY_COLUMNS,
+    IMAGE_DAY,
     IMAGE_HASH,
     IMAGE_TAG,
 )
@@ -32,6 +38,12 @@ from snapdiff.sources.storage import path_exists
 from snapdiff.sources.tables import read_history
 
 
+LOG = logging.getLogger(__name__)
+REPORT_SCHEMA = (
+    "seq INT, image_hash STRING, image_tag STRING, created TIMESTAMP_NTZ, outcome STRING, rows_appended BIGINT"
+)
+
+
 def check_export_columns(exports: DataFrame) -> None:
     """Fail before writing anything if an entry column is missing from the exports."""
     missing = [c for c in ENTRY_COLUMNS if c not in exports.columns]
@@ -140,6 +152,51 @@ def sync_until_done(
         append_snapshots(exports, plan, history_path, plan_rows=planned)
 
 
+def load_each(
+    spark: SparkSession,
+    manifest: DataFrame,
+    read_export: Callable[[str], DataFrame],
+    history_path: str,
+    daily: bool = True,
+) -> DataFrame:
+    """Load pending snapshots one by one, so that a bad export doesn't hold up the others; report on each.
+
+    ``read_export`` gives the staged rows of a snapshot by its hash, for example
+    ``lambda h: spark.read.parquet(f"{source}/{h}")``. The report has ``seq, image_hash, image_tag, created,
+    outcome, rows_appended``. The outcome is ``loaded``, ``empty`` (no staged rows), or ``failed`` (the export
+    can't be read, or lacks an entry column); the log says why. A failed or empty snapshot leaves no rows
+    and stays pending. Each snapshot is one Spark job, and the list of them is fixed beforehand.
+    """
+    ensure_history_table(spark, history_path)
+    plan = pending_images(manifest, read_history(spark, history_path), None, daily).orderBy("seq").collect()
+    report = []
+    for image in plan:
+        try:
+            rows = _append_one(spark, read_export(image["image_hash"]), image, history_path)
+            outcome = "loaded" if rows else "empty"
+        except (PySparkException, Py4JJavaError, ValueError) as error:
+            LOG.warning("snapshot %s not loaded: %s", image["image_hash"], error)
+            rows, outcome = 0, "failed"
+        report.append((image["seq"], image["image_hash"], image["image_tag"], image["created"], outcome, rows))
+    return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def _append_one(spark: SparkSession, export: DataFrame, image, history_path: str) -> int:
+    """Append one snapshot's rows; return how many the history then has of it."""
+    descriptor = spark.createDataFrame(
+        [(image["image_hash"], image["image_tag"], image["created"])], DESCRIPTOR_SCHEMA
+    )
+    append_snapshots(export.withColumn("image_hash", F.lit(image["image_hash"])), descriptor, history_path, plan_rows=1)
+    stored = read_history(spark, history_path)
+    if IMAGE_DAY not in stored.columns:
+        return 0
+    return stored.where(
+        (F.col(IMAGE_DAY) == F.lit(image["created"].date()))
+        & (F.col(IMAGE_TAG) == image["image_tag"])
+        & (F.col(IMAGE_HASH) == image["image_hash"])
+    ).count()
+
+
 def append_snapshot(
     spark: SparkSession,
     exports: DataFrame,

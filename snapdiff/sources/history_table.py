@@ -14,12 +14,14 @@ Time cutoffs also prune on ``sg_image_day`` (see :func:`snapdiff.functions.timea
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.schema import HISTORY_SCHEMA, IMAGE_CREATED, IMAGE_DAY, IMAGE_HASH, IMAGE_TAG
-from snapdiff.sources.storage import path_exists
-from snapdiff.sources.tables import read_history
+from snapdiff.sources.storage import empty_partitions, path_exists
+from snapdiff.sources.tables import PARTITIONED_HISTORY_SCHEMA, read_history
 
 
 def write_history(rows: DataFrame, path: str, cluster: bool = False) -> None:
@@ -43,6 +45,26 @@ def write_history(rows: DataFrame, path: str, cluster: bool = False) -> None:
     )
 
 
+def remove_snapshot(spark: SparkSession, path: str, created: datetime) -> None:
+    """Take all rows of the snapshot instant ``created`` out of the stored history.
+
+    Only the partitions that hold such rows are replaced. Running it again finds nothing left to remove.
+    """
+    keys = [IMAGE_DAY, IMAGE_TAG, IMAGE_HASH]
+    of_day = read_history(spark, path).where(F.col(IMAGE_DAY) == F.lit(created.date()))
+    gone = F.col(IMAGE_CREATED) == F.lit(created.isoformat(sep=" ")).cast("timestamp_ntz")
+    # One snapshot has a handful of tags and hashes.
+    hit = [tuple(r) for r in of_day.where(gone).select(*keys).distinct().collect()]
+    if not hit:
+        return
+    touched = F.broadcast(spark.createDataFrame([h[1:] for h in hit], f"{IMAGE_TAG} STRING, {IMAGE_HASH} STRING"))
+    rest = of_day.where(~gone).join(touched, [IMAGE_TAG, IMAGE_HASH], "left_semi").checkpoint()
+    still = {tuple(r) for r in rest.select(*keys).distinct().collect()}
+    write_history(rest, path)
+    emptied = [dict(zip(keys, map(str, h))) for h in hit if h not in still]
+    empty_partitions(spark, path, PARTITIONED_HISTORY_SCHEMA, emptied)
+
+
 def ensure_history_table(spark: SparkSession, path: str, table_name: str | None = None) -> bool:
     """Create the empty history table at ``path`` unless it exists; True if it was created.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,3 +44,37 @@ def has_partition_dirs(spark: SparkSession, path: str, column: str) -> bool:
     if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
         return False
     return any(s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(hpath))
+
+
+def empty_partitions(
+    spark: SparkSession, path: str, schema: StructType, partitions: list[dict[str, str]]
+) -> None:
+    """Replace partitions of the Parquet table at ``path`` with empty ones.
+
+    Each partition names all partition columns with their values as text. A write of rows can't do this,
+    since it replaces only partitions for which it has rows.
+    """
+    if not partitions:
+        return
+    keys = list(partitions[0])
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    nothing = ", ".join(
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name not in keys
+    )
+    name = f"snapdiff_{uuid.uuid4().hex}"
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet "
+        f"PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)}) LOCATION '{path}'"
+    )
+    kinds = {f.name: f.dataType.simpleString() for f in schema.fields}
+    try:
+        for values in partitions:
+            spec = ", ".join(f"`{k}` = {_literal(v, kinds[k])}" for k, v in values.items())
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _literal(value: str, kind: str) -> str:
+    text = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'" if kind == "string" else f"{kind} '{text}'"
