@@ -20,11 +20,11 @@ def attribute_change_feed(history: DataFrame, since: str | None = CUTOFF) -> Dat
     whose value differs from the previous sighting; sightings without edits are left out.
 
     Only 64-bit fingerprints of the attributes cross the shuffle, never the text itself.
-    Replayed rows of one listing in one snapshot collapse to one sighting; if they disagree the
-    least fingerprint stands for the attribute. Columns: ``id, domain, seen_at, prev_seen_at,
+    Rows of one listing in one snapshot make one sighting, whose attributes are the sets of their values;
+    repeated rows don't matter. Columns: ``id, domain, seen_at, prev_seen_at,
     changed``.
     """
-    prints = [F.min(F.xxhash64(F.col(c))).alias(c) for c in COMPARED]
+    prints = [F.array_sort(F.collect_set(F.xxhash64(F.col(c)))).alias(c) for c in COMPARED]
     sightings = (
         after(history, since)
         .where(F.col("id").isNotNull())

@@ -30,6 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdiff.functions.fingerprints import row_fingerprint
 from snapdiff.functions.frames import BROADCAST_ROWS, broadcast_if_small, repeat_rows
 from snapdiff.functions.timeaxis import after, instant, until
 from snapdiff.schema import (
@@ -74,10 +75,12 @@ def catalog_from_sightings(
     sightings: DataFrame,
     newest,
     max_broadcast_rows: int = BROADCAST_ROWS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Assemble catalog rows from history rows, first sightings and the newest instant.
 
-    ``newest`` is a Python datetime or None. ``sightings`` is :func:`first_sightings` of ``h``.
+    ``newest`` is a Python datetime or None. ``sightings`` is :func:`first_sightings` of ``h``. With
+    ``distinct``, repeated last rows count once.
     """
     latest = instant(None if newest is None else newest.isoformat(sep=" "))
     firsts = sightings.where(F.col("id").isNotNull())
@@ -112,6 +115,8 @@ def catalog_from_sightings(
         F.col(IMAGE_TAG).alias("last_seen_in_tag"),
         F.col(IMAGE_HASH).alias("last_seen_in_image"),
     )
+    if distinct:
+        lasts = lasts.dropDuplicates()
     # First sightings are expanded to one row per copy while still narrow; the join then gives
     # m x n rows per id, and adaptive execution splits an id whose rows skew a partition.
     first_rows = repeat_rows(
@@ -152,12 +157,20 @@ def build_catalog(
     since: str | None = CUTOFF,
     as_of: str | None = None,
     max_broadcast_rows: int = BROADCAST_ROWS,
+    distinct: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """The catalog and the checkpointed first-sighting table it was built from."""
+    """The catalog and the checkpointed first-sighting table it was built from.
+
+    With ``distinct``, exactly repeated history rows count once. They are told apart by fingerprints, so
+    that the payload of the history as a whole isn't shuffled.
+    """
     h = until(after(history, since), as_of)
-    sightings = first_sightings(h).checkpoint()
+    seen = h
+    if distinct:
+        seen = h.select("id", IMAGE_CREATED, IMAGE_TAG, IMAGE_HASH, row_fingerprint(ENTRY_COLUMNS).alias("_row")).distinct()
+    sightings = first_sightings(seen).checkpoint()
     newest = sightings.agg(F.max("last_seen")).first()[0]
-    return catalog_from_sightings(h, sightings, newest, max_broadcast_rows), sightings
+    return catalog_from_sightings(h, sightings, newest, max_broadcast_rows, distinct), sightings
 
 
 def entity_catalog_dedup(history: DataFrame, since: str | None = CUTOFF) -> DataFrame:
@@ -165,7 +178,7 @@ def entity_catalog_dedup(history: DataFrame, since: str | None = CUTOFF) -> Data
 
     Replayed loads then no longer multiply an entry's catalog rows.
     """
-    return entity_catalog(history.dropDuplicates(), since)
+    return build_catalog(history, since, distinct=True)[0]
 
 
 def current_entries(catalog: DataFrame) -> DataFrame:

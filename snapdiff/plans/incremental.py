@@ -1,21 +1,18 @@
 """Keeping the stored catalog and daily feed current without rebuilding them.
 
 Catalog merge
-    The catalog is stored bucketed by ``pmod(xxhash64(id), buckets)`` next to a narrow
-    first-sighting table (per id: bounds, and each first tag and hash with its copy count).
-    That table is the state the merge needs: the catalog's m x n rows alone cannot tell how many
-    first rows an id had. Merging newly loaded rows reads only the stored state, the stored
-    catalog and the new rows, never the old history:
-
-    * first sightings of the new rows are aggregated narrowly and combined with the stored ones
-      of the same ids (the earlier wins; equal instants add up);
-    * an id's last rows come from the new rows when they are newer, from its stored catalog
-      rows when they are older (each distinct last row's copies are its stored count divided by
-      the copies of one first sighting), and from both on a tie;
+    The stored catalog is partitioned by the day on which an entry was last seen, so entries gone for long
+    stay untouched. Each row also holds how many first rows its id has. With that, the m x n rows of an id
+    give back its m first and n last rows, and a merge reads the stored catalog and the new rows, never
+    the old history:
+
+    * first sightings of the new rows are combined with the stored ones (the earlier wins; equal instants
+      add up), and so are last rows (the later wins);
     * ``exists_in_latest`` is recomputed for untouched entries when the newest instant moves.
 
-    Only buckets holding a touched id or a flipped flag are rewritten, with dynamic partition
-    overwrite after a checkpoint, so the job never reads the files it replaces.
+    New rows are whole snapshots. Merging one again replaces what it gave before, so a repeated merge
+    changes nothing. The new content of all changed partitions is written beside the catalog before it
+    replaces them. If a merge is cut off in between, the next one first puts that content in place.
 
 Daily append
     New rows change the feed of their own days and of the observed day after each. Those days
@@ -26,12 +23,12 @@ Daily append
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from snapdiff.functions.frames import broadcast_if_small, repeat_rows
-from snapdiff.functions.timeaxis import after, day_of
+from snapdiff.functions.timeaxis import after, day_of, instant
 from snapdiff.operators.calendar import shared_neighbours
 from snapdiff.operators.catalog import build_catalog, first_sightings
 from snapdiff.operators.changes import change_counts_on_axis, daily_changes
@@ -48,194 +45,160 @@ from snapdiff.schema import (
     IMAGE_HASH,
     IMAGE_TAG,
 )
-from snapdiff.sources.storage import empty_partitions, path_exists
+from snapdiff.sources.storage import empty_partitions, path_exists, remove_written
 from snapdiff.sources.tables import table_path
 
-BUCKETS = 64
-BUCKET = "id_bucket"
-SIGHTINGS_TABLE = "all_datasets_sightings"
-SIGHTINGS_SCHEMA = StructType(
-    [
-        StructField("id", StringType(), True),
-        StructField("first_seen", TimestampNTZType(), True),
-        StructField("last_seen", TimestampNTZType(), True),
-        StructField("first_tag", StringType(), True),
-        StructField("first_hash", StringType(), True),
-        StructField("copies", LongType(), True),
-    ]
+SEEN_DAY = "last_seen_day"
+FIRST_ROWS = "first_rows"
+STORED_SCHEMA = StructType(
+    [*CATALOG_SCHEMA.fields, StructField(FIRST_ROWS, LongType(), True), StructField(SEEN_DAY, DateType(), True)]
 )
-LAST_COLUMNS = ENTRY_COLUMNS + ["last_seen", "last_seen_in_tag", "last_seen_in_image"]
-
+FIRST_COLUMNS = ["first_seen", "first_seen_in_tag", "first_seen_in_image"]
+LAST_COLUMNS = ["last_seen", "last_seen_in_tag", "last_seen_in_image"]
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("id"), F.lit(buckets))
 
-
-def _write_buckets(df: DataFrame, path: str) -> None:
-    # Range-partitioned by bucket and id: each task writes a contiguous slice of few buckets,
-    # and a large bucket is split over several tasks.
-    spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _write_partitions(rows: DataFrame, path: str, mode: str) -> None:
+    # Range-partitioned by day and id: a large day is split over several tasks, and small ones share one.
+    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartitionByRange(spread, BUCKET, "id")
+        rows.select(*STORED_SCHEMA.names)
+        .repartitionByRange(spread, SEEN_DAY, "id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .option("partitionOverwriteMode", mode)
+        .partitionBy(SEEN_DAY)
         .parquet(path)
     )
 
 
-def _read_bucketed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    full = StructType(list(schema.fields) + [StructField(BUCKET, LongType(), True)])
-    return spark.read.schema(full).parquet(path)
+def _marks(days: DataFrame) -> DataFrame:
+    """One row without an id per day, holding the newest instant of rows without an id, if any.
+
+    These rows keep a day's partition from being empty, so that writing it replaces what it held.
+    """
+    newest = days.groupBy(SEEN_DAY).agg(F.max("last_seen").alias("last_seen"))
+    rest = [f for f in STORED_SCHEMA.fields if f.name not in (SEEN_DAY, "last_seen")]
+    return newest.select(SEEN_DAY, "last_seen", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rest])
 
 
-def start_catalog(
-    history: DataFrame, target: str, since: str | None = CUTOFF, buckets: int = BUCKETS
-) -> None:
-    """Build the catalog from scratch and store it with its first-sighting state."""
+def start_catalog(history: DataFrame, target: str, since: str | None = CUTOFF) -> None:
+    """Build the catalog from scratch and store it for merging."""
     catalog, sightings = build_catalog(history, since)
-    _write_buckets(catalog.withColumn(BUCKET, _bucket(buckets)), table_path(target, CATALOG_TABLE))
-    _write_buckets(
-        sightings.select(*[F.col(f.name).cast(f.dataType) for f in SIGHTINGS_SCHEMA.fields]).withColumn(
-            BUCKET, _bucket(buckets)
-        ),
-        table_path(target, SIGHTINGS_TABLE),
-    )
+    sizes = sightings.where(F.col("id").isNotNull()).groupBy("id").agg(F.sum("copies").cast("long").alias(FIRST_ROWS))
+    day = F.to_date("last_seen").alias(SEEN_DAY)
+    marks = _marks(sightings.where(F.col("id").isNull()).select(day, "last_seen"))
+    rows = catalog.join(sizes, "id").select("*", day).unionByName(marks)
+    _write_partitions(rows, table_path(target, CATALOG_TABLE), "static")
 
 
-def _ts_literal(value) -> F.Column:
-    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+def load_merged_catalog(spark: SparkSession, target: str) -> DataFrame:
+    """The stored catalog, without the columns and rows that only merging needs."""
+    stored = spark.read.schema(STORED_SCHEMA).parquet(table_path(target, CATALOG_TABLE))
+    return stored.where(F.col("id").isNotNull()).select(*CATALOG_COLUMNS)
+
+
+def _publish(spark: SparkSession, staged: str, path: str) -> None:
+    _write_partitions(spark.read.schema(STORED_SCHEMA).parquet(staged), path, "dynamic")
 
 
 def merge_catalog(
-    spark: SparkSession,
-    target: str,
-    new_rows: DataFrame,
-    since: str | None = CUTOFF,
-    buckets: int = BUCKETS,
+    spark: SparkSession, target: str, new_rows: DataFrame, since: str | None = CUTOFF
 ) -> DataFrame:
-    """Merge newly loaded history rows into the stored catalog by id; return it read back."""
-    catalog_path = table_path(target, CATALOG_TABLE)
-    state_path = table_path(target, SIGHTINGS_TABLE)
-    old_state = _read_bucketed(spark, state_path, SIGHTINGS_SCHEMA)
-    old_catalog = _read_bucketed(spark, catalog_path, CATALOG_SCHEMA)
-
+    """Merge newly loaded snapshots into the stored catalog by id; return it read back."""
+    path = table_path(target, CATALOG_TABLE)
+    staged = f"{path}_merge"
+    if path_exists(spark, f"{staged}/_SUCCESS"):
+        _publish(spark, staged, path)
+    stored = spark.read.schema(STORED_SCHEMA).parquet(path)
     n = after(new_rows, since)
-    typed = [F.col(f.name).cast(f.dataType) for f in SIGHTINGS_SCHEMA.fields]
-    fresh = first_sightings(n).select(*typed).checkpoint()
-    touched = broadcast_if_small(fresh.select(F.col("id").alias("_tid")).distinct())
-
-    # Combined first sightings of the touched ids (the NULL group carries the newest NULL row).
-    mine = old_state.join(touched, old_state["id"].eqNullSafe(touched["_tid"]), "left_semi").drop(BUCKET)
-    both = mine.unionByName(fresh)
-    span = both.groupBy(F.col("id").alias("_sid")).agg(
-        F.min("first_seen").alias("_fs"), F.max("last_seen").alias("_ls")
+    fresh = first_sightings(n).checkpoint()
+    newest = max((t for t in (d.agg(F.max("last_seen")).first()[0] for d in (stored, fresh)) if t), default=None)
+    in_latest = F.coalesce(F.col("last_seen") == instant(newest and newest.isoformat(sep=" ")), F.lit(False))
+    merged_again = broadcast_if_small(n.select(IMAGE_CREATED, IMAGE_TAG, IMAGE_HASH).distinct())
+
+    def not_replaced(rows: DataFrame, columns: list[str]) -> DataFrame:
+        # What an earlier merge of the same snapshots gave comes anew from the new rows.
+        match = [F.col(c).eqNullSafe(merged_again[k]) for c, k in zip(columns, merged_again.columns)]
+        return rows.join(merged_again, match, "left_anti")
+
+    # Touched ids, with their last sighting among the new and among the stored rows.
+    new_last = broadcast_if_small(
+        fresh.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("last_seen").alias("_new_last"))
     )
-    merged = (
-        both.join(span, both["id"].eqNullSafe(span["_sid"]))
-        .where(F.col("first_seen") == F.col("_fs"))
-        .groupBy("id", "_fs", "_ls", "first_tag", "first_hash")
-        .agg(F.sum("copies").alias("copies"))
-        .select(
-            "id",
-            F.col("_fs").alias("first_seen"),
-            F.col("_ls").alias("last_seen"),
-            "first_tag",
-            "first_hash",
-            F.col("copies").cast("long"),
+    mine = stored.join(new_last, "id")
+    sides = new_last.join(mine.groupBy("id").agg(F.max("last_seen").alias("_old_last")), "id", "left").checkpoint()
+
+    # An id's m x n stored rows: each first row occurs n times, each last row m times.
+    of_id = Window.partitionBy("id")
+    known = mine.groupBy("id", *FIRST_COLUMNS, FIRST_ROWS).agg(F.count(F.lit(1)).alias("_n"))
+    known = known.withColumn("copies", (F.col("_n") * F.col(FIRST_ROWS) / F.sum("_n").over(of_id)).cast("long"))
+    firsts = (
+        not_replaced(known, FIRST_COLUMNS)
+        .select("id", *FIRST_COLUMNS, "copies")
+        .unionByName(
+            fresh.where(F.col("id").isNotNull()).select(
+                "id",
+                "first_seen",
+                F.col("first_tag").alias("first_seen_in_tag"),
+                F.col("first_hash").alias("first_seen_in_image"),
+                "copies",
+            )
         )
-        .checkpoint()
+        .withColumn("_first", F.min("first_seen").over(of_id))
+        .where(F.col("first_seen") == F.col("_first"))
+        .withColumn(FIRST_ROWS, F.sum("copies").over(of_id))
+        .select("id", *FIRST_COLUMNS, FIRST_ROWS, "copies")
     )
-    old_newest = old_state.agg(F.max("last_seen")).first()[0]
-    new_newest = fresh.agg(F.max("last_seen")).first()[0]
-    candidates = [t for t in (old_newest, new_newest) if t is not None]
-    newest = max(candidates) if candidates else None
-    latest = _ts_literal(newest)
-
-    # Where each touched id's last rows come from.
-    old_last = mine.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("last_seen").alias("_lo"))
-    new_last = fresh.where(F.col("id").isNotNull()).select("id", F.col("last_seen").alias("_ln"))
-    sides = new_last.join(old_last, "id", "left")
-    take_new = sides.where(F.col("_lo").isNull() | (F.col("_ln") >= F.col("_lo"))).select(
-        F.col("id").alias("_nid"), F.col("_ln").alias("_nts")
+    take_new = sides.where(F.coalesce(F.col("_new_last") >= F.col("_old_last"), F.lit(True))).select(
+        F.col("id").alias("_id"), F.col("_new_last").alias("_at")
     )
-    take_old = sides.where(F.col("_lo") >= F.col("_ln")).select(F.col("id").alias("_oid"))
-
-    new_lasts = n.join(
-        take_new, (n["id"] == take_new["_nid"]) & (n[IMAGE_CREATED] == take_new["_nts"]), "left_semi"
-    ).select(
+    new_lasts = n.join(take_new, (n["id"] == take_new["_id"]) & (n[IMAGE_CREATED] == take_new["_at"]), "left_semi")
+    old_lasts = (
+        not_replaced(mine.where(F.col("last_seen") >= F.col("_new_last")), LAST_COLUMNS)
+        .groupBy(*ENTRY_COLUMNS, *LAST_COLUMNS, FIRST_ROWS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_n", (F.col("_n") / F.col(FIRST_ROWS)).cast("long"))
+        .drop(FIRST_ROWS)
+    )
+    lasts = new_lasts.select(
         *ENTRY_COLUMNS,
         F.col(IMAGE_CREATED).alias("last_seen"),
         F.col(IMAGE_TAG).alias("last_seen_in_tag"),
         F.col(IMAGE_HASH).alias("last_seen_in_image"),
-        F.lit(1).cast("long").alias("n"),
-    )
-    # Stored rows of one first sighting per id list every last row, each repeated m times.
-    stored = old_catalog.join(take_old, old_catalog["id"] == take_old["_oid"], "left_semi")
-    one_first = stored.groupBy("id").agg(
-        F.min(F.struct("first_seen_in_tag", "first_seen_in_image")).alias("_g")
-    )
-    m = mine.select(F.col("id").alias("_mid"), "first_tag", "first_hash", F.col("copies").alias("_m"))
-    picked = (
-        stored.join(one_first, "id")
-        .where(
-            (F.col("first_seen_in_tag") == F.col("_g.first_seen_in_tag"))
-            & (F.col("first_seen_in_image") == F.col("_g.first_seen_in_image"))
-        )
-        .join(
-            m,
-            (F.col("id") == m["_mid"])
-            & (F.col("first_seen_in_tag") == m["first_tag"])
-            & (F.col("first_seen_in_image") == m["first_hash"]),
-        )
-        .groupBy(*LAST_COLUMNS, "_m")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    old_lasts = picked.select(*LAST_COLUMNS, (F.col("_c") / F.col("_m")).cast("long").alias("n"))
-    lasts = new_lasts.unionByName(old_lasts)
-
-    firsts = merged.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("_fid"),
-        "first_seen",
-        F.col("first_tag").alias("first_seen_in_tag"),
-        F.col("first_hash").alias("first_seen_in_image"),
-        F.col("copies").alias("_fc"),
-    )
-    rebuilt = (
-        lasts.join(firsts, lasts["id"] == firsts["_fid"])
-        .withColumn("_copies", F.col("n") * F.col("_fc"))
-        .drop("_fid", "n", "_fc")
-    )
-    rebuilt = repeat_rows(rebuilt, "_copies").withColumn(
-        "exists_in_latest", F.coalesce(F.col("last_seen") == latest, F.lit(False))
-    )
-
-    # Buckets to rewrite: those of touched ids, and of entries whose flag flips.
-    kept = old_catalog.join(touched, old_catalog["id"] == touched["_tid"], "left_anti")
-    kept = kept.withColumn("_flag", F.coalesce(F.col("last_seen") == latest, F.lit(False)))
-    flipped = kept.where(F.col("_flag") != F.col("exists_in_latest")).select(BUCKET)
-    changed = broadcast_if_small(
-        fresh.select(_bucket(buckets).alias(BUCKET)).unionByName(flipped).distinct()
+    ).unionByName(repeat_rows(old_lasts, "_n", spread=False))
+    rebuilt = lasts.join(repeat_rows(firsts, "copies"), "id")
+
+    # The days whose partitions change: where touched ids were and will be, and where flags flip.
+    unnamed = fresh.where(F.col("id").isNull()).select(F.to_date("last_seen").alias(SEEN_DAY), "last_seen")
+    flipped = stored.where(F.col("id").isNotNull() & (F.col("exists_in_latest") != in_latest))
+    moved = sides.select(F.explode(F.array("_old_last", F.greatest("_old_last", "_new_last"))).alias("last_seen"))
+    changed = (
+        moved.select(F.to_date("last_seen").alias(SEEN_DAY))
+        .unionByName(flipped.select(SEEN_DAY))
+        .unionByName(unnamed.select(SEEN_DAY))
+        .where(F.col(SEEN_DAY).isNotNull())
+        .distinct()
     )
-    new_catalog = (
-        kept.join(changed, BUCKET, "left_semi")
-        .withColumn("exists_in_latest", F.col("_flag"))
-        .select(*CATALOG_COLUMNS, BUCKET)
-        .unionByName(rebuilt.select(*CATALOG_COLUMNS).withColumn(BUCKET, _bucket(buckets)))
-        .checkpoint()
+    days = [r[0] for r in changed.collect()]
+    if not days:
+        return load_merged_catalog(spark, target)
+    of_days = stored.where(F.col(SEEN_DAY).isin(days))
+    marks = _marks(
+        spark.createDataFrame([(d, None) for d in days], f"{SEEN_DAY} DATE, last_seen TIMESTAMP_NTZ")
+        .unionByName(unnamed)
+        .unionByName(of_days.where(F.col("id").isNull()).select(SEEN_DAY, "last_seen"))
     )
-    state_buckets = broadcast_if_small(fresh.select(_bucket(buckets).alias(BUCKET)).distinct())
-    new_state = (
-        old_state.join(state_buckets, BUCKET, "left_semi")
-        .join(touched, old_state["id"].eqNullSafe(touched["_tid"]), "left_anti")
-        .drop(BUCKET)
-        .unionByName(merged)
-        .withColumn(BUCKET, _bucket(buckets))
-        .checkpoint()
+    content = (
+        of_days.where(F.col("id").isNotNull())
+        .join(new_last, "id", "left_anti")
+        .drop("exists_in_latest", SEEN_DAY)
+        .unionByName(rebuilt)
+        .withColumns({"exists_in_latest": in_latest, SEEN_DAY: F.to_date("last_seen")})
+        .unionByName(marks)
     )
-    _write_buckets(new_catalog, catalog_path)
-    _write_buckets(new_state, state_path)
-    return _read_bucketed(spark, catalog_path, CATALOG_SCHEMA).select(*CATALOG_COLUMNS)
+    _write_partitions(content, staged, "static")
+    _publish(spark, staged, path)
+    remove_written(spark, staged)
+    return load_merged_catalog(spark, target)
 
 
 def start_daily_feed(history: DataFrame, target: str, since: str | None = CUTOFF) -> None:

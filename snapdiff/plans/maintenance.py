@@ -7,8 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.functions.fingerprints import row_fingerprint
+from snapdiff.functions.frames import broadcast_if_small
 from snapdiff.operators.inventory import history_dedup
-from snapdiff.schema import CUTOFF, ENTRY_COLUMNS, ENTRY_SCHEMA, HISTORY_COLUMNS, IMAGE_HASH
+from snapdiff.schema import CUTOFF, ENTRY_COLUMNS, ENTRY_SCHEMA, HISTORY_COLUMNS, IMAGE_DAY, IMAGE_HASH, IMAGE_TAG
 from snapdiff.plans.refresh import refresh_derived
 from snapdiff.sources.history_table import remove_snapshot, write_history
 from snapdiff.sources.tables import read_history
@@ -45,12 +47,18 @@ def rewrite_history_partitioned(history: DataFrame, path: str) -> DataFrame:
 def dedup_history(spark: SparkSession, path: str) -> DataFrame:
     """Replace the history at ``path`` with its distinct rows; return it read back.
 
-    The distinct rows are checkpointed to the shared folder first: the job must not read the
-    files it is replacing, and a failure midway leaves every partition either old or new,
-    both of which a re-run turns into the deduplicated table.
+    Fingerprints tell which snapshots hold repeated rows, and only these are rewritten. Their distinct rows
+    are checkpointed to the shared folder first: the job must not read the files it is replacing, and a
+    failure midway leaves every partition either old or new, both of which a re-run turns into the
+    deduplicated table.
     """
-    deduped = history_dedup(read_history(spark, path)).checkpoint()
-    write_history(deduped, path, cluster=True)
+    history = read_history(spark, path)
+    if IMAGE_DAY in history.columns:
+        keys = [IMAGE_DAY, IMAGE_TAG, IMAGE_HASH]
+        copies = history.groupBy(*keys, row_fingerprint(HISTORY_COLUMNS).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+        repeated = broadcast_if_small(copies.where(F.col("_n") > 1).select(*keys).distinct())
+        deduped = history_dedup(history.join(repeated, keys, "left_semi")).checkpoint()
+        write_history(deduped, path, cluster=True)
     return read_history(spark, path).select(*HISTORY_COLUMNS)
 
 

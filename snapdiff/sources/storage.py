@@ -46,6 +46,12 @@ def has_partition_dirs(spark: SparkSession, path: str, column: str) -> bool:
     return any(s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(hpath))
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def empty_partitions(
     spark: SparkSession, path: str, schema: StructType, partitions: list[dict[str, str]]
 ) -> None:

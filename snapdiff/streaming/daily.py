@@ -1,7 +1,7 @@
 """The daily change feed, maintained as history rows stream in.
 
 Each micro-batch is reduced to ``(day, id, copies)`` and stored as the batch's own partition of
-a presence table, and its days are added to a small table of observed days; then the feed is
+a presence table, and its days as the batch's partition of a small table of observed days; then the feed is
 recomputed on the days the batch reaches (its days and the observed day after each) from the
 presence partitions of those days and their predecessors. Late rows for past days revise those
 days and their successors. A batch's work grows with the batch and the days it reaches, not with
@@ -17,7 +17,6 @@ from snapdiff.functions.timeaxis import after, day_of
 from snapdiff.plans.incremental import ensure_feed, refresh_feed_days
 from snapdiff.plans.refresh import clustered_by_day, load
 from snapdiff.schema import CUTOFF, DAILY_TABLE, HISTORY_SCHEMA, IMAGE_CREATED
-from snapdiff.sources.storage import path_exists
 from snapdiff.sources.tables import table_path
 from snapdiff.streaming.runner import file_stream, run_available
 
@@ -41,8 +40,6 @@ def stream_daily_changes(
     presence_path = table_path(target, PRESENCE_TABLE)
     days_path = table_path(target, DAYS_TABLE)
     ensure_feed(spark, target)
-    if not path_exists(spark, days_path):
-        spark.createDataFrame([], "day TIMESTAMP_NTZ").write.parquet(days_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         points = (
@@ -58,9 +55,15 @@ def stream_daily_changes(
             .partitionBy("day", "batch")
             .parquet(presence_path)
         )
-        known = spark.read.schema("day TIMESTAMP_NTZ").parquet(days_path)
-        observed = known.unionByName(points.select("day")).distinct().checkpoint()
-        observed.write.mode("overwrite").parquet(days_path)
+        # A batch writes only its own partition, so one cut off here loses nothing, and its replay adds nothing.
+        (
+            points.select("day", "batch").distinct().coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(days_path)
+        )
+        observed = spark.read.schema("day TIMESTAMP_NTZ, batch BIGINT").parquet(days_path).select("day").distinct()
         presence = spark.read.schema(PRESENCE_SCHEMA).parquet(presence_path)
         refresh_feed_days(
             spark, presence, points.select("day"), target, weight="copies", observed_days=observed

@@ -43,6 +43,15 @@ def test_attribute_feed_lists_changed_columns_between_sightings(spark):
     }
 
 
+def test_attribute_feed_sees_an_edit_to_one_of_several_rows(spark):
+    rows = [_row("A", "d1", T[0], name=n) for n in ("one", "two")]
+    rows += [_row("A", "d1", T[1], name=n) for n in ("two", "one", "one")]  # the same values
+    rows += [_row("A", "d1", T[2], name=n) for n in ("one", "three")]
+    rows += [_row("A", "d1", T[3], name=n) for n in ("one", None)]
+    got = attribute_change_feed(spark.createDataFrame(rows, HISTORY_SCHEMA)).collect()
+    assert {(r["seen_at"], *r["changed"]) for r in got} == {(T[2], "name"), (T[3], "name")}
+
+
 def _weekly_model(snaps):
     """Net listing changes per (week, domain): the week's last observed day against the last
     observed day before the week (the first observed day for the week holding it)."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,19 +38,57 @@ def _both(spark):
 def test_catalog_merge_equals_rebuild(spark, scratch, split):
     h = _both(spark)
     is_new = SPLITS[split](F.col("sg_image_created"))
-    incremental.start_catalog(h.where(~is_new), scratch, buckets=4)
-    merged = incremental.merge_catalog(spark, scratch, h.where(is_new), buckets=4)
+    incremental.start_catalog(h.where(~is_new), scratch)
+    merged = incremental.merge_catalog(spark, scratch, h.where(is_new))
     assert _bag(merged) == _bag(entity_catalog(h))
 
 
 def test_catalog_merge_of_the_same_instant_under_another_tag(spark, scratch):
     h = history(spark, CLEAN)
     retagged = h.where(F.col("sg_image_hash") == "s7").withColumn("sg_image_tag", F.lit("retagged-s7-tag"))
-    incremental.start_catalog(h, scratch, buckets=4)
-    merged = incremental.merge_catalog(spark, scratch, retagged, buckets=4)
+    incremental.start_catalog(h, scratch)
+    merged = incremental.merge_catalog(spark, scratch, retagged)
     assert _bag(merged) == _bag(entity_catalog(h.unionByName(retagged)))
 
 
+def _files(folder):
+    return {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")}
+
+
+def test_merging_the_same_snapshots_again_changes_nothing(spark, scratch):
+    h = _both(spark)
+    is_new = SPLITS[2](F.col("sg_image_created"))
+    incremental.start_catalog(h.where(~is_new), scratch)
+    for _ in range(2):
+        merged = incremental.merge_catalog(spark, scratch, h.where(is_new))
+        assert _bag(merged) == _bag(entity_catalog(h))
+
+
+def test_a_merge_leaves_entries_gone_for_long_alone(spark, scratch):
+    h = history(spark, CLEAN)
+    is_new = F.col("sg_image_hash") == "s7"
+    incremental.start_catalog(h.where(~is_new), scratch)
+    gone = f"{scratch}/all_datasets/last_seen_day=2022-10-31"  # E was last seen then
+    before = _files(gone)
+    assert _bag(incremental.merge_catalog(spark, scratch, h.where(is_new))) == _bag(entity_catalog(h))
+    assert before and _files(gone) == before
+
+
+def test_a_merge_cut_off_while_replacing_partitions_is_finished(spark, scratch, monkeypatch):
+    h = _both(spark)
+    is_new = SPLITS[0](F.col("sg_image_created"))
+    incremental.start_catalog(h.where(~is_new), scratch)
+
+    def lost(*_):
+        raise RuntimeError("cut off")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_publish", lost)
+        with pytest.raises(RuntimeError):
+            incremental.merge_catalog(spark, scratch, h.where(is_new))
+    assert _bag(incremental.merge_catalog(spark, scratch, h.limit(0))) == _bag(entity_catalog(h))
+
+
 @pytest.mark.parametrize("split", range(len(SPLITS)))
 def test_daily_append_equals_rebuild(spark, scratch, split):
     h = _both(spark)

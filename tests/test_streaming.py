@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapdiff.operators.changes import daily_changes
@@ -11,6 +12,7 @@ from snapdiff.operators.inventory import image_population
 from snapdiff.plans.sync import sync
 from snapdiff.schema import ENTRY_COLUMNS, MANIFEST_SCHEMA
 from snapdiff.sources.tables import read_history
+from snapdiff.streaming import daily
 from snapdiff.streaming.daily import stream_daily_changes
 from snapdiff.streaming.exports import stream_sync_exports
 from snapdiff.streaming.population import stream_image_population
@@ -37,6 +39,23 @@ def test_daily_stream_survives_a_restart_and_absorbs_late_rows(spark, scratch):
     assert _bag(out) == _bag(daily_changes(h))
 
 
+def test_daily_stream_cut_off_within_a_batch_loses_no_days(spark, scratch, monkeypatch):
+    source, target, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    h = history(spark, CLEAN)
+    _arrive(h.where(F.col("sg_image_hash") < "s5"), source)
+    stream_daily_changes(spark, source, target, ckpt)
+    _arrive(h.where(F.col("sg_image_hash") >= "s5"), source)
+
+    def lost(*_, **__):
+        raise RuntimeError("cut off")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(daily, "refresh_feed_days", lost)
+        with pytest.raises(Exception, match="cut off"):
+            stream_daily_changes(spark, source, target, ckpt)
+    assert _bag(stream_daily_changes(spark, source, target, ckpt)) == _bag(daily_changes(h))
+
+
 def test_population_stream_survives_a_restart(spark, scratch):
     source, target, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     h = history(spark, DIRTY + CLEAN)
