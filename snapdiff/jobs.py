@@ -2,8 +2,9 @@
 
 Each job takes a SparkSession and a folder holding ``dataset_history``, ``image_manifest`` and
 ``snapshot_exports`` (Parquet, as ``<name>.parquet`` or ``<name>/``) and returns a DataFrame.
-Jobs that store tables write them to a new folder under the session's shared checkpoint
-location and return what they read back.
+Jobs that store tables return what they read back. Those of the derived tables take a folder ``target``, in
+which each run replaces the tables of the last one; without it, and for the others, a run writes to a new
+folder under the session's shared checkpoint location.
 """
 
 from __future__ import annotations
@@ -41,41 +42,37 @@ PLAN_CAP = 3
 # Lifecycle catalog and change feeds, stored as the derived tables are.
 
 
-def entity_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def entity_catalog(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build the lifecycle catalog, store it as ``all_datasets`` and return the stored rows."""
-    target = workspace(spark, "catalog")
+    target = target or workspace(spark, "catalog")
     refresh.store_catalog(history_in(spark, folder), target)
     return refresh.load(spark, target, CATALOG_TABLE)
 
 
-def daily_changes(spark: SparkSession, folder: str) -> DataFrame:
+def daily_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build the daily feed, store it as ``daily_diff`` and return the stored rows."""
-    target = workspace(spark, "daily")
+    target = target or workspace(spark, "daily")
     refresh.store_daily(changes.daily_changes(history_in(spark, folder)), target)
     return refresh.load(spark, target, DAILY_TABLE)
 
 
-def _period_job(spark: SparkSession, folder: str, period: str) -> DataFrame:
-    """Store the daily feed, then the period feeds built from it; return the stored period feed."""
-    target = workspace(spark, period)
-    refresh.store_feeds(history_in(spark, folder), target)
-    return refresh.load(spark, target, WEEKLY_TABLE if period == "week" else MONTHLY_TABLE)
-
-
-def weekly_changes(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the daily feed, roll the stored copy up per week, store and return ``weekly_diff``."""
-    return _period_job(spark, folder, "week")
+    target = target or workspace(spark, "week")
+    refresh.store(changes.weekly_changes(daily_changes(spark, folder, target)), target, WEEKLY_TABLE)
+    return refresh.load(spark, target, WEEKLY_TABLE)
 
 
-def monthly_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the daily feed, roll the stored copy up per month, store and return ``monthly_diff``.
-    """
-    return _period_job(spark, folder, "month")
+def monthly_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the daily feed, roll the stored copy up per month, store and return ``monthly_diff``."""
+    target = target or workspace(spark, "month")
+    refresh.store(changes.monthly_changes(daily_changes(spark, folder, target)), target, MONTHLY_TABLE)
+    return refresh.load(spark, target, MONTHLY_TABLE)
 
 
-def refresh_derived(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the four derived tables in a new folder and report their sizes."""
-    return refresh.refresh_derived(history_in(spark, folder), workspace(spark, "derived"))
+def refresh_derived(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild the four derived tables and report their sizes."""
+    return refresh.refresh_derived(history_in(spark, folder), target or workspace(spark, "derived"))
 
 
 def observation_calendar(spark: SparkSession, folder: str) -> DataFrame:

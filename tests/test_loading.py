@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from snapdiff import jobs
 from snapdiff.operators.manifest import pending_images
 from snapdiff.plans import maintenance, refresh
 from snapdiff.plans.sync import append_snapshot, sync, sync_until_done
@@ -209,3 +210,15 @@ def test_a_missing_export_folder_is_an_empty_export(spark, scratch):
     stored = read_history(spark, path)
     assert stored.where(F.col("sg_image_hash") == "s3").count() == 0
     assert [r["image_hash"] for r in pending_images(_manifest(spark, CLEAN), stored).collect()] == ["s3"]
+
+
+def test_derived_tables_in_a_fixed_folder_are_replaced(spark, scratch):
+    source, target = f"{scratch}/in", f"{scratch}/derived"
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for snaps in (CLEAN, CLEAN[:4]):
+            history(spark, snaps).write.mode("overwrite").parquet(f"{source}/dataset_history")
+            sizes = {r[0]: r[1] for r in jobs.refresh_derived(spark, source, target).collect()}
+            assert sizes["daily_diff"] == jobs.daily_changes(spark, source).count()
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
