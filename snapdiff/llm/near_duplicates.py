@@ -27,6 +27,8 @@ WORDS = 5
 PERCENT = 75
 # A link at the threshold is missed by all bands with a probability of (1 - 0.75^4)^32, 5 in a million.
 BANDS, ROWS = 32, 4
+# Bands that are compared before the others.
+FIRST_BANDS = 4
 # Minima in a sketch, its bits, and the estimate from which a pair is confirmed on full sets. The
 # estimate's standard error is below 0.025 at the threshold.
 SAMPLES, BITS, PLAUSIBLE = 512, 2048, 0.65
@@ -198,41 +200,47 @@ def _linked(members: DataFrame, payload: DataFrame) -> DataFrame:
 
 
 def similar_links(nodes: DataFrame, signed: DataFrame) -> DataFrame:
-    """Links (a, b) that connect what is similar among ``nodes``, which are rows of ``signed``."""
+    """Links (a, b) that connect what is similar among ``nodes``, which are rows of ``signed``.
+
+    The first bands connect most of what belongs together. Of the other bands, only buckets with documents
+    that are still apart are compared, so a large group's sets aren't shuffled for each of its bands.
+    """
     signed = signed.withColumnRenamed("row", "node")
     banded = nodes.join(signed.select("node", "bands").hint("merge"), "node").select(
-        "node", F.explode("bands").alias("bucket")
+        "node", F.posexplode("bands").alias("band", "bucket")
     )
     # Bands often bring the same documents together; one bucket of each such set is enough.
     buckets = (
         banded.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who"))
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("band").alias("band"))
         .where("size > 1")
         .groupBy("size", "who")
-        .agg(F.min("bucket").alias("bucket"))
+        .agg(F.min_by("bucket", F.struct("band", "bucket")).alias("bucket"))
     )
     chunks = F.ceil(F.col("size") / BLOCK)
     members = stored(
         banded.join(buckets.drop("who"), "bucket").select(
-            "bucket", "node", chunks.alias("chunks"), F.pmod(F.xxhash64("node"), chunks).alias("chunk")
+            "bucket", "band", "node", chunks.alias("chunks"), F.pmod(F.xxhash64("node"), chunks).alias("chunk")
         ),
         "buckets",
     )
     payload = signed.select("node", "sketch", "shingles")
     # A few members of a large bucket, drawn by hash, take part in all of its chunks and tie them.
     drawn = F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("chunks") * BLOCK / HUBS)) == 0
-    links = stored(_linked(_in_all_chunks(members, drawn), payload), "links")
-    large = members.where("chunks > 1")
-    if large.isEmpty():
-        return links
+    links = stored(_linked(_in_all_chunks(members.where(F.col("band") < FIRST_BANDS), drawn), payload), "links")
     # Documents that are in their bucket's main part need no further comparison with each other. Only the
     # others go round all chunks.
-    parts = connected_components(links)
+    rest = members.where((F.col("band") >= FIRST_BANDS) | (F.col("chunks") > 1))
     placed = stored(
-        large.join(parts, "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets"
+        rest.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets"
+    )
+    main = (
+        placed.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("parts"))
+        .where("parts > 1")
     )
-    counted = placed.groupBy("bucket", "root").count()
-    main = counted.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     apart = placed.join(main, "bucket").withColumn("apart", F.col("root") != F.col("main"))
     return links.unionByName(stored(_linked(_in_all_chunks(apart, F.col("apart")), payload), "links"))
 
