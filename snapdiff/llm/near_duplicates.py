@@ -35,6 +35,8 @@ SAMPLES, BITS, PLAUSIBLE = 512, 2048, 0.65
 # Documents of a bucket that are compared in one go.
 BLOCK = 256
 HUBS = 8
+# Bits that mark which documents a comparison needs: 16 MB, whatever their number.
+MARK_BITS = 1 << 27
 # Words whose hashes a task remembers; it starts afresh when there are more.
 REMEMBERED = 1_000_000
 
@@ -183,6 +185,20 @@ def signatures(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     return stored(rows.mapInArrow(sign, schema), "signatures")
 
 
+def _needed(payload: DataFrame, members: DataFrame) -> DataFrame:
+    """``payload`` without most of the nodes that aren't among ``members``, so that they aren't shuffled.
+
+    Members are marked by hash in bitmaps of ``MARK_BITS`` bits in total. Nodes that share a bit with a member
+    stay too; the join that follows drops them.
+    """
+    bit = F.pmod(F.xxhash64("node"), F.lit(MARK_BITS)) + 1
+    part, at = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    marks = members.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(at).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.call_function("shiftright", byte, (at % 8).cast("int")).bitwiseAND(1) == 1
+    return payload.withColumn("part", part).join(F.broadcast(marks), "part").where(marked).select(payload.columns)
+
+
 def _linked(members: DataFrame, payload: DataFrame) -> DataFrame:
     """Confirmed links (a, b) among the ``members`` (bucket, chunk, node) of each bucket's chunk."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -195,7 +211,7 @@ def _linked(members: DataFrame, payload: DataFrame) -> DataFrame:
         return pa.table([[x[0] for x in links], [x[1] for x in links]], schema=schema)
 
     # Without the hint, whether sets are shuffled would depend on the size of the corpus.
-    full = members.join(payload.hint("merge"), "node")
+    full = members.join(_needed(payload, members).hint("merge"), "node")
     return full.groupBy("bucket", "chunk").applyInArrow(compare, from_arrow_schema(schema))
 
 
@@ -242,7 +258,8 @@ def similar_links(nodes: DataFrame, signed: DataFrame) -> DataFrame:
         .where("parts > 1")
     )
     apart = placed.join(main, "bucket").withColumn("apart", F.col("root") != F.col("main"))
-    return links.unionByName(stored(_linked(_in_all_chunks(apart, F.col("apart")), payload), "links"))
+    compared = stored(_in_all_chunks(apart, F.col("apart")), "apart")
+    return links.unionByName(stored(_linked(compared, payload), "links"))
 
 
 def _in_all_chunks(members: DataFrame, which: Column) -> DataFrame:
