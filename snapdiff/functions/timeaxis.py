@@ -67,3 +67,12 @@ def month_start(day: str | Column) -> Column:
 def parse_created(text: str | Column) -> Column:
     """Parse the source's ISO creation text into a zoneless timestamp."""
     return F.to_timestamp_ntz(text, F.lit(CREATED_FORMAT))
+
+
+def newest_rows(history: DataFrame, since: str | None) -> DataFrame:
+    """The rows at the newest snapshot instant after ``since``; a history stored by day is read for that day only."""
+    h = after(history, since)
+    newest = h.agg(F.max(IMAGE_CREATED)).scalar()
+    if IMAGE_DAY in h.columns:
+        h = h.where(F.col(IMAGE_DAY) == F.to_date(newest))
+    return h.where(F.col(IMAGE_CREATED) == newest)

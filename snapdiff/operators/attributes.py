@@ -55,25 +55,33 @@ def entry_renames(history: DataFrame, since: str | None = CUTOFF) -> DataFrame:
     """Name changes of each listing between consecutive sightings, with both names.
 
     A listing is an ``(id, domain)`` pair (a NULL domain is its own listing); rows without an id
-    are left out. A sighting's name is the least name among its rows (replays carry the same
-    one). A change to or from NULL counts. Columns: ``id, domain, renamed_at, prev_seen_at,
+    are left out. Rows of one listing in one snapshot make one sighting with a set of names. Names that
+    went are paired, in order, with names that came; a name that only came or only went is no rename.
+    A change to or from NULL counts. Columns: ``id, domain, renamed_at, prev_seen_at,
     old_name, new_name``. The window holds one row per sighting of one listing.
     """
     sightings = (
         after(history, since)
         .where(F.col("id").isNotNull())
         .groupBy("id", "domain", F.col(IMAGE_CREATED).alias("renamed_at"))
-        .agg(F.min("name").alias("new_name"))
+        .agg(F.collect_set(F.struct("name")).alias("names"))
     )
     order = Window.partitionBy("id", "domain").orderBy("renamed_at")
-    lagged = sightings.select(
-        "id",
-        "domain",
-        "renamed_at",
-        F.lag("renamed_at").over(order).alias("prev_seen_at"),
-        F.lag("new_name").over(order).alias("old_name"),
-        "new_name",
+    lagged = sightings.withColumns(
+        {"prev_seen_at": F.lag("renamed_at").over(order), "prev_names": F.lag("names").over(order)}
+    )
+    went = F.array_sort(F.array_except("prev_names", "names"))
+    came = F.array_sort(F.array_except("names", "prev_names"))
+    pairs = F.arrays_zip(went.alias("went"), came.alias("came"))
+    return (
+        lagged.select("id", "domain", "renamed_at", "prev_seen_at", F.explode(pairs).alias("pair"))
+        .where(F.col("pair.went").isNotNull() & F.col("pair.came").isNotNull())
+        .select(
+            "id",
+            "domain",
+            "renamed_at",
+            "prev_seen_at",
+            F.col("pair.went.name").alias("old_name"),
+            F.col("pair.came.name").alias("new_name"),
+        )
     )
-    return lagged.where(
-        F.col("prev_seen_at").isNotNull() & ~F.col("old_name").eqNullSafe(F.col("new_name"))
-    ).select("id", "domain", "renamed_at", "prev_seen_at", "old_name", "new_name")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdiff.functions.timeaxis import after, day_of
+from snapdiff.functions.timeaxis import after, day_of, newest_rows
 from snapdiff.operators.changes import change_counts_on_axis, period_changes
 from snapdiff.schema import CUTOFF, IMAGE_CREATED
 
@@ -37,10 +37,8 @@ def top_domains_in_latest(history: DataFrame, since: str | None = CUTOFF, top: i
     Ties go to the smaller domain in plain character order. Only rows at the newest instant
     are read: the instant is a scalar subquery compared in the scan's filter.
     """
-    h = after(history, since)
-    newest = h.agg(F.max(IMAGE_CREATED)).scalar()
     counts = (
-        h.where((F.col(IMAGE_CREATED) == newest) & F.col("domain").isNotNull())
+        newest_rows(history, since).where(F.col("domain").isNotNull())
         .select("domain", "id")
         .distinct()
         .groupBy("domain")
@@ -91,13 +89,12 @@ def domain_weekly_changes(history: DataFrame, since: str | None = CUTOFF) -> Dat
         .where(F.col("id").isNotNull())
         .select(
             day_of(IMAGE_CREATED).alias("day"),
-            F.to_json(F.struct("domain", "id")).alias("listing"),
+            F.struct("domain", "id").alias("listing"),
         )
     )
     daily = change_counts_on_axis(points, "day", key="listing").withColumnRenamed("listing", "id")
     weekly = period_changes(daily, "week")
-    listing = F.from_json("id", "domain STRING, id STRING")
-    return weekly.groupBy("week", listing.getField("domain").alias("domain")).agg(
+    return weekly.groupBy("week", F.col("id")["domain"].alias("domain")).agg(
         F.sum(F.col("is_added").cast("long")).alias("added"),
         F.sum((~F.col("is_added")).cast("long")).alias("removed"),
     )

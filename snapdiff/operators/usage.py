@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.timeaxis import after
+from snapdiff.functions.timeaxis import after, newest_rows
 from snapdiff.schema import CUTOFF, IMAGE_CREATED
 
 COUNTERS = "download_count BIGINT, page_views STRUCT<page_views_total: BIGINT>"
@@ -59,9 +59,7 @@ def latest_license_mix(history: DataFrame, since: str | None = CUTOFF) -> DataFr
     A licence given as JSON null, or absent, is the NULL group. ``share`` is the fraction of all
     distinct entries at that instant.
     """
-    h = after(history, since)
-    newest = h.agg(F.max(IMAGE_CREATED)).scalar()
-    latest = h.where((F.col(IMAGE_CREATED) == newest) & F.col("id").isNotNull()).select(
+    latest = newest_rows(history, since).where(F.col("id").isNotNull()).select(
         F.from_json("metadata", LICENCE)["license"].alias("license"), "id"
     )
     entries = latest.select("id").distinct().agg(F.count(F.lit(1))).scalar()
@@ -75,10 +73,8 @@ def latest_category_mix(history: DataFrame, since: str | None = CUTOFF) -> DataF
     Categories come from ``classification.categories``; an entry in several categories counts
     in each, and an entry with none (or an unreadable classification) is left out.
     """
-    h = after(history, since)
-    newest = h.agg(F.max(IMAGE_CREATED)).scalar()
     categories = F.from_json("classification", CATEGORIES)["categories"]
-    latest = h.where((F.col(IMAGE_CREATED) == newest) & F.col("id").isNotNull()).select(
+    latest = newest_rows(history, since).where(F.col("id").isNotNull()).select(
         F.explode(categories).alias("category"), "id"
     )
     return (

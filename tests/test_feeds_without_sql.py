@@ -5,7 +5,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 
-from snapdiff.operators.attributes import attribute_change_feed
+from snapdiff.operators.attributes import attribute_change_feed, entry_renames
 from snapdiff.operators.domains import domain_weekly_changes
 from snapdiff.schema import HISTORY_SCHEMA
 
@@ -52,6 +52,20 @@ def test_attribute_feed_sees_an_edit_to_one_of_several_rows(spark):
     assert {(r["seen_at"], *r["changed"]) for r in got} == {(T[2], "name"), (T[3], "name")}
 
 
+def test_renames_see_an_edit_to_one_of_several_rows(spark):
+    rows = [_row("A", "d1", T[0], name=n) for n in ("one", "two")]
+    rows += [_row("A", "d1", T[1], name=n) for n in ("one", "three", "three")]
+    rows += [_row("A", "d1", T[2], name=n) for n in ("one", None)]
+    rows += [_row("A", "d1", T[3], name="one")]  # a row less is no rename
+    rows += [_row("B", None, T[0], name=None), _row("B", None, T[2], name="set")]
+    got = entry_renames(spark.createDataFrame(rows, HISTORY_SCHEMA)).collect()
+    assert {tuple(r) for r in got} == {
+        ("A", "d1", T[1], T[0], "two", "three"),
+        ("A", "d1", T[2], T[1], "three", None),
+        ("B", None, T[2], T[0], None, "set"),
+    }
+
+
 def _weekly_model(snaps):
     """Net listing changes per (week, domain): the week's last observed day against the last
     observed day before the week (the first observed day for the week holding it)."""
