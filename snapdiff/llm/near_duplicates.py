@@ -5,8 +5,8 @@ buckets. An odd sketch folds a further sample of minima into a bitmap of paritie
 count of two bitmaps' XOR estimates how much the sets differ, which sorts out most pairs of a
 bucket. The rest are confirmed on their full sets.
 
-Documents with equal sets are handled as one. A bucket of any size is compared in blocks, and each
-block returns no more links than it takes to connect its documents, never all pairs.
+Documents with equal sets are handled as one. A bucket of any size is compared in blocks, two at a
+time, and each comparison returns no more links than it takes to connect its documents, never all pairs.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ FIRST_BANDS = 4
 # Minima in a sketch, its bits, and the estimate from which a pair is confirmed on full sets. The
 # estimate's standard error is below 0.025 at the threshold.
 SAMPLES, BITS, PLAUSIBLE = 512, 2048, 0.65
-# Documents of a bucket that are compared in one go.
+# Documents in a block, about. A task holds one or two blocks at a time.
 BLOCK = 256
 HUBS = 8
 # Bits that mark which documents a comparison needs: 16 MB, whatever their number.
@@ -123,13 +123,23 @@ def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * common >= PERCENT * (len(both) - common)
 
 
-def block_links(nodes: np.ndarray, sketches: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all documents of a block that confirmed links connect, the likeliest first."""
+def block_links(
+    nodes: np.ndarray, sketches: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, blocks: np.ndarray
+) -> list[tuple[int, int]]:
+    """Links that connect all documents that confirmed links connect, the likeliest first.
+
+    Documents with equal ``parts`` are connected already. Of two ``blocks``, documents are compared with
+    those of the other block, and within the first if the second is the next one: each block has one next.
+    """
     sizes = np.array([len(s) for s in sets], float)
-    a, b = np.nonzero(np.triu(estimates(sketches, sizes) >= PLAUSIBLE, 1) & (nodes[:, None] != nodes))
-    order = np.argsort(-estimates(sketches, sizes)[a, b], kind="stable")
+    part = np.unique(parts, return_inverse=True)[1]
+    low, high = blocks.min(), blocks.max()
+    wanted = (blocks[:, None] != blocks) | ((blocks == low) & (high - low <= 1))
+    estimated = estimates(sketches, sizes)
+    a, b = np.nonzero(np.triu((estimated >= PLAUSIBLE) & wanted & (part[:, None] != part), 1))
+    order = np.argsort(-estimated[a, b], kind="stable")
     a, b = a[order], b[order]
-    part, links = np.arange(len(nodes)), []
+    links = []
     while len(a):
         i, j = int(a[0]), int(b[0])
         if are_similar(sets[i], sets[j]):
@@ -200,19 +210,22 @@ def _needed(payload: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _linked(members: DataFrame, payload: DataFrame) -> DataFrame:
-    """Confirmed links (a, b) among the ``members`` (bucket, chunk, node) of each bucket's chunk."""
+    """Confirmed links (a, b) among the ``members`` (bucket, first, second, block, node, root).
+
+    Those with equal bucket, first and second are compared, as ``block_links`` says; root is their part.
+    """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(table: pa.Table) -> pa.Table:
-        nodes = table.column("node").to_numpy()
+        nodes, parts, blocks = (table.column(c).to_numpy() for c in ("node", "root", "block"))
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(nodes), -1)
         sets = [np.frombuffer(s, np.uint32) for s in table.column("shingles").to_pylist()]
-        links = block_links(nodes, sketches, sets)
+        links = block_links(nodes, sketches, sets, parts, blocks)
         return pa.table([[x[0] for x in links], [x[1] for x in links]], schema=schema)
 
     # Without the hint, whether sets are shuffled would depend on the size of the corpus.
     full = members.join(_needed(payload, members).hint("merge"), "node")
-    return full.groupBy("bucket", "chunk").applyInArrow(compare, from_arrow_schema(schema))
+    return full.groupBy("bucket", "first", "second").applyInArrow(compare, from_arrow_schema(schema))
 
 
 def similar_links(nodes: DataFrame, signed: DataFrame) -> DataFrame:
@@ -243,30 +256,49 @@ def similar_links(nodes: DataFrame, signed: DataFrame) -> DataFrame:
     payload = signed.select("node", "sketch", "shingles")
     # A few members of a large bucket, drawn by hash, take part in all of its chunks and tie them.
     drawn = F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("chunks") * BLOCK / HUBS)) == 0
-    links = stored(_linked(_in_all_chunks(members.where(F.col("band") < FIRST_BANDS), drawn), payload), "links")
-    # Documents that are in their bucket's main part need no further comparison with each other. Only the
-    # others go round all chunks.
+    links = stored(_linked(_in_chunks(members.where(F.col("band") < FIRST_BANDS), drawn), payload), "links")
+    # Documents that are in their bucket's main part need no further comparison with each other.
     rest = members.where((F.col("band") >= FIRST_BANDS) | (F.col("chunks") > 1))
     placed = stored(
-        rest.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets"
-    )
-    main = (
-        placed.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("parts"))
-        .where("parts > 1")
+        rest.join(connected_components(links), "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")),
+        "buckets",
     )
-    apart = placed.join(main, "bucket").withColumn("apart", F.col("root") != F.col("main"))
-    compared = stored(_in_all_chunks(apart, F.col("apart")), "apart")
+    compared = stored(_in_pairs_of_blocks(placed), "apart")
     return links.unionByName(stored(_linked(compared, payload), "links"))
 
 
-def _in_all_chunks(members: DataFrame, which: Column) -> DataFrame:
+def _in_chunks(members: DataFrame, which: Column) -> DataFrame:
     """Each member in its own chunk, and those that are ``which`` in all chunks of their bucket."""
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
     chunks = F.when((F.col("chunks") > 1) & which, everywhere).otherwise(F.array("chunk"))
-    return members.select("bucket", "node", F.explode(chunks).alias("chunk"))
+    alone = members.select("bucket", "node", F.col("node").alias("root"), F.explode(chunks).alias("first"))
+    return alone.withColumns({"second": F.col("first"), "block": F.col("first")})
+
+
+def _in_pairs_of_blocks(placed: DataFrame) -> DataFrame:
+    """Members (bucket, node, root) in all pairs of blocks in which they meet members of other parts.
+
+    The blocks of documents outside the bucket's main part come first and meet every other block. Those of the
+    main part don't meet each other. Buckets of one part are left out.
+    """
+    parts = (
+        placed.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.max("count").alias("most"), F.sum("count").alias("size"))
+        .where("size > most")
+        .select("bucket", "main", F.ceil((F.col("size") - F.col("most")) / BLOCK).alias("others"), F.ceil(F.col("most") / BLOCK).alias("mains"))
+    )
+    apart, hashed = F.col("root") != F.col("main"), F.xxhash64("node")
+    block = F.when(apart, F.pmod(hashed, "others")).otherwise(F.col("others") + F.pmod(hashed, "mains"))
+    last = F.when(apart, F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1
+    meets = F.filter(F.sequence(F.lit(0).cast("long"), last), lambda i: i != F.col("block"))
+    return (
+        placed.join(parts, "bucket")
+        .withColumn("block", block)
+        .select("bucket", "node", "root", "block", F.explode(meets).alias("other"))
+        .select("bucket", "node", "root", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    )
 
 
 def _components(docs: DataFrame, id_col: str, text: str) -> DataFrame:

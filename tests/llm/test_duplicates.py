@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from snapdiff.llm import near_duplicates as near_duplicates_module
 from snapdiff.llm.components import connected_components
 from snapdiff.llm.exact_dedup import exact_groups
 from snapdiff.llm.line_dedup import drop_repeated_lines
@@ -86,6 +87,36 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert {r["component_id"] for r in near_duplicates(_docs(spark, texts)).collect()} == {0}
 
 
+def test_a_bucket_of_documents_that_stay_apart_is_compared_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 8)
+    seen = []
+    placed = spark.createDataFrame([(1, n, n if n < 60 else 60) for n in range(100)], "bucket long, node long, root long")
+    for row in near_duplicates_module._in_pairs_of_blocks(placed).collect():
+        seen.append(((row["first"], row["second"]), row["node"], row["block"]))
+    groups = {}
+    for pair, node, block in seen:
+        groups.setdefault(pair, {})[node] = block
+    assert max(map(len, groups.values())) < 40
+    met = set()
+    for (first, second), held in groups.items():
+        for a, b in itertools.combinations(sorted(held), 2):
+            if held[a] != held[b] or (held[a] == first and second == first + 1):
+                met.add((a, b))
+    assert met >= {(a, b) for a, b in itertools.combinations(range(100), 2) if a < 60}
+
+
+def test_near_copies_that_only_later_comparisons_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates_module, "HUBS", 1)
+    rng = random.Random(8)
+    shared, texts = _words(rng, 120), []
+    for i in range(40):
+        own = _words(rng, 60)
+        texts += [(2 * i, " ".join(shared + own)), (2 * i + 1, " ".join([*shared, *own[:-1], "end"]))]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(_docs(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(80)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(200)] + [(500, 501), (501, 500), (7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
