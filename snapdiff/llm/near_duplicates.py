@@ -3,7 +3,7 @@
 A document is its set of word shingles. Bands of MinHash values bring similar documents into common
 buckets. An odd sketch folds a further sample of minima into a bitmap of parities; the population
 count of two bitmaps' XOR estimates how much the sets differ, which sorts out most pairs of a
-bucket. The rest are confirmed on their full sets.
+bucket. The rest, and all pairs with a small set, are confirmed on their full sets.
 
 Documents with equal sets are handled as one. A bucket of any size is compared in blocks, two at a
 time, and each comparison returns no more links than it takes to connect its documents, never all pairs.
@@ -32,6 +32,8 @@ FIRST_BANDS = 4
 # Minima in a sketch, its bits, and the estimate from which a pair is confirmed on full sets. The
 # estimate's standard error is below 0.025 at the threshold.
 SAMPLES, BITS, PLAUSIBLE = 512, 2048, 0.65
+# Sets with fewer shingles are compared in full: one shared hash range would move their estimate too far.
+LEAST_SKETCHED = 64
 # Documents in a block, about. A task holds one or two blocks at a time.
 BLOCK = 256
 HUBS = 8
@@ -136,7 +138,8 @@ def block_links(
     low, high = blocks.min(), blocks.max()
     wanted = (blocks[:, None] != blocks) | ((blocks == low) & (high - low <= 1))
     estimated = estimates(sketches, sizes)
-    a, b = np.nonzero(np.triu((estimated >= PLAUSIBLE) & wanted & (part[:, None] != part), 1))
+    small = (sizes < LEAST_SKETCHED) & (100 * sizes[:, None] >= PERCENT * sizes) & (100 * sizes >= PERCENT * sizes[:, None])
+    a, b = np.nonzero(np.triu(((estimated >= PLAUSIBLE) | small) & wanted & (part[:, None] != part), 1))
     order = np.argsort(-estimated[a, b], kind="stable")
     a, b = a[order], b[order]
     links = []

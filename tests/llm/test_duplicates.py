@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from snapdiff.llm import near_duplicates as near_duplicates_module
@@ -117,6 +118,19 @@ def test_near_copies_that_only_later_comparisons_link(spark, monkeypatch):
     assert found == {i: i - i % 2 for i in range(80)}
 
 
+def test_small_sets_are_linked_whatever_their_sketches_say():
+    rng = np.random.default_rng(4)
+    alone, together = np.zeros(2, np.int64), np.arange(2)
+    misled = 0
+    for _ in range(3000):
+        hashes = rng.integers(0, 2**64 - 1, 8, np.uint64)
+        sets = [np.sort(hashes[:7]), np.sort(hashes[1:])]
+        sketches = np.stack([near_duplicates_module.odd_sketch(s) for s in sets])
+        misled += near_duplicates_module.estimates(sketches, np.array([7.0, 7.0]))[0, 1] < near_duplicates_module.PLAUSIBLE
+        assert near_duplicates_module.block_links(together, sketches, sets, together, alone) == [(0, 1)]
+    assert misled
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(200)] + [(500, 501), (501, 500), (7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
