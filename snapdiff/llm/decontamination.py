@@ -1,9 +1,9 @@
 """Find benchmark questions in documents, also when their numbers, names or units were changed.
 
 Texts become templates: numbers, names and units are replaced by typed placeholders. Windows of a
-document's template are hash-joined with those of the benchmark. Matches that line up with an item
-count towards it if their slots are consistent: each value in the item stands for one value in the
-document, wherever it occurs.
+document's template are hash-joined with those of the benchmark. Matches that follow each other as in
+the item are one passage, also where words were inserted, dropped or changed between them. It counts if
+its slots are consistent: each value in the item stands for one value in the document, wherever it occurs.
 """
 
 from __future__ import annotations
@@ -19,12 +19,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from snapdiff.llm.tables import pieces, row_key, stored
 
-# Words in a window; a shorter item is one window of all its words.
-WINDOW = 13
+# Words in a window. An item takes the largest that fits on both sides of a changed word; one that is too
+# short for all of them is one window of all its words.
+WINDOWS = (13, 9, 6)
 # Words of a window that must be more than placeholders.
 LEAST_PLAIN = 6
-# Share of an item's windows that a document must hold, in line with each other.
+# Share of an item's words that a passage must hold, and their least number in an item that has as many.
 LEAST_SHARE = 0.5
+LEAST_HELD = 12
+# An unbroken passage of so many words counts whatever its share of the item.
+LONG_RUN = 25
 # Window hashes of the benchmark that every task gets, as a bitmap of 2^24 bits (2 MB). A larger
 # benchmark lets more windows through to the join, which decides.
 FILTER_BITS = 1 << 24
@@ -68,29 +72,45 @@ def template(words: list[str], known: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.where(kinds == PLAIN, hashes, _SLOTS[kinds]), kinds
 
 
-def windows(hashes: np.ndarray, kinds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the windows of ``size`` words that are more than placeholders."""
-    count = len(hashes) - size + 1
-    if size < 1 or count < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    total = np.full(count, size, np.uint64)
-    for i in range(size):
-        total = (total ^ hashes[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
+def windows(hashes: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
+    """Hashes of all windows of each of the ``sizes``, by the place where they begin."""
+    found, total = {}, np.zeros(len(hashes), np.uint64)
+    for i in range(min(max(sizes, default=0), len(hashes))):
+        total = (total[: len(hashes) - i] ^ hashes[i:]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
+        if i + 1 in sizes:
+            found[i + 1] = total.view(np.int64)
+    return found
+
+
+def own_size(n: int) -> int:
+    """Words in the windows of an item of ``n`` words."""
+    return next((size for size in WINDOWS if 2 * size < n), n)
+
+
+def telling(kinds: np.ndarray, size: int) -> np.ndarray:
+    """Places of an item's windows that are more than placeholders."""
     plain = np.append(0, np.cumsum(kinds == PLAIN))
-    at = np.flatnonzero(plain[size:] - plain[:-size] >= min(LEAST_PLAIN, size))
-    return at, total[at].view(np.int64)
+    least = min(LEAST_PLAIN, size if size == len(kinds) else size // 2 + 1)
+    return np.flatnonzero(plain[size:] - plain[:-size] >= least)
 
 
 def _template_windows(texts: DataFrame, sizes: list[int] | None, wanted: np.ndarray | None) -> DataFrame:
-    """key, at, size, window and slots of the windows of ``texts`` (key, text).
+    """key, n, at, size, window and slots of the windows of ``texts`` (key, text); n is the text's length.
 
-    ``sizes`` None takes each text's own: ``WINDOW``, or all words of a shorter text. With a bitmap of
-    ``wanted`` hashes, only windows that may be among them are returned.
+    ``sizes`` None takes each text as an item, with windows of its own size. With a bitmap of ``wanted``
+    hashes, only windows that may be among them are returned.
     """
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
     schema = pa.schema(
-        [("key", pa.int64()), ("at", pa.int64()), ("size", pa.int32()), ("window", pa.int64()), ("slots", pa.list_(pa.string()))]
+        [
+            ("key", pa.int64()),
+            ("n", pa.int32()),
+            ("at", pa.int32()),
+            ("size", pa.int32()),
+            ("window", pa.int64()),
+            ("slots", pa.list_(pa.string())),
+        ]
     )
 
     def cut(batches):
@@ -99,22 +119,94 @@ def _template_windows(texts: DataFrame, sizes: list[int] | None, wanted: np.ndar
             rows = []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 words = (text or "").split()
+                if not words:
+                    continue
                 hashes, kinds = template(words, known)
-                for size in sizes if sizes is not None else [min(WINDOW, len(words))]:
-                    at, found = windows(hashes, kinds, size)
-                    if shared.value is not None:
+                for size, found in windows(hashes, sizes if sizes is not None else [own_size(len(hashes))]).items():
+                    if sizes is None:
+                        at = telling(kinds, size)
+                    else:
                         bit = found & (FILTER_BITS - 1)
-                        may = (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-                        at, found = at[may], found[may]
-                    for a, w in zip(at.tolist(), found.tolist(), strict=True):
+                        at = np.flatnonzero(shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+                    for a, w in zip(at.tolist(), found[at].tolist(), strict=True):
                         slots = [words[i].strip(".,;:!?()[]\"'") for i in range(a, a + size) if kinds[i] != PLAIN]
-                        rows.append((key, a, size, w, slots))
+                        rows.append((key, len(hashes), a, size, w, slots))
             columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     return texts.mapInArrow(cut, from_arrow_schema(schema))
 
 
+def _chains(found: list[dict], n: int) -> list[list[dict]]:
+    """Matched windows by passage: each follows the one before in the item and, about as far on, in the document."""
+    done, still = [], []
+    for m in sorted(found, key=lambda m: (m["doc_at"], m["at"])):
+        reach = m["doc_at"] - 2 * n
+        done += [c for c in still if c[-1]["doc_at"] < reach]
+        still = [c for c in still if c[-1]["doc_at"] >= reach]
+
+        def shift(chain: list[dict], m: dict = m) -> int:
+            return abs(m["doc_at"] - m["at"] - chain[-1]["doc_at"] + chain[-1]["at"])
+
+        before = [c for c in still if c[-1]["at"] < m["at"] and c[-1]["doc_at"] < m["doc_at"] and shift(c) <= max(3, n // 4)]
+        if before:
+            min(before, key=shift).append(m)
+        else:
+            still.append([m])
+    return done + still
+
+
+def _values(chain: list[dict]) -> dict[str, str] | None:
+    """What each value of the item is in the document; None if that isn't consistent."""
+    pairs = {pair for m in chain for pair in zip(m["slots"], m["doc_slots"], strict=True)}
+    values = dict(pairs)
+    return values if len(pairs) == len(values) == len(set(values.values())) else None
+
+
+def _held(chain: list[dict]) -> int:
+    """How many of the item's words the windows cover."""
+    return len({i for m in chain for i in range(m["at"], m["at"] + m["size"])})
+
+
+def _unbroken(chain: list[dict]) -> list[list[dict]]:
+    """The chain cut where words are missing or changed, or where values stop being consistent."""
+    runs = [[chain[0]]]
+    for m in chain[1:]:
+        last = runs[-1][-1]
+        joined = m["doc_at"] - m["at"] == last["doc_at"] - last["at"] and m["at"] <= last["at"] + last["size"]
+        if joined and _values([*runs[-1], m]) is not None:
+            runs[-1].append(m)
+        else:
+            runs.append([m])
+    return runs
+
+
+def passages(found: list[dict], n: int) -> list[tuple[int, float, bool]]:
+    """at, share and reworded of each passage that counts, from an item's matches in one document."""
+    counted = []
+    for chain in _chains(found, n):
+        if _values(chain) is not None and _held(chain) >= max(LEAST_SHARE * n, min(n, LEAST_HELD)):
+            counted.append(chain)
+        else:
+            counted += [run for run in _unbroken(chain) if _held(run) >= LONG_RUN]
+    return [(c[0]["doc_at"] - c[0]["at"], _held(c) / n, any(a != b for a, b in _values(c).items())) for c in counted]
+
+
+def _passages(grouped: DataFrame) -> DataFrame:
+    """key, row, at, share and reworded of all passages in ``grouped`` (key, row, n, found)."""
+    schema = pa.schema(
+        [("key", pa.int64()), ("row", pa.int64()), ("at", pa.int64()), ("share", pa.float64()), ("reworded", pa.bool_())]
+    )
+
+    def judge(batches):
+        for batch in batches:
+            rows = [(r["key"], r["row"], *p) for r in batch.to_pylist() for p in passages(r["found"], r["n"])]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+    return grouped.mapInArrow(judge, from_arrow_schema(schema))
+
+
 def _bitmap(items: DataFrame) -> np.ndarray:
     """The benchmark's window hashes as a bitmap, gathered by its bytes."""
     bit = F.col("window").bitwiseAND(FILTER_BITS - 1)
@@ -134,30 +226,15 @@ def benchmark_matches(
 
     ``at`` is the word where the item begins (below 0 if its beginning is missing), ``share`` how much
     of it is there, ``reworded`` whether slots differ. An item that occurs several times in a document has a row for
-    each place. Null or empty texts match nothing; items of fewer than ``LEAST_PLAIN`` plain words
-    match only as a whole. ``row`` is the document's ``row_key``.
+    each place. Null or empty texts match nothing; items too short for ``WINDOWS`` match only as a whole. ``row`` is the document's ``row_key``.
     """
     keyed = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).withColumn("key", F.xxhash64("item", "text"))
     own = stored(_template_windows(keyed.select("key", "text"), None, None), "items")
     sizes = sorted(r[0] for r in own.select("size").distinct().collect())
     rows = docs.select(row_key(id_col, text).alias("key"), F.col(text).alias("text"))
-    found = _template_windows(rows, sizes, _bitmap(own)).withColumnRenamed("key", "row").withColumnsRenamed({"at": "doc_at", "slots": "doc_slots"})
-    pairs = F.arrays_zip(F.col("slots").alias("theirs"), F.col("doc_slots").alias("ours"))
-    placed = found.join(own, ["size", "window"]).groupBy("key", "row", (F.col("doc_at") - F.col("at")).alias("at"))
-    lined_up = placed.agg(
-        F.countDistinct("doc_at").alias("held"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots")
-    )
-    total = own.groupBy("key").agg(F.countDistinct("at").alias("windows"))
-    # One value for one value: as many pairs as there are different values on either side.
-    consistent = (F.size(F.array_distinct(F.transform("slots", lambda s: s["theirs"]))) == F.size("slots")) & (
-        F.size(F.array_distinct(F.transform("slots", lambda s: s["ours"]))) == F.size("slots")
-    )
-    matches = (
-        lined_up.join(total, "key")
-        .withColumn("share", F.col("held") / F.col("windows"))
-        .where((F.col("share") >= LEAST_SHARE) & consistent)
-        .withColumn("reworded", F.exists("slots", lambda s: s["theirs"] != s["ours"]))
-    )
+    found = _template_windows(rows, sizes, _bitmap(own)).drop("n").withColumnsRenamed({"key": "row", "at": "doc_at", "slots": "doc_slots"})
+    match = F.struct("at", "doc_at", "size", "slots", "doc_slots")
+    matches = _passages(found.join(own, ["size", "window"]).groupBy("key", "row", "n").agg(F.collect_set(match).alias("found")))
     ids = docs.select(row_key(id_col, text).alias("row"), F.col(id_col).alias("id")).distinct()
     return (
         matches.join(keyed.select("key", "item").distinct(), "key")

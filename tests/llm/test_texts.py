@@ -129,6 +129,23 @@ def test_benchmark_items_are_found_with_other_values_if_slots_agree(spark):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def _found(spark, items, texts):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_matches(_texts(spark, texts), benchmark).collect()}
+
+
+def test_items_are_found_with_a_word_changed_and_in_part(spark):
+    # Made-up words.
+    middle, short, long = ([f"{c}w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(n)] for c, n in (("a", 38), ("b", 25), ("c", 120)))
+    texts = [
+        " ".join(["before", *middle[:19], "more", *middle[19:], "after"]),
+        " ".join([*short[:12], "other", *short[13:]]),
+        " ".join(["before", *long[40:75], "after"]),
+        " ".join([*middle[:10], "after", *short[:8], "and", *long[:15]]),
+    ]
+    assert _found(spark, [" ".join(i) for i in (middle, short, long)], texts) == {(0, 0), (1, 1), (2, 2)}
+
+
 @pytest.mark.parametrize("kind", ["toxic", "quality"])
 def test_classifiers_on_texts_they_have_not_seen(spark, kind):
     rng = random.Random(2)
