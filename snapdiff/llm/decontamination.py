@@ -40,36 +40,64 @@ UNITS = frozenset(
     "ounce ounces ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks "
     "month months year years cent cents dollar dollars euro euros percent degree degrees kmh mph watt watts volt volts".split()
 )
+# What is stripped from around a word.
+SIGNS = ".,;:!?()[]\"'"
 PLAIN, NUM, UNIT, NAME = range(4)
 _SLOTS = np.array([0, *(xxhash.xxh3_64_intdigest(k) for k in ("number", "unit", "name"))], np.uint64)
 
 
 class Words(dict):
-    """Each word's hash, kind, and whether it begins with a capital and whether it ends a sentence."""
+    """Each word's hash and kind, and whether it is a name.
 
-    def __missing__(self, word: str) -> tuple[int, int, bool, bool]:
+    A capital makes a name, except in ``plain`` words (hashes). What stands before a word doesn't matter, so an item
+    reads the same wherever it is quoted.
+    """
+
+    def __init__(self, plain: frozenset[int]) -> None:
+        self.plain = plain
+
+    def __missing__(self, word: str) -> tuple[int, int, bool]:
         if len(self) > REMEMBERED:
             self.clear()
-        bare = word.strip(".,;:!?()[]\"'")
+        bare = word.strip(SIGNS)
         kind = NUM if NUMBER.fullmatch(bare) else UNIT if bare.lower() in UNITS else PLAIN
-        self[word] = found = (xxhash.xxh3_64_intdigest(bare.lower()), kind, bare[:1].isupper(), word[-1] in ".!?:")
+        hashed = xxhash.xxh3_64_intdigest(bare.lower())
+        self[word] = found = (hashed, kind, bare[:1].isupper() and hashed not in self.plain)
         return found
 
 
-def template(words: list[str], known: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The words' hashes, with placeholders' in place of slots, and the kind of each word.
+def plain_words(texts: DataFrame) -> frozenset[int]:
+    """Hashes of the words of ``texts`` (text) that aren't names: written small somewhere, or large only where a
+    sentence begins."""
+
+    def read(batches):
+        for batch in pieces(batches, "text"):
+            found = set()
+            for text in batch.column("text").to_pylist():
+                begins = True
+                for word in (text or "").split():
+                    bare = word.strip(SIGNS)
+                    found.add((xxhash.xxh3_64_digest(bare.lower()), not bare[:1].isupper(), begins))
+                    begins = word.rstrip("\"')]")[-1:] in (".", "!", "?", ":")
+            columns = zip(*found, strict=True) if found else [[]] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.bool_(), pa.bool_()), strict=True)], ["word", "small", "begins"])
+
+    words = texts.select("text").mapInArrow(read, "word binary, small boolean, begins boolean")
+    plain = words.groupBy("word").agg(F.max("small").alias("small"), F.min("begins").alias("begins")).where("small OR begins")
+    return frozenset(int.from_bytes(w, "big") for w in plain.toPandas()["word"])
+
 
-    A capital makes a name, except at the beginning of a sentence. A unit is one only after a number.
+def template(words: list[str], known: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' hashes, with placeholders' in place of slots, the kind of each word, and the hashes as they were.
+
+    A unit is one only after a number.
     """
-    if not words:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int8)
-    hashes, kinds, capital, ends = zip(*map(known.__getitem__, words), strict=True)
+    hashes, kinds, names = zip(*map(known.__getitem__, words), strict=True)
     hashes, kinds = np.array(hashes, np.uint64), np.array(kinds, np.int8)
     before = np.append(NUM, kinds[:-1])
     kinds[(kinds == UNIT) & (before != NUM)] = PLAIN
-    begins = np.append(True, np.array(ends[:-1], bool))
-    kinds[(kinds == PLAIN) & np.array(capital, bool) & ~begins] = NAME
-    return np.where(kinds == PLAIN, hashes, _SLOTS[kinds]), kinds
+    kinds[(kinds == PLAIN) & np.array(names, bool)] = NAME
+    return np.where(kinds == PLAIN, hashes, _SLOTS[kinds]), kinds, hashes
 
 
 def windows(hashes: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
@@ -95,13 +123,29 @@ def telling(kinds: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(plain[size:] - plain[:-size] >= least)
 
 
-def _template_windows(texts: DataFrame, sizes: list[int] | None, wanted: np.ndarray | None) -> DataFrame:
+def item_windows(hashes: np.ndarray, kinds: np.ndarray, literal: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Size, places and hashes of an item's windows.
+
+    If its telling windows don't suffice to find the item in itself, they are windows of its literal words; their size
+    is negative.
+    """
+    n = len(hashes)
+    size = own_size(n)
+    at = telling(kinds, size)
+    if passages([{"at": a, "doc_at": a, "size": size, "slots": [], "doc_slots": []} for a in at.tolist()], n):
+        return [(size, at, windows(hashes, [size])[size][at])]
+    size = min(WINDOWS[0], len(literal))
+    found = windows(literal, [size])[size]
+    return [(-size, np.arange(len(found)), found)]
+
+
+def _template_windows(texts: DataFrame, plain: frozenset[int], sizes: list[int] | None, wanted: np.ndarray | None) -> DataFrame:
     """key, n, at, size, window and slots of the windows of ``texts`` (key, text); n is the text's length.
 
     ``sizes`` None takes each text as an item, with windows of its own size. With a bitmap of ``wanted``
     hashes, only windows that may be among them are returned.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+    shared = texts.sparkSession.sparkContext.broadcast((plain, wanted))
     schema = pa.schema(
         [
             ("key", pa.int64()),
@@ -113,23 +157,27 @@ def _template_windows(texts: DataFrame, sizes: list[int] | None, wanted: np.ndar
         ]
     )
 
+    def likely(found: np.ndarray) -> np.ndarray:
+        bit = found & (FILTER_BITS - 1)
+        return np.flatnonzero(shared.value[1][bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+
     def cut(batches):
-        known = Words()
+        known = Words(shared.value[0])
         for batch in pieces(batches, "text"):
             rows = []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 words = (text or "").split()
                 if not words:
                     continue
-                hashes, kinds = template(words, known)
-                for size, found in windows(hashes, sizes if sizes is not None else [own_size(len(hashes))]).items():
-                    if sizes is None:
-                        at = telling(kinds, size)
-                    else:
-                        bit = found & (FILTER_BITS - 1)
-                        at = np.flatnonzero(shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-                    for a, w in zip(at.tolist(), found[at].tolist(), strict=True):
-                        slots = [words[i].strip(".,;:!?()[]\"'") for i in range(a, a + size) if kinds[i] != PLAIN]
+                hashes, kinds, literal = template(words, known)
+                if sizes is None:
+                    held = item_windows(hashes, kinds, literal)
+                else:
+                    held = [(size, at := likely(w), w[at]) for size, w in windows(hashes, [s for s in sizes if s > 0]).items()]
+                    held += [(-size, at := likely(w), w[at]) for size, w in windows(literal, [-s for s in sizes if s < 0]).items()]
+                for size, at, found in held:
+                    for a, w in zip(at.tolist(), found.tolist(), strict=True):
+                        slots = [words[i].strip(SIGNS) for i in range(a, a + size) if kinds[i] != PLAIN]
                         rows.append((key, len(hashes), a, size, w, slots))
             columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
@@ -226,14 +274,16 @@ def benchmark_matches(
 
     ``at`` is the word where the item begins (below 0 if its beginning is missing), ``share`` how much
     of it is there, ``reworded`` whether slots differ. An item that occurs several times in a document has a row for
-    each place. Null or empty texts match nothing; items too short for ``WINDOWS`` match only as a whole. ``row`` is the document's ``row_key``.
+    each place. Null or empty texts match nothing; items too short for ``WINDOWS`` match only as a whole,
+    and those of few plain words only in their own words. ``row`` is the document's ``row_key``.
     """
     keyed = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).withColumn("key", F.xxhash64("item", "text"))
-    own = stored(_template_windows(keyed.select("key", "text"), None, None), "items")
+    plain = plain_words(keyed)
+    own = stored(_template_windows(keyed.select("key", "text"), plain, None, None), "items")
     sizes = sorted(r[0] for r in own.select("size").distinct().collect())
     rows = docs.select(row_key(id_col, text).alias("key"), F.col(text).alias("text"))
-    found = _template_windows(rows, sizes, _bitmap(own)).drop("n").withColumnsRenamed({"key": "row", "at": "doc_at", "slots": "doc_slots"})
-    match = F.struct("at", "doc_at", "size", "slots", "doc_slots")
+    found = _template_windows(rows, plain, sizes, _bitmap(own)).drop("n").withColumnsRenamed({"key": "row", "at": "doc_at", "slots": "doc_slots"})
+    match = F.struct("at", "doc_at", F.abs("size").alias("size"), "slots", "doc_slots")
     matches = _passages(found.join(own, ["size", "window"]).groupBy("key", "row", "n").agg(F.collect_set(match).alias("found")))
     ids = docs.select(row_key(id_col, text).alias("row"), F.col(id_col).alias("id")).distinct()
     return (

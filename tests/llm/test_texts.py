@@ -146,6 +146,12 @@ def test_items_are_found_with_a_word_changed_and_in_part(spark):
     assert _found(spark, [" ".join(i) for i in (middle, short, long)], texts) == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_items_of_few_plain_words_are_found_as_they_are(spark):
+    items = ["Marie Curie was born in Warsaw in 1867", "12 + 7 * 3 = ?", "What is the name of the longest river that flows through Egypt?"]
+    texts = [f'A Heading {items[0]} and more', f"Solve {items[1]} now", f"Quiz Night {items[2]}", "Solve 13 + 8 * 2 = ? now"]
+    assert _found(spark, items, texts) == {(0, 0), (1, 1), (2, 2)}
+
+
 @pytest.mark.parametrize("kind", ["toxic", "quality"])
 def test_classifiers_on_texts_they_have_not_seen(spark, kind):
     rng = random.Random(2)
