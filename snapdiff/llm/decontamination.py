@@ -4,6 +4,7 @@ Texts become templates: numbers, names and units are replaced by typed placehold
 document's template are hash-joined with those of the benchmark. Matches that follow each other as in
 the item are one passage, also where words were inserted, dropped or changed between them. It counts if
 its slots are consistent: each value in the item stands for one value in the document, wherever it occurs.
+A name of several words is one slot.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ _SLOTS = np.array([0, *(xxhash.xxh3_64_intdigest(k) for k in ("number", "unit",
 
 
 class Words(dict):
-    """Each word's hash and kind, and whether it is a name.
+    """Each word's hash and kind, whether it is a name, and whether a sign after it ends the name.
 
     A capital makes a name, except in ``plain`` words (hashes). What stands before a word doesn't matter, so an item
     reads the same wherever it is quoted.
@@ -56,13 +57,15 @@ class Words(dict):
     def __init__(self, plain: frozenset[int]) -> None:
         self.plain = plain
 
-    def __missing__(self, word: str) -> tuple[int, int, bool]:
+    def __missing__(self, word: str) -> tuple[int, int, bool, bool]:
         if len(self) > REMEMBERED:
             self.clear()
         bare = word.strip(SIGNS)
         kind = NUM if NUMBER.fullmatch(bare) else UNIT if bare.lower() in UNITS else PLAIN
         hashed = xxhash.xxh3_64_intdigest(bare.lower())
-        self[word] = found = (hashed, kind, bare[:1].isupper() and hashed not in self.plain)
+        # The point of an initial or a short title is part of the name.
+        closes = word[-1] in SIGNS and not (word[-1] == "." and len(bare) <= 2)
+        self[word] = found = (hashed, kind, bare[:1].isupper() and hashed not in self.plain, closes)
         return found
 
 
@@ -87,17 +90,20 @@ def plain_words(texts: DataFrame) -> frozenset[int]:
     return frozenset(int.from_bytes(w, "big") for w in plain.toPandas()["word"])
 
 
-def template(words: list[str], known: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' hashes, with placeholders' in place of slots, the kind of each word, and the hashes as they were.
+def template(words: list[str], known: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The template's hashes and kinds, the word where each of its places begins, and the hashes of all words.
 
-    A unit is one only after a number.
+    A unit is one only after a number. Names that follow each other without a sign between them are one place.
     """
-    hashes, kinds, names = zip(*map(known.__getitem__, words), strict=True)
+    hashes, kinds, names, closes = zip(*map(known.__getitem__, words), strict=True)
     hashes, kinds = np.array(hashes, np.uint64), np.array(kinds, np.int8)
     before = np.append(NUM, kinds[:-1])
     kinds[(kinds == UNIT) & (before != NUM)] = PLAIN
     kinds[(kinds == PLAIN) & np.array(names, bool)] = NAME
-    return np.where(kinds == PLAIN, hashes, _SLOTS[kinds]), kinds, hashes
+    names = kinds == NAME
+    starts = np.flatnonzero(~(names & np.append(False, names[:-1])) | np.append(True, np.array(closes[:-1], bool)))
+    kinds = kinds[starts]
+    return np.where(kinds == PLAIN, hashes[starts], _SLOTS[kinds]), kinds, starts, hashes
 
 
 def windows(hashes: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
@@ -132,7 +138,7 @@ def item_windows(hashes: np.ndarray, kinds: np.ndarray, literal: np.ndarray) ->
     n = len(hashes)
     size = own_size(n)
     at = telling(kinds, size)
-    if passages([{"at": a, "doc_at": a, "size": size, "slots": [], "doc_slots": []} for a in at.tolist()], n):
+    if passages([{"at": a, "doc_at": a, "begins": 0, "size": size, "slots": [], "doc_slots": []} for a in at.tolist()], n):
         return [(size, at, windows(hashes, [size])[size][at])]
     size = min(WINDOWS[0], len(literal))
     found = windows(literal, [size])[size]
@@ -140,7 +146,9 @@ def item_windows(hashes: np.ndarray, kinds: np.ndarray, literal: np.ndarray) ->
 
 
 def _template_windows(texts: DataFrame, plain: frozenset[int], sizes: list[int] | None, wanted: np.ndarray | None) -> DataFrame:
-    """key, n, at, size, window and slots of the windows of ``texts`` (key, text); n is the text's length.
+    """key, n, at, word, size, window and slots of the windows of ``texts`` (key, text).
+
+    n is the number of places in the text's template, at the place and word the word where a window begins.
 
     ``sizes`` None takes each text as an item, with windows of its own size. With a bitmap of ``wanted``
     hashes, only windows that may be among them are returned.
@@ -151,6 +159,7 @@ def _template_windows(texts: DataFrame, plain: frozenset[int], sizes: list[int]
             ("key", pa.int64()),
             ("n", pa.int32()),
             ("at", pa.int32()),
+            ("word", pa.int32()),
             ("size", pa.int32()),
             ("window", pa.int64()),
             ("slots", pa.list_(pa.string())),
@@ -169,7 +178,8 @@ def _template_windows(texts: DataFrame, plain: frozenset[int], sizes: list[int]
                 words = (text or "").split()
                 if not words:
                     continue
-                hashes, kinds, literal = template(words, known)
+                hashes, kinds, starts, literal = template(words, known)
+                stops = np.append(starts[1:], len(words))
                 if sizes is None:
                     held = item_windows(hashes, kinds, literal)
                 else:
@@ -177,8 +187,11 @@ def _template_windows(texts: DataFrame, plain: frozenset[int], sizes: list[int]
                     held += [(-size, at := likely(w), w[at]) for size, w in windows(literal, [-s for s in sizes if s < 0]).items()]
                 for size, at, found in held:
                     for a, w in zip(at.tolist(), found.tolist(), strict=True):
-                        slots = [words[i].strip(SIGNS) for i in range(a, a + size) if kinds[i] != PLAIN]
-                        rows.append((key, len(hashes), a, size, w, slots))
+                        slots = [
+                            " ".join(words[starts[i] : stops[i]]).strip(SIGNS) for i in range(a, a + size) if kinds[i] != PLAIN
+                        ]
+                        word = a if size < 0 else int(starts[a])
+                        rows.append((key, len(literal if size < 0 else hashes), a, word, size, w, slots))
             columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
@@ -204,11 +217,29 @@ def _chains(found: list[dict], n: int) -> list[list[dict]]:
     return done + still
 
 
+def _same(a: str, b: str) -> bool:
+    """Whether values are equal, or one is the first or last part of the other, as of a name."""
+    short, long = sorted((a, b), key=len)
+    return short == long or long.startswith(short + " ") or long.endswith(" " + short)
+
+
+def _agrees(values: dict[str, str], match: dict) -> bool:
+    """Add a match's values to what each value of the item is in the document; False if one is another already.
+
+    Different values of the item may be the same in the document.
+    """
+    for theirs, ours in zip(match["slots"], match["doc_slots"], strict=True):
+        known = values.setdefault(theirs, ours)
+        if not _same(known, ours):
+            return False
+        values[theirs] = min(known, ours, key=len)
+    return True
+
+
 def _values(chain: list[dict]) -> dict[str, str] | None:
     """What each value of the item is in the document; None if that isn't consistent."""
-    pairs = {pair for m in chain for pair in zip(m["slots"], m["doc_slots"], strict=True)}
-    values = dict(pairs)
-    return values if len(pairs) == len(values) == len(set(values.values())) else None
+    values = {}
+    return values if all(_agrees(values, m) for m in chain) else None
 
 
 def _held(chain: list[dict]) -> int:
@@ -218,14 +249,17 @@ def _held(chain: list[dict]) -> int:
 
 def _unbroken(chain: list[dict]) -> list[list[dict]]:
     """The chain cut where words are missing or changed, or where values stop being consistent."""
-    runs = [[chain[0]]]
+    runs, values = [[chain[0]]], {}
+    _agrees(values, chain[0])
     for m in chain[1:]:
         last = runs[-1][-1]
         joined = m["doc_at"] - m["at"] == last["doc_at"] - last["at"] and m["at"] <= last["at"] + last["size"]
-        if joined and _values([*runs[-1], m]) is not None:
+        if joined and _agrees(values, m):
             runs[-1].append(m)
         else:
             runs.append([m])
+            values = {}
+            _agrees(values, m)
     return runs
 
 
@@ -236,8 +270,8 @@ def passages(found: list[dict], n: int) -> list[tuple[int, float, bool]]:
         if _values(chain) is not None and _held(chain) >= max(LEAST_SHARE * n, min(n, LEAST_HELD)):
             counted.append(chain)
         else:
-            counted += [run for run in _unbroken(chain) if _held(run) >= LONG_RUN]
-    return [(c[0]["doc_at"] - c[0]["at"], _held(c) / n, any(a != b for a, b in _values(c).items())) for c in counted]
+            counted += [run for run in _unbroken(chain) if _held(run) >= LONG_RUN and _values(run) is not None]
+    return [(c[0]["begins"], _held(c) / n, any(not _same(a, b) for a, b in _values(c).items())) for c in counted]
 
 
 def _passages(grouped: DataFrame) -> DataFrame:
@@ -282,8 +316,8 @@ def benchmark_matches(
     own = stored(_template_windows(keyed.select("key", "text"), plain, None, None), "items")
     sizes = sorted(r[0] for r in own.select("size").distinct().collect())
     rows = docs.select(row_key(id_col, text).alias("key"), F.col(text).alias("text"))
-    found = _template_windows(rows, plain, sizes, _bitmap(own)).drop("n").withColumnsRenamed({"key": "row", "at": "doc_at", "slots": "doc_slots"})
-    match = F.struct("at", "doc_at", F.abs("size").alias("size"), "slots", "doc_slots")
+    found = _template_windows(rows, plain, sizes, _bitmap(own)).drop("n").withColumnsRenamed({"key": "row", "at": "doc_at", "word": "doc_word", "slots": "doc_slots"})
+    match = F.struct("at", "doc_at", (F.col("doc_word") - F.col("word")).alias("begins"), F.abs("size").alias("size"), "slots", "doc_slots")
     matches = _passages(found.join(own, ["size", "window"]).groupBy("key", "row", "n").agg(F.collect_set(match).alias("found")))
     ids = docs.select(row_key(id_col, text).alias("row"), F.col(id_col).alias("id")).distinct()
     return (

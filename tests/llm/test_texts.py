@@ -152,6 +152,15 @@ def test_items_of_few_plain_words_are_found_as_they_are(spark):
     assert _found(spark, items, texts) == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_items_are_found_with_longer_names_and_values_that_become_equal(spark):
+    fruit = "At the market a man buys 3 apples and 4 pears for his old friend, so how many pieces of fruit does he carry?"
+    prize = "In which year did the physicist Marie Curie win her second prize, and for what work did the jury give it to her?"
+    texts = [fruit.replace("3", "5").replace("4", "5"), prize.replace("Marie Curie", "Einstein"), prize.replace("Marie Curie", "J. R. Oppenheimer")]
+    benchmark = spark.createDataFrame([(0, fruit), (1, prize)], "item_id long, text string")
+    found = decontamination.benchmark_matches(_texts(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["at"], r["share"], r["reworded"]) for r in found} == {(i, min(i, 1), 0, 1.0, True) for i in range(3)}
+
+
 @pytest.mark.parametrize("kind", ["toxic", "quality"])
 def test_classifiers_on_texts_they_have_not_seen(spark, kind):
     rng = random.Random(2)
