@@ -2,7 +2,7 @@
 
 Emails, IP addresses, payment cards and phone numbers are found by pattern. They are also the seeds
 of a bootstrapping: what stands just before them becomes a lexical pattern, and the same patterns
-stand before other values that look like identifiers. Patterns and values form a graph, over which
+stand before other values with digits. Patterns and values form a graph, over which
 belief spreads in rounds: a pattern is as credible as the share of its values believed so far, and
 a credible pattern lends its credibility to all of its values.
 """
@@ -24,11 +24,14 @@ BASE_KINDS = {
 }
 # What a text must have for a kind to occur in it.
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
-# A value that looks like an identifier: one word of eight or more letters and digits, among them a
-# letter and two digits.
-LOOKS_LIKE_ID = (
-    r"(?<![^\s\x22'=:(,;])(?=[0-9_]*+[A-Za-z])(?=(?:[A-Za-z_]*+[0-9]){2})[A-Za-z0-9_]{8,}+(?![^\s\x22'),;.!?])"
-)
+# What may be an identifier: groups of digits with single spaces or hyphens between them, or any word with a digit,
+# also of several parts. Their contexts decide.
+_GROUPS = r"\(?[A-Z]{0,4}[0-9]{2,6}\)?(?:[\x20-][0-9]{2,7})++(?![^\s\x22'),;.!?])"
+_WORD = r"(?=[A-Za-z_]*+(?:[-./][A-Za-z_]++)*+[-./]?[0-9])[A-Za-z0-9_]++(?:[-./][A-Za-z0-9_]++)*+(?![^\s\x22'),;.!?])"
+MAY_BE_ID = rf"(?<![^\s\x22'=:(,;])(?:{_GROUPS}|{_WORD})"
+# Values that hardly occur with another meaning: nine digits, or a word of eight characters with a letter and two digits.
+# Others, like years, are identifiers only where their own context says so.
+DISTINCT = r"^(?:(?:[^0-9]*+[0-9]){9}.*|(?=[0-9_]*+[A-Za-z])(?=(?:[A-Za-z_]*+[0-9]){2})[A-Za-z0-9_]{8,})$"
 # What stands before a value: the last word and the signs after it.
 CONTEXT = r"([\p{L}_]{1,24}[^\p{L}\p{N}]{1,4})$"
 ROUNDS = 3
@@ -93,11 +96,16 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
     return F.aggregate(raw, empty, place)["found"]
 
 
+def _value_key(m: Column) -> Column:
+    """A number for a match's value: one wherever it occurs if it is distinct, else one for each context."""
+    return F.when(m["value"].rlike(DISTINCT), F.xxhash64(m["value"])).otherwise(F.xxhash64(m["value"], m["context"]))
+
+
 def believed_values(found: DataFrame) -> DataFrame:
-    """Values that credible contexts reveal, from ``found``: context, value, seed (boolean)."""
+    """Values that credible contexts reveal, from ``found``: context, value (its key), seed (boolean)."""
     edges = stored(
         found.where(F.col("context") != "")
-        .groupBy("context", F.xxhash64("value").alias("value"))
+        .groupBy("context", "value")
         .agg(F.max(F.col("seed").cast("double")).alias("belief")),
         "contexts",
     )
@@ -132,8 +140,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
         return F.when(t.rlike(NEEDS[kind]), found).otherwise(none)
 
     base = [held(kind, pattern) for kind, pattern in BASE_KINDS.items()]
-    other = F.when(t.rlike("[0-9]"), matches(t, "id", LOOKS_LIKE_ID)).otherwise(none)
-    rows = stored(
+    other = F.when(t.rlike("[0-9]"), matches(t, "id", MAY_BE_ID)).otherwise(none)
+    found = stored(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             F.col(id_col).alias("id"),
@@ -142,12 +150,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
         ),
         "spans",
     )
+    # What a fixed pattern has found, or a part of it, is no further identifier.
+    free = F.filter("other", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    rows = found.withColumn("other", F.when(F.size("base") == 0, F.col("other")).otherwise(free))
     seeds = rows.select(F.explode("base").alias("m"), F.lit(True).alias("seed"))
     others = rows.select(F.explode("other").alias("m"), F.lit(False).alias("seed"))
-    believed = believed_values(seeds.unionByName(others).select("m.context", "m.value", "seed"))
+    believed = believed_values(seeds.unionByName(others).select("m.context", _value_key(F.col("m")).alias("value"), "seed"))
     more = (
         rows.select("row", F.explode("other").alias("m"))
-        .withColumn("value", F.xxhash64("m.value"))
+        .withColumn("value", _value_key(F.col("m")))
         .join(believed, "value", "left_semi")
         .groupBy("row")
         .agg(F.collect_list(F.struct("m.start", "m.end")).alias("more"))

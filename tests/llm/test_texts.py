@@ -111,6 +111,15 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert not more[21] and not more[0]
 
 
+def test_contexts_reveal_numbers_of_any_form(spark):
+    # Made-up numbers.
+    values = ["555-123-4567", "123-45-6789", "(555) 123 4567", "0048213377", "AB-1234", "7781"]
+    texts = [f"Please call +1 243 555 {6500 + i} today." for i in range(20)] + [f"Please call {v} today." for v in values]
+    texts += ["In the year 7781 nobody will call.", "It weighs 12 kg."]
+    more = {r["doc_id"]: r["more"] for r in personal_data.find_personal_data(_texts(spark, texts)).collect()}
+    assert [[texts[i][s["start"] : s["end"]] for s in more[i]] for i in range(28)] == [[]] * 20 + [[v] for v in values] + [[], []]
+
+
 def test_benchmark_items_are_found_with_other_values_if_slots_agree(spark):
     item = "Today Eva buys 40 apples for 2 euros each and later Eva sells 9 of them to a friend, so how many are left?"
     texts = [
