@@ -69,15 +69,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, by a model trained on the labels that aren't held out."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_table(spark, folder, "documents")
+    measured = stored(docs.select("doc_id", quality.statistics(F.col("text")).alias("statistics")), "statistics")
     labels = training_labels(spark, folder).select("doc_id", "quality")
-    model = quality.fit(docs.join(labels, "doc_id"), "quality")
-    return quality.score(docs, model).select(
-        "doc_id",
-        _held_out().alias("held_out"),
-        "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"),
-    )
+    model = quality.fit(measured.join(labels, "doc_id"), "quality")
+    return measured.select(
+        "doc_id", _held_out().alias("held_out"), quality.probability(F.col("statistics"), model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ a credible pattern lends its credibility to all of its values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,9 @@ ROUNDS = 3
 LEAST_VALUES = 5
 CREDIBLE = 0.6
 MATCHES = "array<struct<kind:string,start:int,end:int,value:string,context:string>>"
-_OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+# Array functions work through lists of matches in blocks of this size, so that a text with very many stays cheap.
+BLOCK = 256
+_OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -70,15 +74,29 @@ def _holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of at most ``BLOCK`` items; an empty one is one empty block."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+    return F.transform(starts, lambda i: F.slice(items, i, BLOCK))
+
+
 def matches(text: Column, kind: str, pattern: str) -> Column:
     """Leftmost matches that don't overlap: kind, start, end (code points, end exclusive), value and
     context.
 
-    The stretches between matches give each one's place: starts are running sums of lengths.
+    The stretches between matches give each one's place: starts are running sums of lengths. They are summed
+    within blocks and over blocks, because appending to one long list would copy it for each match.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    raw = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap"))
+    raw = _with(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda values: F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap")),
+    )
 
     def place(done: Column, m: Column) -> Column:
         start = done["at"] + F.length(m["gap"])
@@ -92,8 +110,29 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(MATCHES).alias("found"))
-    return F.aggregate(raw, empty, place)["found"]
+    def place_block(done: Column, block: Column) -> Column:
+        empty = F.struct(done["at"].alias("at"), F.array().cast(MATCHES).alias("found"))
+        return _with(
+            F.aggregate(block, empty, place),
+            lambda b: F.struct(b["at"].alias("at"), F.concat(done["found"], F.array(b["found"])).alias("found")),
+        )
+
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{MATCHES}>").alias("found"))
+    return F.flatten(F.aggregate(_with(raw, _blocks), empty, place_block)["found"])
+
+
+def _apart_from(items: Column, others: Column) -> Column:
+    """The matches of ``items``, which are in order, that overlap none of ``others``."""
+
+    def free(block: Column) -> Column:
+        first, last = F.get(block, F.lit(0)), F.get(block, F.size(block) - 1)
+        near = F.filter(others, lambda o: (o["start"] < last["end"]) & (first["start"] < o["end"]))
+        return _with(
+            near,
+            lambda n: F.filter(block, lambda m: ~F.exists(n, lambda o: (o["start"] < m["end"]) & (m["start"] < o["end"]))),
+        )
+
+    return F.flatten(F.transform(_blocks(items), free))
 
 
 def _value_key(m: Column) -> Column:
@@ -130,7 +169,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
 
     ``base`` holds what the fixed patterns find, by kind (email, ip, card, phone) and start; a match
     that fails its kind's test is dropped. ``more`` holds spans of kind ``id``, by start, that
-    contexts reveal. A null text counts as empty and has no spans; repeated rows each get theirs.
+    contexts reveal. A null text counts as empty and has no spans; repeated rows each get theirs; an
+    empty table gives none.
     """
     t = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast(MATCHES)
@@ -141,18 +181,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
 
     base = [held(kind, pattern) for kind, pattern in BASE_KINDS.items()]
     other = F.when(t.rlike("[0-9]"), matches(t, "id", MAY_BE_ID)).otherwise(none)
-    found = stored(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col(id_col).alias("id"),
-            F.concat(*base).alias("base"),
-            other.alias("other"),
-        ),
-        "spans",
+    found = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(id_col).alias("id"),
+        F.concat(*base).alias("base"),
+        other.alias("other"),
     )
     # What a fixed pattern has found, or a part of it, is no further identifier.
-    free = F.filter("other", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    rows = found.withColumn("other", F.when(F.size("base") == 0, F.col("other")).otherwise(free))
+    free = F.when(F.size("base") == 0, F.col("other")).otherwise(_apart_from(F.col("other"), F.col("base")))
+    rows = stored(found.withColumn("other", free), "spans")
     seeds = rows.select(F.explode("base").alias("m"), F.lit(True).alias("seed"))
     others = rows.select(F.explode("other").alias("m"), F.lit(False).alias("seed"))
     believed = believed_values(seeds.unionByName(others).select("m.context", _value_key(F.col("m")).alias("value"), "seed"))

@@ -1,8 +1,9 @@
 """Quality classifier: regularised quadratic discriminant over document statistics.
 
 Each text becomes a short vector of transformed statistics (length, letter case, symbols, repeated
-words and the like), computed with Spark's own functions. Class means and covariances are
-aggregated over all training rows and shrunk towards a scaled identity. A score is the difference of
+words and the like), computed once with Spark's own functions. Fitting and scoring need only these numbers, so
+texts are never shuffled. Class means and covariances are aggregated over all training rows and shrunk towards a
+scaled identity. A score is the difference of
 the two classes' Gaussian log densities, from Mahalanobis distances with the cached inverse Cholesky
 factors, passed through a logistic function that is calibrated on the same rows.
 """
@@ -16,16 +17,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.llm.tables import stored
-
 # Weight of the scaled identity in each class covariance.
 SHRINKAGE = 0.1
 # Log-density differences are cut to this size.
 MOST = 500.0
 
 
-def statistics(text: Column) -> list[Column]:
-    """Transformed statistics of ``text``; null counts as empty, and an empty text gives zeros.
+def statistics(text: Column) -> Column:
+    """Transformed statistics of ``text`` as a struct of doubles; null counts as empty, which gives zeros.
 
     Counts are log-scaled; shares are taken to their square root, which spreads small ones.
     """
@@ -40,7 +39,7 @@ def statistics(text: Column) -> list[Column]:
         return F.sqrt(part / F.greatest(whole, F.lit(1)))
 
     upper = F.length(F.regexp_replace(t, r"\P{Lu}++", ""))
-    return [
+    found = [
         F.log1p(chars),
         F.log1p(chars / F.greatest(F.size(words), F.lit(1))),
         share(upper, chars),
@@ -52,6 +51,7 @@ def statistics(text: Column) -> list[Column]:
         share(count("\n"), chars),
         share(F.size(F.array_distinct(words)), F.size(words)),
     ]
+    return F.struct(*(s.cast("double").alias(f"x{i}") for i, s in enumerate(found)))
 
 
 @dataclass(frozen=True)
@@ -95,25 +95,19 @@ def logistic_line(at: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[
     return float(line[0]), float(line[1])
 
 
-def fit(examples: DataFrame, label: str, text: str = "text", shrinkage: float = SHRINKAGE) -> Discriminant:
-    """Fit on every row of ``examples`` whose ``label`` is 0 or 1, in two aggregations.
+def fit(examples: DataFrame, label: str, stats: str = "statistics", shrinkage: float = SHRINKAGE) -> Discriminant:
+    """Fit on every row of ``examples`` whose ``label`` is 0 or 1, in two aggregations over ``stats``.
 
-    A class without rows gets the mean and covariance of all rows together, so that every score is
-    then the prior's; without any rows, scores are one half.
+    ``stats`` holds what :func:`statistics` gives. A class without rows gets the mean and covariance of all rows
+    together, so that every score is then the prior's; without any rows, scores are one half.
     """
-    stats = statistics(F.col(text))
-    d = len(stats)
-    x = stored(
-        examples.where(F.col(label).isin(0, 1)).select(
-            F.col(label).alias("_label"), *(s.cast("double").alias(f"x{i}") for i, s in enumerate(stats))
-        ),
-        "statistics",
-    )
+    d = len(examples.schema[stats].dataType.fields)
+    x = examples.where(F.col(label).isin(0, 1)).select(F.col(label).alias("_label"), F.col(stats).alias("x"))
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
     sums = x.groupBy("_label").agg(
         F.count("*").alias("n"),
-        F.array(*(F.sum(f"x{i}") for i in range(d))).alias("s"),
-        F.array(*(F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i, j in pairs)).alias("ss"),
+        F.array(*(F.sum(f"x.x{i}") for i in range(d))).alias("s"),
+        F.array(*(F.sum(F.col(f"x.x{i}") * F.col(f"x.x{j}")) for i, j in pairs)).alias("ss"),
     )
     count, total, square = np.zeros(2), np.zeros((2, d)), np.zeros((2, d, d))
     for row in sums.collect():
@@ -138,10 +132,10 @@ def fit(examples: DataFrame, label: str, text: str = "text", shrinkage: float =
         return model
 
     @F.pandas_udf("int")
-    def half_odds(*columns: pd.Series) -> pd.Series:
-        return pd.Series(np.rint(model.log_odds(np.column_stack(columns)) * 2).astype(int))
+    def half_odds(x: pd.DataFrame) -> pd.Series:
+        return pd.Series(np.rint(model.log_odds(x.to_numpy()) * 2).astype(int))
 
-    bins = x.groupBy(half_odds(*(f"x{i}" for i in range(d))).alias("at")).agg(
+    bins = x.groupBy(half_odds("x").alias("at")).agg(
         F.sum(1 - F.col("_label")).alias("zeros"), F.sum("_label").alias("ones")
     )
     at, zeros, ones = np.array([tuple(row) for row in bins.collect()], float).T
@@ -149,11 +143,11 @@ def fit(examples: DataFrame, label: str, text: str = "text", shrinkage: float =
     return replace(model, slope=slope, shift=shift)
 
 
-def score(docs: DataFrame, model: Discriminant, text: str = "text", out: str = "score") -> DataFrame:
-    """Add ``out``: the probability that a text is of class 1. Null and empty texts get one too."""
+def probability(stats: Column, model: Discriminant) -> Column:
+    """The probability that a text with these statistics is of class 1. Null and empty texts have one too."""
 
     @F.pandas_udf("double")
-    def probability(*columns: pd.Series) -> pd.Series:
-        return pd.Series(model.probability(np.column_stack(columns)))
+    def of_class_1(x: pd.DataFrame) -> pd.Series:
+        return pd.Series(model.probability(x.to_numpy()))
 
-    return docs.withColumn(out, probability(*(s.cast("double") for s in statistics(F.col(text)))))
+    return of_class_1(stats)

@@ -78,8 +78,10 @@ def test_personal_data_matches_plain_patterns(spark):
     texts = [
         *ODD,
         "a@b.c_d@e.f x@y z.z@q-1.example.com, 1.2.3.4.5.6.7.8 and 256.1.1.1 or 001.02.3.255",
+        "10.0.0.1, 0.0.0.0, 192.168.0.1, 000.00.0.01 or 10.0.0.256",
         "4111 1111 1111 1111 and 4111-1111-1111-1112, +1 (243) 555-6503, +12 34",
         "é🙂 a@b.co " * 50 + "9" * 2000,
+        "log 10.0.0.1 user7@mail.example " * 3000,
     ]
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -194,7 +196,9 @@ def test_classifiers_on_texts_they_have_not_seen(spark, kind):
         located = toxicity.offending_sentences(unseen, model).collect()
         assert located and all(re.search("grobian|lumpel", r["sentence"]) for r in located)
     else:
-        scored = quality.score(unseen, quality.fit(seen, kind)).collect()
+        seen, unseen = (d.withColumn("statistics", quality.statistics(F.col("text"))) for d in (seen, unseen))
+        model = quality.fit(seen, kind)
+        scored = unseen.withColumn("score", quality.probability(F.col("statistics"), model)).collect()
     assert all(0 <= r["score"] <= 1 for r in scored)
     known = [r for r in scored if r[kind] is not None]
     assert sum((r["score"] >= 0.5) == bool(r[kind]) for r in known) >= 0.97 * len(known)
