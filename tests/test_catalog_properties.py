@@ -72,6 +72,6 @@ def test_merge_matches_the_model(spark, rows, cut):
     h = _frame(spark, rows)
     is_new = F.col("sg_image_created") >= F.lit(INSTANTS[cut].isoformat(sep=" ") if cut < len(INSTANTS) else "2100-01-01").cast("timestamp_ntz")
     target = tempfile.mkdtemp(prefix="run-")
-    incremental.start_catalog(h.where(~is_new), target, buckets=2)
-    merged = incremental.merge_catalog(spark, target, h.where(is_new), buckets=2)
+    incremental.start_catalog(h.where(~is_new), target)
+    merged = incremental.merge_catalog(spark, target, h.where(is_new))
     assert _got(merged) == _model(rows)
