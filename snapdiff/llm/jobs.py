@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from snapdiff.llm import (
     byte_pairs,
     chat,
+    conversation_repair,
     decontamination,
     exact_dedup,
     line_dedup,
+    mixing,
     near_duplicates,
     personal_data,
     quality,
@@ -25,6 +27,8 @@ from snapdiff.llm import (
 from snapdiff.llm.tables import read_table, stored
 from snapdiff.sources.storage import workspace
 
+# A mix repeats documents of fewer words half as often as others.
+SHORT_WORDS = 100
 # Documents whose toxicity score reaches this are called toxic.
 TOXIC_FROM = 0.7
 
@@ -152,3 +156,27 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents hold, in their own or in changed words."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return decontamination.benchmark_matches(docs, read_table(spark, folder, "benchmark")).drop("row")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document to give every source its share."""
+    docs = read_table(spark, folder, "documents")
+    sized = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
+    short = F.when(F.col("size") < SHORT_WORDS, 0.5).otherwise(1.0)
+    return mixing.plan_mix(sized.withColumn("base", short)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def repair_reports(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair conversations (conv_id, turn, role, text) and report on each of ``conversations`` (conv_id).
+
+    One of which there are no turns has a report of zeros, without edits and with the digest of nothing.
+    """
+    found = conversation_repair.reports(stored(conversation_repair.repair(turns), "repairs"))
+    empty = {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit("").cast("binary"), 256)}
+    names = [c for c in found.columns if c != "conv_id"]
+    every = conversations.select(F.col("conv_id").alias("_conv")).distinct()
+    return every.join(found, F.col("_conv").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("_conv").alias("conv_id"), *(F.coalesce(c, empty.get(c, F.lit(0))).alias(c) for c in names)
+    )
