@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from snapdiff.llm import (
     byte_pairs,
     chat,
+    collocations,
     conversation_repair,
     decontamination,
     exact_dedup,
@@ -180,3 +181,8 @@ def repair_reports(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     return every.join(found, F.col("_conv").eqNullSafe(F.col("conv_id")), "left").select(
         F.col("_conv").alias("conv_id"), *(F.coalesce(c, empty.get(c, F.lit(0))).alias(c) for c in names)
     )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most exclusively."""
+    return collocations.phrases(read_table(spark, folder, "documents"))
