@@ -52,21 +52,21 @@ def entity_catalog(spark: SparkSession, folder: str, target: str | None = None)
 def daily_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build the daily feed, store it as ``daily_diff`` and return the stored rows."""
     target = target or workspace(spark, "daily")
-    refresh.store_daily(changes.daily_changes(history_in(spark, folder)), target)
+    refresh.store_feed(changes.daily_changes(history_in(spark, folder)), target, DAILY_TABLE)
     return refresh.load(spark, target, DAILY_TABLE)
 
 
 def weekly_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the daily feed, roll the stored copy up per week, store and return ``weekly_diff``."""
     target = target or workspace(spark, "week")
-    refresh.store(changes.weekly_changes(daily_changes(spark, folder, target)), target, WEEKLY_TABLE)
+    refresh.store_feed(changes.weekly_changes(daily_changes(spark, folder, target)), target, WEEKLY_TABLE)
     return refresh.load(spark, target, WEEKLY_TABLE)
 
 
 def monthly_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the daily feed, roll the stored copy up per month, store and return ``monthly_diff``."""
     target = target or workspace(spark, "month")
-    refresh.store(changes.monthly_changes(daily_changes(spark, folder, target)), target, MONTHLY_TABLE)
+    refresh.store_feed(changes.monthly_changes(daily_changes(spark, folder, target)), target, MONTHLY_TABLE)
     return refresh.load(spark, target, MONTHLY_TABLE)
 
 

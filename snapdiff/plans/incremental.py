@@ -11,8 +11,8 @@ Catalog merge
     * ``exists_in_latest`` is recomputed for untouched entries when the newest instant moves.
 
     New rows are whole snapshots. Merging one again replaces what it gave before, so a repeated merge
-    changes nothing. The new content of all changed partitions is written beside the catalog before it
-    replaces them. If a merge is cut off in between, the next one first puts that content in place.
+    changes nothing. All changed partitions are replaced in one step, so a merge that is cut off leaves the old
+    catalog, and can be repeated.
 
 Daily append
     New rows change the feed of their own days and of the observed day after each. Those days
@@ -25,14 +25,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from snapdiff.functions.frames import broadcast_if_small, repeat_rows
 from snapdiff.functions.timeaxis import after, day_of, instant
 from snapdiff.operators.calendar import shared_neighbours
-from snapdiff.operators.catalog import build_catalog, first_sightings
+from snapdiff.operators.catalog import first_sightings
 from snapdiff.operators.changes import change_counts_on_axis, daily_changes
-from snapdiff.plans.refresh import CATALOG_SCHEMA, clustered_by_day, load, store_daily
+from snapdiff.plans.refresh import FIRST_ROWS, SEEN_DAY, STORED_CATALOG, load, newest_without_id, store_feed
 from snapdiff.schema import (
     CATALOG_COLUMNS,
     CATALOG_TABLE,
@@ -45,70 +44,19 @@ from snapdiff.schema import (
     IMAGE_HASH,
     IMAGE_TAG,
 )
-from snapdiff.sources.storage import empty_partitions, path_exists, remove_written
 from snapdiff.sources.tables import table_path
+from snapdiff.sources.versions import read_table, replace_partitions, version_numbers
 
-SEEN_DAY = "last_seen_day"
-FIRST_ROWS = "first_rows"
-STORED_SCHEMA = StructType(
-    [*CATALOG_SCHEMA.fields, StructField(FIRST_ROWS, LongType(), True), StructField(SEEN_DAY, DateType(), True)]
-)
 FIRST_COLUMNS = ["first_seen", "first_seen_in_tag", "first_seen_in_image"]
 LAST_COLUMNS = ["last_seen", "last_seen_in_tag", "last_seen_in_image"]
 
 
-def _write_partitions(rows: DataFrame, path: str, mode: str) -> None:
-    # Range-partitioned by day and id: a large day is split over several tasks, and small ones share one.
-    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        rows.select(*STORED_SCHEMA.names)
-        .repartitionByRange(spread, SEEN_DAY, "id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy(SEEN_DAY)
-        .parquet(path)
-    )
-
-
-def _marks(days: DataFrame) -> DataFrame:
-    """One row without an id per day, holding the newest instant of rows without an id, if any.
-
-    These rows keep a day's partition from being empty, so that writing it replaces what it held.
-    """
-    newest = days.groupBy(SEEN_DAY).agg(F.max("last_seen").alias("last_seen"))
-    rest = [f for f in STORED_SCHEMA.fields if f.name not in (SEEN_DAY, "last_seen")]
-    return newest.select(SEEN_DAY, "last_seen", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rest])
-
-
-def start_catalog(history: DataFrame, target: str, since: str | None = CUTOFF) -> None:
-    """Build the catalog from scratch and store it for merging."""
-    catalog, sightings = build_catalog(history, since)
-    sizes = sightings.where(F.col("id").isNotNull()).groupBy("id").agg(F.sum("copies").cast("long").alias(FIRST_ROWS))
-    day = F.to_date("last_seen").alias(SEEN_DAY)
-    marks = _marks(sightings.where(F.col("id").isNull()).select(day, "last_seen"))
-    rows = catalog.join(sizes, "id").select("*", day).unionByName(marks)
-    _write_partitions(rows, table_path(target, CATALOG_TABLE), "static")
-
-
-def load_merged_catalog(spark: SparkSession, target: str) -> DataFrame:
-    """The stored catalog, without the columns and rows that only merging needs."""
-    stored = spark.read.schema(STORED_SCHEMA).parquet(table_path(target, CATALOG_TABLE))
-    return stored.where(F.col("id").isNotNull()).select(*CATALOG_COLUMNS)
-
-
-def _publish(spark: SparkSession, staged: str, path: str) -> None:
-    _write_partitions(spark.read.schema(STORED_SCHEMA).parquet(staged), path, "dynamic")
-
-
 def merge_catalog(
     spark: SparkSession, target: str, new_rows: DataFrame, since: str | None = CUTOFF
 ) -> DataFrame:
     """Merge newly loaded snapshots into the stored catalog by id; return it read back."""
     path = table_path(target, CATALOG_TABLE)
-    staged = f"{path}_merge"
-    if path_exists(spark, f"{staged}/_SUCCESS"):
-        _publish(spark, staged, path)
-    stored = spark.read.schema(STORED_SCHEMA).parquet(path)
+    stored = read_table(spark, path, STORED_CATALOG)
     n = after(new_rows, since)
     fresh = first_sightings(n).checkpoint()
     newest = max((t for t in (d.agg(F.max("last_seen")).first()[0] for d in (stored, fresh)) if t), default=None)
@@ -180,12 +128,10 @@ def merge_catalog(
     )
     days = [r[0] for r in changed.collect()]
     if not days:
-        return load_merged_catalog(spark, target)
+        return load(spark, target, CATALOG_TABLE)
     of_days = stored.where(F.col(SEEN_DAY).isin(days))
-    marks = _marks(
-        spark.createDataFrame([(d, None) for d in days], f"{SEEN_DAY} DATE, last_seen TIMESTAMP_NTZ")
-        .unionByName(unnamed)
-        .unionByName(of_days.where(F.col("id").isNull()).select(SEEN_DAY, "last_seen"))
+    marks = newest_without_id(
+        unnamed.unionByName(of_days.where(F.col("id").isNull()).select(SEEN_DAY, "last_seen"))
     )
     content = (
         of_days.where(F.col("id").isNotNull())
@@ -195,15 +141,13 @@ def merge_catalog(
         .withColumns({"exists_in_latest": in_latest, SEEN_DAY: F.to_date("last_seen")})
         .unionByName(marks)
     )
-    _write_partitions(content, staged, "static")
-    _publish(spark, staged, path)
-    remove_written(spark, staged)
-    return load_merged_catalog(spark, target)
+    replace_partitions(content.select(*STORED_CATALOG.names), path, SEEN_DAY, days)
+    return load(spark, target, CATALOG_TABLE)
 
 
 def start_daily_feed(history: DataFrame, target: str, since: str | None = CUTOFF) -> None:
     """Build the daily feed from scratch and store it partitioned by day."""
-    store_daily(daily_changes(history, since), target)
+    store_feed(daily_changes(history, since), target, DAILY_TABLE)
 
 
 def _day_literal(value) -> str:
@@ -268,25 +212,15 @@ def refresh_feed_days(
     counts = change_counts_on_axis(
         points.where(wanted).select(*cols), "day", calendar=cal, weight=weight
     ).where(reached)
-    rows = repeat_rows(counts, "copies").select("day", "id", "is_added").checkpoint()
-    written = {r[0] for r in rows.select("day").distinct().collect()}
-    path = table_path(target, DAILY_TABLE)
-    (
-        clustered_by_day(rows).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
-    emptied = [d for d in affected if d not in written]
-    if emptied:
-        empty_partitions(spark, path, CHANGE_SCHEMA, [{"day": _day_literal(d)} for d in emptied])
+    rows = repeat_rows(counts, "copies").select("day", "id", "is_added")
+    replace_partitions(rows, table_path(target, DAILY_TABLE), "day", affected)
     return load(spark, target, DAILY_TABLE)
 
 
 def ensure_feed(spark: SparkSession, target: str) -> None:
     """Create an empty stored daily feed unless one exists."""
-    if not path_exists(spark, table_path(target, DAILY_TABLE)):
-        store_daily(spark.createDataFrame([], CHANGE_SCHEMA), target)
+    if not version_numbers(spark, table_path(target, DAILY_TABLE)):
+        store_feed(spark.createDataFrame([], CHANGE_SCHEMA), target, DAILY_TABLE)
 
 
 def _day_value(day) -> F.Column:

@@ -1,6 +1,7 @@
 """Rebuilding and storing the four derived tables.
 
-Each table is replaced, never appended to. The daily feed is stored first and the weekly and
+Each table is replaced in one step, so that readers see it old or new (see :mod:`snapdiff.sources.versions`). The
+daily feed is stored first and the weekly and
 monthly feeds are built from the stored copy, so the feed is computed once and both roll-ups
 start from a short lineage.
 """
@@ -11,9 +12,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
-from snapdiff.operators.catalog import entity_catalog
+from snapdiff.operators.catalog import build_catalog
 from snapdiff.operators.changes import change_digest, daily_changes, monthly_changes, weekly_changes
 from snapdiff.schema import (
     CATALOG_TABLE,
@@ -24,7 +33,8 @@ from snapdiff.schema import (
     MONTHLY_TABLE,
     WEEKLY_TABLE,
 )
-from snapdiff.sources.tables import read_derived, read_history_table, table_path
+from snapdiff.sources.tables import read_history_table, table_path
+from snapdiff.sources.versions import read_table, replace_table
 
 
 def _period_schema(period: str) -> StructType:
@@ -60,24 +70,20 @@ DERIVED_SCHEMAS = {
 }
 
 
-def store(df: DataFrame, target: str, name: str) -> None:
-    """Replace the table ``name`` under ``target`` with ``df``."""
-    df.write.mode("overwrite").parquet(table_path(target, name))
+# The stored catalog is partitioned by the day on which an entry was last seen, so that a merge leaves entries gone for
+# long alone. Each row also has the number of first rows of its id; see :mod:`snapdiff.plans.incremental`.
+SEEN_DAY = "last_seen_day"
+FIRST_ROWS = "first_rows"
+STORED_CATALOG = StructType(
+    [*CATALOG_SCHEMA.fields, StructField(FIRST_ROWS, LongType(), True), StructField(SEEN_DAY, DateType(), True)]
+)
+# The columns by which the other tables are partitioned.
+PERIODS = {DAILY_TABLE: "day", WEEKLY_TABLE: "week", MONTHLY_TABLE: "month"}
 
 
-def store_daily(daily: DataFrame, target: str) -> None:
-    """Replace the stored daily feed; it is partitioned by day for incremental upkeep.
-
-    Rows are range-partitioned by ``(day, id)`` first: a day with very many changes is split
-    over several tasks, and many small days share one.
-    """
-    (
-        clustered_by_day(daily)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("day")
-        .parquet(table_path(target, DAILY_TABLE))
-    )
+def store_feed(rows: DataFrame, target: str, name: str) -> None:
+    """Replace the stored feed ``name``; it is partitioned by its period for incremental upkeep."""
+    replace_table(rows, table_path(target, name), PERIODS[name])
 
 
 def clustered_by_day(daily: DataFrame) -> DataFrame:
@@ -88,20 +94,35 @@ def clustered_by_day(daily: DataFrame) -> DataFrame:
 
 def load(spark: SparkSession, target: str, name: str) -> DataFrame:
     """A stored derived table, with its declared schema."""
-    return read_derived(spark, target, name, DERIVED_SCHEMAS[name])
+    rows = read_table(spark, table_path(target, name), DERIVED_SCHEMAS[name])
+    # Rows without an id only help to merge the catalog.
+    return rows.where(F.col("id").isNotNull()) if name == CATALOG_TABLE else rows
+
+
+def newest_without_id(days: DataFrame) -> DataFrame:
+    """One row without an id per day, holding the newest instant of rows without an id."""
+    newest = days.groupBy(SEEN_DAY).agg(F.max("last_seen").alias("last_seen"))
+    rest = [f for f in STORED_CATALOG.fields if f.name not in (SEEN_DAY, "last_seen")]
+    return newest.select(SEEN_DAY, "last_seen", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rest])
 
 
 def store_catalog(history: DataFrame, target: str, since: str | None = CUTOFF) -> None:
-    store(entity_catalog(history, since), target, CATALOG_TABLE)
+    """Build the catalog from scratch and store it, ready for merging."""
+    catalog, sightings = build_catalog(history, since)
+    sizes = sightings.where(F.col("id").isNotNull()).groupBy("id").agg(F.sum("copies").cast("long").alias(FIRST_ROWS))
+    day = F.to_date("last_seen").alias(SEEN_DAY)
+    unnamed = newest_without_id(sightings.where(F.col("id").isNull()).select(day, "last_seen"))
+    rows = catalog.join(sizes, "id").select("*", day).unionByName(unnamed)
+    replace_table(rows.select(*STORED_CATALOG.names), table_path(target, CATALOG_TABLE), SEEN_DAY)
 
 
 def store_feeds(history: DataFrame, target: str, since: str | None = CUTOFF) -> None:
     """Store the daily feed, then the weekly and monthly feeds built from the stored copy."""
     spark = history.sparkSession
-    store_daily(daily_changes(history, since), target)
+    store_feed(daily_changes(history, since), target, DAILY_TABLE)
     stored = load(spark, target, DAILY_TABLE)
-    store(weekly_changes(stored), target, WEEKLY_TABLE)
-    store(monthly_changes(stored), target, MONTHLY_TABLE)
+    store_feed(weekly_changes(stored), target, WEEKLY_TABLE)
+    store_feed(monthly_changes(stored), target, MONTHLY_TABLE)
 
 
 def store_change_digest(

@@ -2,7 +2,6 @@
 
 from snapdiff.sources.storage import path_exists, shared_root, workspace
 from snapdiff.sources.tables import (
-    read_derived,
     read_exports,
     read_history,
     read_manifest,
@@ -11,7 +10,6 @@ from snapdiff.sources.tables import (
 
 __all__ = [
     "path_exists",
-    "read_derived",
     "read_exports",
     "read_history",
     "read_manifest",

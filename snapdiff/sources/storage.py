@@ -38,6 +38,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    fs, hpath = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files in a folder."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file as a whole."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file in one step; False, and nothing written, if there is one already."""
+    folder, _, name = path.rpartition("/")
+    fs, hpath = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{folder}/new-{name}-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.exists(hpath) and fs.rename(draft, hpath):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
 def has_partition_dirs(spark: SparkSession, path: str, column: str) -> bool:
     """Whether ``path`` is a folder laid out as ``column=value`` partitions."""
     fs, hpath = _fs_path(spark, path)

@@ -74,10 +74,3 @@ def read_exports(spark: SparkSession, folder: str, name: str = "snapshot_exports
     append time, by name, so extra or reordered columns are harmless.
     """
     return spark.read.parquet(_resolve(spark, folder, name))
-
-
-def read_derived(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    """A stored derived table with its declared schema, columns in declared order."""
-    return spark.read.schema(schema).parquet(table_path(folder, name)).select(
-        *[F.col(f.name) for f in schema.fields]
-    )

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from snapdiff.operators.catalog import entity_catalog
-from snapdiff.plans import incremental
+from snapdiff.plans import incremental, refresh
 from snapdiff.schema import HISTORY_SCHEMA
 
 INSTANTS = [dt.datetime(2021, 12, 31, 0, 5), dt.datetime(2022, 1, 1)] + [
@@ -72,6 +72,6 @@ def test_merge_matches_the_model(spark, rows, cut):
     h = _frame(spark, rows)
     is_new = F.col("sg_image_created") >= F.lit(INSTANTS[cut].isoformat(sep=" ") if cut < len(INSTANTS) else "2100-01-01").cast("timestamp_ntz")
     target = tempfile.mkdtemp(prefix="run-")
-    incremental.start_catalog(h.where(~is_new), target)
+    refresh.store_catalog(h.where(~is_new), target)
     merged = incremental.merge_catalog(spark, target, h.where(is_new))
     assert _got(merged) == _model(rows)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import collections
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from snapdiff.operators.catalog import entity_catalog
 from snapdiff.operators.changes import daily_changes
-from snapdiff.plans import incremental
+from snapdiff.plans import incremental, refresh
 from snapdiff.sources.history_table import write_history
+from snapdiff.sources import versions
 from snapdiff.sources.tables import read_history
 from tests.builders import CLEAN, DIRTY, history
 
@@ -38,7 +38,7 @@ def _both(spark):
 def test_catalog_merge_equals_rebuild(spark, scratch, split):
     h = _both(spark)
     is_new = SPLITS[split](F.col("sg_image_created"))
-    incremental.start_catalog(h.where(~is_new), scratch)
+    refresh.store_catalog(h.where(~is_new), scratch)
     merged = incremental.merge_catalog(spark, scratch, h.where(is_new))
     assert _bag(merged) == _bag(entity_catalog(h))
 
@@ -46,19 +46,15 @@ def test_catalog_merge_equals_rebuild(spark, scratch, split):
 def test_catalog_merge_of_the_same_instant_under_another_tag(spark, scratch):
     h = history(spark, CLEAN)
     retagged = h.where(F.col("sg_image_hash") == "s7").withColumn("sg_image_tag", F.lit("retagged-s7-tag"))
-    incremental.start_catalog(h, scratch)
+    refresh.store_catalog(h, scratch)
     merged = incremental.merge_catalog(spark, scratch, retagged)
     assert _bag(merged) == _bag(entity_catalog(h.unionByName(retagged)))
 
 
-def _files(folder):
-    return {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")}
-
-
 def test_merging_the_same_snapshots_again_changes_nothing(spark, scratch):
     h = _both(spark)
     is_new = SPLITS[2](F.col("sg_image_created"))
-    incremental.start_catalog(h.where(~is_new), scratch)
+    refresh.store_catalog(h.where(~is_new), scratch)
     for _ in range(2):
         merged = incremental.merge_catalog(spark, scratch, h.where(is_new))
         assert _bag(merged) == _bag(entity_catalog(h))
@@ -67,26 +63,32 @@ def test_merging_the_same_snapshots_again_changes_nothing(spark, scratch):
 def test_a_merge_leaves_entries_gone_for_long_alone(spark, scratch):
     h = history(spark, CLEAN)
     is_new = F.col("sg_image_hash") == "s7"
-    incremental.start_catalog(h.where(~is_new), scratch)
-    gone = f"{scratch}/all_datasets/last_seen_day=2022-10-31"  # E was last seen then
-    before = _files(gone)
+    refresh.store_catalog(h.where(~is_new), scratch)
+    root = f"{scratch}/all_datasets"
+
+    def folders():
+        # E was last seen on this day.
+        return [f for f in versions.version_folders(spark, root) if f.endswith("last_seen_day=2022-10-31")]
+
+    before = folders()
     assert _bag(incremental.merge_catalog(spark, scratch, h.where(is_new))) == _bag(entity_catalog(h))
-    assert before and _files(gone) == before
+    assert len(before) == 1 and folders() == before
 
 
-def test_a_merge_cut_off_while_replacing_partitions_is_finished(spark, scratch, monkeypatch):
+def test_a_merge_cut_off_leaves_the_old_catalog(spark, scratch, monkeypatch):
     h = _both(spark)
     is_new = SPLITS[0](F.col("sg_image_created"))
-    incremental.start_catalog(h.where(~is_new), scratch)
+    refresh.store_catalog(h.where(~is_new), scratch)
 
     def lost(*_):
         raise RuntimeError("cut off")
 
     with monkeypatch.context() as patch:
-        patch.setattr(incremental, "_publish", lost)
+        patch.setattr(versions, "publish", lost)
         with pytest.raises(RuntimeError):
             incremental.merge_catalog(spark, scratch, h.where(is_new))
-    assert _bag(incremental.merge_catalog(spark, scratch, h.limit(0))) == _bag(entity_catalog(h))
+    assert _bag(refresh.load(spark, scratch, "all_datasets")) == _bag(entity_catalog(h.where(~is_new)))
+    assert _bag(incremental.merge_catalog(spark, scratch, h.where(is_new))) == _bag(entity_catalog(h))
 
 
 @pytest.mark.parametrize("split", range(len(SPLITS)))
