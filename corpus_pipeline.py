@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from snapdiff.llm import byte_pairs, decontamination, jobs, line_dedup, near_duplicates, toxicity
 from snapdiff.llm.tables import read_table, stored
 
+# A document of which line deduplication leaves a smaller share than this is dropped.
+LEAST_LEFT = 0.25
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't call toxic. Null and empty texts stay."""
@@ -23,14 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that repeat earlier ones; those of which nothing is left go.
+    """Documents without lines that repeat earlier ones.
 
-    ``n_chars`` follows the text, where there is such a column.
+    A document that loses most of its text goes altogether: what is left of a near copy is only the lines in which it
+    differs. ``n_chars`` follows the text, where there is such a column. Null and empty texts stay.
     """
-    gone = "lines_gone"
-    while gone in docs.columns:
-        gone += "_"
-    left = line_dedup.drop_repeated_lines(docs, gone=gone).where((F.size(gone) == 0) | (F.col("text") != ""))
+    gone, chars = "lines_gone", "chars_before"
+    while {gone, chars} & set(docs.columns):
+        gone, chars = f"{gone}_", f"{chars}_"
+    measured = docs.withColumn(chars, F.length("text"))
+    left = line_dedup.drop_repeated_lines(measured, gone=gone)
+    left = left.where((F.size(gone) == 0) | (F.length("text") >= LEAST_LEFT * F.col(chars)))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.size(gone) == 0, F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return left.select(docs.columns)

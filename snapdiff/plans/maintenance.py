@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 from snapdiff.functions.fingerprints import row_fingerprint
 from snapdiff.functions.frames import broadcast_if_small
 from snapdiff.operators.inventory import history_dedup
-from snapdiff.schema import CUTOFF, ENTRY_COLUMNS, ENTRY_SCHEMA, HISTORY_COLUMNS, IMAGE_DAY, IMAGE_HASH, IMAGE_TAG
-from snapdiff.plans.refresh import refresh_derived
+from snapdiff.plans.refresh import load, refresh_derived
+from snapdiff.schema import (
+    CUTOFF,
+    ENTRY_COLUMNS,
+    ENTRY_SCHEMA,
+    HISTORY_COLUMNS,
+    HISTORY_TABLE,
+    IMAGE_DAY,
+    IMAGE_HASH,
+    IMAGE_TAG,
+)
 from snapdiff.sources.history_table import remove_snapshot, write_history
 from snapdiff.sources.tables import read_history
+from snapdiff.sources.versions import remove_outdated
 
 
 def export_snapshot(history: DataFrame, image_hash, target_root: str) -> str:
@@ -72,3 +82,21 @@ def retract_snapshot(
     """
     remove_snapshot(spark, path, created)
     return refresh_derived(read_history(spark, path), target, since)
+
+
+def clean_up(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Delete outdated versions of stored tables; report table_name, row_count and bytes_freed.
+
+    ``tables`` maps names to folders. Only data that this process has written is deleted, and none of a run still in
+    progress; :func:`snapdiff.sources.versions.outdated_folders` lists what others have left. The tables keep their
+    rows. A history has no versions, since a load replaces whole snapshots in place.
+    """
+    report = []
+    for name, path in tables.items():
+        freed = remove_outdated(spark, path)
+        if name == HISTORY_TABLE:
+            rows = read_history(spark, path)
+        else:
+            rows = load(spark, path.rpartition("/")[0], name)
+        report.append((name, rows.count(), freed))
+    return spark.createDataFrame(report, "table_name STRING, row_count BIGINT, bytes_freed BIGINT")

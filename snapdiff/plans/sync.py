@@ -1,12 +1,12 @@
 """Incremental loading of source snapshots into the history table.
 
-A load plans with :func:`snapdiff.operators.manifest.pending_images`, materialises that plan
-(it must not be re-evaluated against the history it is about to change), then appends every
+A load plans with :func:`snapdiff.plans.load_plans.missing_images`, writes that plan down
+(it must not be made anew from the history it is about to change), then appends every
 planned snapshot from the staged exports in one Spark job. Exports are narrowed by name to the
 entry columns and stamped with the snapshot's hash, resolved tag and creation time.
 
-Restarting after a failure needs nothing special: the next run plans from what history holds,
-and a snapshot cut off mid-write left no visible rows (see
+Restarting after a failure needs nothing special: the next run plans from what history holds and what the last plan
+has left, and a snapshot cut off mid-write left no visible rows (see
 :mod:`snapdiff.sources.history_table`).
 """
 
@@ -18,12 +18,13 @@ from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from snapdiff.functions.frames import BROADCAST_ROWS, broadcast_if_small
 from snapdiff.operators.manifest import PLAN_COLUMNS, export_sizes, pending_images
+from snapdiff.plans.load_plans import close_plans, missing_images, open_plan
 from snapdiff.schema import (
     DESCRIPTOR_SCHEMA,
     ENTRY_COLUMNS,
@@ -96,11 +97,30 @@ def sync(
     A snapshot with an empty export adds nothing and stays pending.
     """
     if dry_run:
-        plan = pending_images(manifest, read_history(spark, history_path), cap, daily)
+        plan = _capped(missing_images(manifest, read_history(spark, history_path), history_path, daily), cap)
         return export_sizes(exports, plan).select(*PLAN_COLUMNS, "export_rows")
     return _load(spark, manifest, exports, history_path, cap, daily)[0]
 
 
+def _capped(plan: DataFrame, cap: int | None) -> DataFrame:
+    """The oldest ``cap`` snapshots of a plan; all of them if there is no cap (None or 0)."""
+    if cap is not None and cap < 0:
+        raise ValueError(f"cap must be None or at least 0, not {cap}")
+    return plan.where(F.col("seq") <= cap) if cap else plan
+
+
+def _plan(spark: SparkSession, manifest: DataFrame, exports: DataFrame, history_path: str, daily: bool) -> DataFrame:
+    """Fix what has to be loaded, with each snapshot's staged rows, and write it down."""
+    check_export_columns(exports)
+    ensure_history_table(spark, history_path)
+    missing = missing_images(manifest, read_history(spark, history_path), history_path, daily)
+    plan = export_sizes(exports, missing).select(*PLAN_COLUMNS, "export_rows").checkpoint()
+    staged = plan.where("export_rows > 0")
+    if not staged.isEmpty():
+        open_plan(staged, history_path)
+    return plan
+
+
 def _load(
     spark: SparkSession,
     manifest: DataFrame,
@@ -109,17 +129,16 @@ def _load(
     cap: int | None,
     daily: bool,
 ) -> tuple[DataFrame, int]:
-    """Plan, materialise the plan, append; return the plan and the number of rows appended."""
-    check_export_columns(exports)
-    ensure_history_table(spark, history_path)
-    history = read_history(spark, history_path)
-    plan = pending_images(manifest, history, cap, daily)
-    plan = export_sizes(exports, plan).select(*PLAN_COLUMNS, "export_rows").checkpoint()
+    """Plan, append; return the plan (cut to its cap) and the number of rows appended."""
+    whole = _plan(spark, manifest, exports, history_path, daily)
+    plan = _capped(whole, cap)
     # One small aggregate over the materialised plan: its size for the broadcast check and the
     # rows it will append. A plan with nothing to append writes nothing.
     planned, rows = plan.agg(F.count(F.lit(1)), F.coalesce(F.sum("export_rows"), F.lit(0))).first()
     if rows > 0:
         append_snapshots(exports, plan, history_path, plan_rows=planned)
+        if not cap or whole.where((F.col("seq") > cap) & (F.col("export_rows") > 0)).isEmpty():
+            close_plans(spark, history_path)
     return plan, rows
 
 
@@ -134,22 +153,21 @@ def sync_until_done(
     """Repeat capped loads until nothing is left to load; return the number of rounds run.
 
     The cap counts only snapshots with staged rows. One with an empty export stays pending forever and
-    must not hold up those behind it. Each round re-plans from the history the last one left, so
-    every round but the last loads at least one snapshot. Exports are counted once.
+    must not hold up those behind it. What to load is fixed before the first round, so that all rounds together append
+    what one load without a cap would. The last round finds nothing left.
     """
-    check_export_columns(exports)
-    ensure_history_table(spark, history_path)
-    sizes = exports.groupBy("image_hash").agg(F.count(F.lit(1)).alias("export_rows")).checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        pending = pending_images(manifest, read_history(spark, history_path), None, daily)
-        plan = pending.join(sizes, "image_hash").orderBy("seq")
-        plan = (plan.limit(cap) if cap else plan).checkpoint()
-        planned = plan.count()
-        if not planned:
-            return rounds
-        append_snapshots(exports, plan, history_path, plan_rows=planned)
+    if cap is not None and cap < 0:
+        raise ValueError(f"cap must be None or at least 0, not {cap}")
+    plan = _plan(spark, manifest, exports, history_path, daily).where("export_rows > 0")
+    # One row per source snapshot at most: one task numbers them.
+    plan = plan.withColumn("seq", F.row_number().over(Window.orderBy("seq"))).checkpoint()
+    planned = plan.count()
+    size = cap or max(planned, 1)
+    for done in range(0, planned, size):
+        append_snapshots(exports, plan.where(F.col("seq").between(done + 1, done + size)), history_path, plan_rows=size)
+    if planned:
+        close_plans(spark, history_path)
+    return -(-planned // size) + 1
 
 
 def load_each(
