@@ -20,16 +20,20 @@ from snapdiff.operators import (
     dataset_columns,
     domains,
     inventory,
+    maintenance_signs,
     manifest,
     presence,
+    redirects,
     retention,
+    search,
     usage,
     versions,
 )
 from snapdiff.plans import maintenance, refresh
 from snapdiff.schema import ENTRY_SCHEMA, CATALOG_TABLE, DAILY_TABLE, MONTHLY_TABLE, WEEKLY_TABLE
 from snapdiff.sources.storage import workspace
-from snapdiff.sources.tables import history_in, read_exports, read_manifest
+from snapdiff.sources.tables import history_in, read_exports, read_manifest, table_path
+from snapdiff.sources.versions import read_table, replace_table
 
 # The instant the catalog is rebuilt at, for the point-in-time catalog job.
 AS_OF = "2022-03-01 00:00:00"
@@ -359,3 +363,26 @@ def rewrite_history_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.rewrite_history_partitioned(
         history_in(spark, folder), workspace(spark, "history")
     )
+
+
+def overdue_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Current entries that wait for an update longer than ever before."""
+    return maintenance_signs.overdue_entries(history_in(spark, folder))
+
+
+def domain_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a whole domain was missing and then returned."""
+    return maintenance_signs.domain_outages(history_in(spark, folder))
+
+
+def entry_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """Which entry took a removed one's place under a new id."""
+    return redirects.entry_redirects(history_in(spark, folder))
+
+
+def search_index(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Index the words of all entries ever listed, store the index as ``search_index`` and return it."""
+    index = search.search_index(history_in(spark, folder))
+    path = table_path(target or workspace(spark, "search"), "search_index")
+    replace_table(index, path)
+    return read_table(spark, path, index.schema)

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.fingerprints import row_fingerprint
 from snapdiff.functions.frames import BROADCAST_ROWS, broadcast_if_small, repeat_rows
+from snapdiff.functions.key_filter import keep_likely
 from snapdiff.functions.timeaxis import after, instant, until
 from snapdiff.schema import (
     CATALOG_COLUMNS,
@@ -93,22 +94,30 @@ def catalog_from_sightings(
         & F.col("id").isNotNull()
         & ((F.col(IMAGE_DAY) == newest_day) if partitioned else F.lit(True))
     )
-    gone = broadcast_if_small(
+    gone = (
         firsts.where(F.col("last_seen") < latest)
         .select(
             F.col("id").alias("_gid"),
             F.col("last_seen").alias("_gts"),
             F.to_date("last_seen").alias("_gday"),
         )
-        .distinct(),
-        max_broadcast_rows,
+        .distinct()
+        .checkpoint()
     )
+    entries_gone = gone.count()
     match = (h["id"] == gone["_gid"]) & (ts == gone["_gts"])
     if partitioned:
         # Joining on the partition column too lets dynamic partition pruning skip the days on
         # which no entry was last seen.
         match = match & (h[IMAGE_DAY] == gone["_gday"])
-    earlier = h.where(ts < latest).join(gone, match, "left_semi")
+    before = h.where(ts < latest)
+    if entries_gone <= max_broadcast_rows:
+        earlier = before.join(F.broadcast(gone), match, "left_semi")
+    else:
+        # Both sides are shuffled. A filter first drops nearly all rows that aren't an entry's last, with their payload.
+        likely = keep_likely(before, F.xxhash64("id", ts), gone, F.xxhash64("_gid", "_gts"), entries_gone)
+        keys = [likely["id"] == gone["_gid"], likely[IMAGE_CREATED] == gone["_gts"]]
+        earlier = likely.join(gone, keys, "left_semi")
     lasts = at_latest.unionByName(earlier).select(
         *ENTRY_COLUMNS,
         F.col(IMAGE_CREATED).alias("last_seen"),
