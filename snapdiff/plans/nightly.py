@@ -94,10 +94,12 @@ def nightly_update(
     covered_path, feed_path = table_path(target, COVERED_TABLE), table_path(target, DAILY_TABLE)
     if not version_numbers(spark, covered_path):
         start_tables(spark, history_path, target, since)
+    # A snapshot that was taken out of the history may be loaded again now, and is new to the tables then.
+    held = read_history(spark, history_path).select(*DESCRIPTOR).distinct()
+    covered = read_table(spark, covered_path, COVERED_SCHEMA).join(held, DESCRIPTOR, "left_semi").checkpoint()
     sync(spark, manifest, exports, history_path, dry_run=False)
 
     history = read_history(spark, history_path)
-    covered = read_table(spark, covered_path, COVERED_SCHEMA)
     reported = covered.agg(F.max("feed_version")).first()[0] or version_numbers(spark, feed_path)[0]
     loaded = history.select(*DESCRIPTOR).distinct().checkpoint()
     new = loaded.join(covered, DESCRIPTOR, "left_anti").checkpoint()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,16 @@ def test_nightly_updates_equal_rebuilt_tables_whatever_dies(spark, scratch, monk
     _check_tables(spark, path, target)
 
 
+def test_a_retracted_snapshot_that_is_loaded_again_counts_as_new(spark, scratch):
+    path, target = f"{scratch}/history", f"{scratch}/tables"
+    nightly.nightly_update(spark, *_source(spark, "acd"), path, target)
+    maintenance.retract_snapshot(spark, path, dt.datetime(2022, 3, 4), target)
+    _check_tables(spark, path, target)
+    nightly.nightly_update(spark, *_source(spark, "acd"), path, target)
+    assert read_history(spark, path).where("sg_image_hash = 'c'").count() == 3
+    _check_tables(spark, path, target)
+
+
 def test_snapshots_that_share_a_tag_are_all_loaded(spark, scratch):
     source = _source(spark, SNAPSHOTS)
     sync(spark, *source, f"{scratch}/whole", dry_run=False)
