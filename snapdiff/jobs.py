@@ -29,7 +29,7 @@ from snapdiff.operators import (
     usage,
     versions,
 )
-from snapdiff.plans import maintenance, refresh
+from snapdiff.plans import maintenance, presence_index, refresh
 from snapdiff.schema import ENTRY_SCHEMA, CATALOG_TABLE, DAILY_TABLE, MONTHLY_TABLE, WEEKLY_TABLE
 from snapdiff.sources.storage import workspace
 from snapdiff.sources.tables import history_in, read_exports, read_manifest, table_path
@@ -41,6 +41,8 @@ AS_OF = "2022-03-01 00:00:00"
 COMPARE_FROM = "2022-02-01 00:00:00"
 # How many pending snapshots the capped plan keeps.
 PLAN_CAP = 3
+# How far apart the days of the weekly comparison are, at least.
+WEEK_DAYS = 7
 
 
 # Lifecycle catalog and change feeds, stored as the derived tables are.
@@ -386,3 +388,20 @@ def search_index(spark: SparkSession, folder: str, target: str | None = None) ->
     path = table_path(target or workspace(spark, "search"), "search_index")
     replace_table(index, path)
     return read_table(spark, path, index.schema)
+
+
+def changes_over_a_week(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """What changed on each observed day against the latest one at least a week before.
+
+    Indexes the days' entries as bitmaps first; the comparison reads only these.
+    """
+    target = target or workspace(spark, "presence")
+    presence_index.index_days(spark, history_in(spark, folder), target)
+    return presence_index.compare_days(spark, target, presence_index.days_apart(spark, target, WEEK_DAYS))
+
+
+def indexed_daily_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The daily feed, found from the bitmaps of neighbouring days."""
+    target = target or workspace(spark, "presence")
+    presence_index.index_days(spark, history_in(spark, folder), target)
+    return presence_index.compare_days(spark, target, presence_index.neighbouring_days(spark, target))

@@ -56,7 +56,9 @@ def publish(spark: SparkSession, root: str, change: Callable[[list[str]], list[s
             return last + 1
 
 
-def _write(rows: DataFrame, root: str, column: str | None, change: Callable[[list[str], list[str]], list[str]]) -> int:
+def _write(
+    rows: DataFrame, root: str, column: str | None, change: Callable[[list[str], list[str]], list[str]], within: str = "id"
+) -> int:
     spark = rows.sparkSession
     name = f"{RUN}={uuid.uuid4().hex}"
     path = f"{root}/{name}"
@@ -65,7 +67,7 @@ def _write(rows: DataFrame, root: str, column: str | None, change: Callable[[lis
         if column:
             # A large partition is split over several tasks, and small ones share one.
             spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            rows.repartitionByRange(spread, column, "id").write.partitionBy(column).parquet(path)
+            rows.repartitionByRange(spread, column, within).write.partitionBy(column).parquet(path)
             new = [f"{name}/{part}" for part in folder_names(spark, path) if part.startswith(f"{column}=")]
         else:
             rows.write.parquet(path)
@@ -80,11 +82,19 @@ def replace_table(rows: DataFrame, root: str, column: str | None = None) -> int:
     return _write(rows, root, column, lambda _, new: new)
 
 
-def replace_partitions(rows: DataFrame, root: str, column: str, values: list) -> int:
-    """Replace the partitions of ``values`` with ``rows``, which have no others; those without rows become empty."""
+def append_rows(rows: DataFrame, root: str) -> int:
+    """Add ``rows`` to the table as its next version; return its number."""
+    return _write(rows, root, None, lambda old, new: old + new)
+
+
+def replace_partitions(rows: DataFrame, root: str, column: str, values: list, within: str = "id") -> int:
+    """Replace the partitions of ``values`` with ``rows``, which have no others; those without rows become empty.
+
+    A large partition is split over tasks by ranges of the column ``within``.
+    """
     escape = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
     gone = {f"{column}={escape(str(v))}" for v in values}
-    return _write(rows, root, column, lambda old, new: [f for f in old if f.split("/")[1] not in gone] + new)
+    return _write(rows, root, column, lambda old, new: [f for f in old if f.split("/")[1] not in gone] + new, within)
 
 
 def read_folders(spark: SparkSession, root: str, schema: StructType, folders: list[str]) -> DataFrame:
