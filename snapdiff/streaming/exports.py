@@ -1,9 +1,9 @@
 """Loading staged exports as they arrive.
 
 The load plan is fixed against the history when the stream first starts, and kept beside its
-checkpoint for later starts. Arriving rows are kept per micro-batch there too. Each batch rebuilds the
-history partitions of the snapshots it touches from all of their rows so far, so a snapshot may come in
-several files, and a replayed batch changes nothing. Rows of snapshots that are not planned are
+checkpoint for later starts. Arriving rows are kept there too, in buckets by snapshot. Each batch rebuilds the
+history partitions of the snapshots it touches from all of their rows so far, for which it reads only their buckets. So a
+snapshot may come in several files, and a replayed batch changes nothing. Rows of snapshots that are not planned are
 ignored.
 """
 
@@ -17,10 +17,14 @@ from snapdiff.operators.manifest import pending_images
 from snapdiff.plans.sync import append_snapshots, check_export_columns
 from snapdiff.schema import HISTORY_COLUMNS
 from snapdiff.sources.history_table import ensure_history_table
-from snapdiff.sources.storage import path_exists
+from snapdiff.sources.storage import has_partition_dirs, path_exists
 from snapdiff.sources.tables import read_history
 from snapdiff.streaming.runner import file_stream, run_available
 
+# Arriving rows are kept in this many buckets by snapshot.
+BUCKETS = 256
+BUCKET = "snapshot_bucket"
+
 
 def stream_sync_exports(
     spark: SparkSession,
@@ -42,12 +46,19 @@ def stream_sync_exports(
     plan = spark.read.parquet(plan_path)
     stream = file_stream(spark, source, export_schema, files_per_batch)
     check_export_columns(stream)
+    bucket = F.pmod(F.xxhash64("image_hash"), F.lit(BUCKETS)).cast("int")
+    kept = StructType([*stream.schema.fields]).add(BUCKET, "integer").add("batch", "long")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{parts_path}/batch={batch_id}")
-        arrived = spark.read.schema(batch.schema).parquet(parts_path)
-        touched = arrived.where(F.col("batch") == batch_id).select("image_hash").distinct()
-        append_snapshots(arrived.join(touched, "image_hash", "left_semi"), plan, history_path)
+        path = f"{parts_path}/batch={batch_id}"
+        batch.withColumn(BUCKET, bucket).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        if not has_partition_dirs(spark, path, BUCKET):
+            return
+        arrived = spark.read.schema(kept).parquet(parts_path)
+        mine = arrived.where(F.col("batch") == batch_id).select(BUCKET, "image_hash").distinct().checkpoint()
+        buckets = [r[0] for r in mine.select(BUCKET).distinct().collect()]
+        of_buckets = arrived.where(F.col(BUCKET).isin(buckets))
+        append_snapshots(of_buckets.join(mine, [BUCKET, "image_hash"], "left_semi"), plan, history_path)
 
     run_available(stream, apply, checkpoint)
     return read_history(spark, history_path).select(*HISTORY_COLUMNS)

@@ -1,82 +1,71 @@
 """Per-snapshot row and entry counts, maintained as history rows stream in.
 
-Each micro-batch is reduced to ``(descriptor, id, n)`` and stored as its own partition of a
-state table, partitioned first by a bucket of the snapshot hash; then only the buckets the
-batch touched are recounted from their state partitions and replaced in the result table.
+Two streams read the same files, each only the columns it needs. One counts rows. The other passes on each entry of a
+snapshot when it is first met, which Spark's state store remembers, and counts those. Both store what a micro-batch adds: a
+row per snapshot in it, in the batch's own partition, so a replayed batch changes nothing. The counts of a snapshot are the
+sums of these rows. So the work of a batch follows its size, however many came before.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from snapdiff.functions.frames import broadcast_if_small
 from snapdiff.schema import HISTORY_SCHEMA, IMAGE_CREATED, IMAGE_HASH, IMAGE_TAG
+from snapdiff.sources.storage import path_exists
 from snapdiff.sources.tables import table_path
 from snapdiff.streaming.runner import file_stream, run_available
 
-STATE_TABLE = "population_state"
-RESULT_TABLE = "image_population"
-STATE_SCHEMA = (
-    "sg_image_hash STRING, sg_image_tag STRING, sg_image_created TIMESTAMP_NTZ, id STRING, "
-    "n BIGINT, hash_bucket BIGINT, batch BIGINT"
-)
-RESULT_SCHEMA = (
-    "sg_image_hash STRING, sg_image_tag STRING, sg_image_created TIMESTAMP_NTZ, rows BIGINT, "
-    "distinct_ids BIGINT, null_id_rows BIGINT, hash_bucket BIGINT"
-)
-# Snapshots are grouped into this many buckets of state and result files.
-BUCKETS = 16
+ROWS_TABLE = "population_rows"
+ENTRIES_TABLE = "population_entries"
 DESCRIPTOR = [IMAGE_HASH, IMAGE_TAG, IMAGE_CREATED]
-RESULT_COLUMNS = DESCRIPTOR + ["rows", "distinct_ids", "null_id_rows"]
+COUNTS = ["rows", "distinct_ids", "null_id_rows"]
+ADDED_SCHEMA = StructType([HISTORY_SCHEMA[c] for c in DESCRIPTOR])
+for _name in COUNTS:
+    ADDED_SCHEMA.add(_name, LongType())
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Keeps state on disk. Spark's default holds all of it in the executors' memory.
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
-def stream_image_population(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    checkpoint: str,
-    files_per_batch: int = 1,
-    buckets: int = BUCKETS,
-) -> DataFrame:
-    """Consume the history files in ``source``; keep per-snapshot counts in ``target``."""
-    state_path = table_path(target, STATE_TABLE)
-    result_path = table_path(target, RESULT_TABLE)
+
+def _store_added(path: str, **counts):
+    """A batch function that stores the ``counts`` of each snapshot in the batch."""
+    columns = [counts.get(c, F.lit(0)).cast("long").alias(c) for c in COUNTS]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        part = (
-            batch.groupBy(*DESCRIPTOR, "id")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("hash_bucket", F.pmod(F.xxhash64(IMAGE_HASH), F.lit(buckets)))
-            .withColumn("batch", F.lit(batch_id).cast("long"))
-            .checkpoint()
-        )
-        (
-            part.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hash_bucket", "batch")
-            .parquet(state_path)
-        )
-        touched = broadcast_if_small(part.select("hash_bucket").distinct())
-        state = spark.read.schema(STATE_SCHEMA).parquet(state_path).join(touched, "hash_bucket", "left_semi")
-        counts = (
-            state.groupBy("hash_bucket", *DESCRIPTOR, "id")
-            .agg(F.sum("n").alias("n"))
-            .groupBy("hash_bucket", *DESCRIPTOR)
-            .agg(
-                F.sum("n").cast("long").alias("rows"),
-                F.count("id").cast("long").alias("distinct_ids"),
-                F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0))
-                .cast("long")
-                .alias("null_id_rows"),
-            )
-        )
-        (
-            counts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hash_bucket")
-            .parquet(result_path)
-        )
+        batch.groupBy(*DESCRIPTOR).agg(*columns).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return apply
+
 
-    run_available(file_stream(spark, source, HISTORY_SCHEMA, files_per_batch), apply, checkpoint)
-    return spark.read.schema(RESULT_SCHEMA).parquet(result_path).select(*RESULT_COLUMNS)
+def stream_image_population(
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Consume the history files in ``source``; keep per-snapshot counts in ``target`` and return them."""
+    rows_path, entries_path = table_path(target, ROWS_TABLE), table_path(target, ENTRIES_TABLE)
+    stream = file_stream(spark, source, HISTORY_SCHEMA, files_per_batch).select(*DESCRIPTOR, "id")
+    unnamed = F.count_if(F.col("id").isNull())
+    run_available(stream, _store_added(rows_path, rows=F.count(F.lit(1)), null_id_rows=unnamed), f"{checkpoint}/rows")
+    with _state_on_disk(spark):
+        first_met = stream.where(F.col("id").isNotNull()).dropDuplicates([*DESCRIPTOR, "id"])
+        run_available(first_met, _store_added(entries_path, distinct_ids=F.count(F.lit(1))), f"{checkpoint}/entries")
+    stored = [p for p in (rows_path, entries_path) if path_exists(spark, p)]
+    added = spark.read.schema(ADDED_SCHEMA).option("recursiveFileLookup", True).parquet(*stored) if stored else spark.createDataFrame([], ADDED_SCHEMA)
+    return added.groupBy(*DESCRIPTOR).agg(*(F.sum(c).alias(c) for c in COUNTS))

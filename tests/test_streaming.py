@@ -12,7 +12,7 @@ from snapdiff.operators.inventory import image_population
 from snapdiff.plans.sync import sync
 from snapdiff.schema import ENTRY_COLUMNS, MANIFEST_SCHEMA
 from snapdiff.sources.tables import read_history
-from snapdiff.streaming import daily
+from snapdiff.streaming import daily, population
 from snapdiff.streaming.daily import stream_daily_changes
 from snapdiff.streaming.exports import stream_sync_exports
 from snapdiff.streaming.population import stream_image_population
@@ -60,12 +60,39 @@ def test_population_stream_survives_a_restart(spark, scratch):
     source, target, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     h = history(spark, DIRTY + CLEAN)
     _arrive(h.where(F.col("id") < "C"), source)
-    stream_image_population(spark, source, target, ckpt, buckets=3)
+    stream_image_population(spark, source, target, ckpt)
     _arrive(h.where(~(F.col("id") < "C") | F.col("id").isNull()), source)
-    out = stream_image_population(spark, source, target, ckpt, buckets=3)
+    out = stream_image_population(spark, source, target, ckpt)
     assert _bag(out) == _bag(image_population(h))
 
 
+def test_population_stream_stores_only_what_a_batch_adds(spark, scratch, monkeypatch):
+    source, target, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    h = history(spark, DIRTY + CLEAN)
+    store = population._store_added
+
+    def dies_once_stored(path, **counts):
+        def apply(batch, batch_id):
+            store(path, **counts)(batch, batch_id)
+            if "distinct_ids" in counts:
+                raise RuntimeError("cut off")
+
+        return apply
+
+    _arrive(h, source)
+    with monkeypatch.context() as patch:
+        patch.setattr(population, "_store_added", dies_once_stored)
+        with pytest.raises(Exception, match="cut off"):
+            stream_image_population(spark, source, target, ckpt)
+    stream_image_population(spark, source, target, ckpt)
+    # Rows of the same snapshots again, and a new entry of one.
+    _arrive(h.where("sg_image_hash = 'd1'").withColumn("id", F.when(F.col("id") == "B", "new").otherwise(F.col("id"))), source)
+    out = stream_image_population(spark, source, target, ckpt)
+    assert _bag(out) == _bag(image_population(spark.read.schema(h.schema).parquet(source)))
+    batches = [spark.read.parquet(f"{target}/{t}/batch=1").count() for t in (population.ROWS_TABLE, population.ENTRIES_TABLE)]
+    assert batches == [1, 1]
+
+
 def test_export_stream_loads_what_a_batch_sync_loads(spark, scratch):
     snaps = CLEAN + DIRTY
     h = history(spark, snaps)
