@@ -14,7 +14,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +25,8 @@ from snapdiff.llm.tables import pieces, row_key, stored
 WINDOWS = (13, 9, 6)
 # Words of a window that must be more than placeholders.
 LEAST_PLAIN = 6
+# Items of fewer words recur by chance, so they aren't searched for.
+LEAST_ITEM_WORDS = 5
 # Share of an item's words that a passage must hold, and their least number in an item that has as many.
 LEAST_SHARE = 0.5
 LEAST_HELD = 12
@@ -301,19 +303,37 @@ def _bitmap(items: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _item_words(text: str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(r"(?U)\S+")), F.lit(0))
+
+
+def unsearchable_items(
+    benchmark: DataFrame, item: str = "item_id", item_text: str = "text", least_words: int = LEAST_ITEM_WORDS
+) -> DataFrame:
+    """``item`` and n_words of the items that are too short to be searched for, null and empty ones included."""
+    return benchmark.select(item, _item_words(item_text).alias("n_words")).where(F.col("n_words") < least_words)
+
+
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text: str = "text",
+    item: str = "item_id",
+    item_text: str = "text",
+    least_words: int = LEAST_ITEM_WORDS,
 ) -> DataFrame:
     """Benchmark items found in documents: ``id_col``, row, ``item``, at, share and reworded.
 
     ``at`` is the word where the item begins (below 0 if its beginning is missing), ``share`` how much
     of it is there, ``reworded`` whether slots differ. An item that occurs several times in a document has a row for
     each place. Null or empty texts match nothing; items too short for ``WINDOWS`` match only as a whole,
-    and those of few plain words only in their own words. ``row`` is the document's ``row_key``.
+    and those of few plain words only in their own words. Items of fewer than ``least_words`` words match nothing:
+    see :func:`unsearchable_items`. ``row`` is the document's ``row_key``.
     """
     keyed = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).withColumn("key", F.xxhash64("item", "text"))
     plain = plain_words(keyed)
-    own = stored(_template_windows(keyed.select("key", "text"), plain, None, None), "items")
+    own = stored(_template_windows(keyed.where(_item_words("text") >= least_words).select("key", "text"), plain, None, None), "items")
     sizes = sorted(r[0] for r in own.select("size").distinct().collect())
     rows = docs.select(row_key(id_col, text).alias("key"), F.col(text).alias("text"))
     found = _template_windows(rows, plain, sizes, _bitmap(own)).drop("n").withColumnsRenamed({"key": "row", "at": "doc_at", "word": "doc_word", "slots": "doc_slots"})
@@ -328,6 +348,9 @@ def benchmark_matches(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents without any benchmark item in them, as they are. Null and empty texts stay."""
+    """Documents without any benchmark item of at least ``LEAST_ITEM_WORDS`` words in them, as they are.
+
+    Null and empty texts stay.
+    """
     matched = benchmark_matches(docs, benchmark, id_col, text).select(F.col("row").alias("_row"))
     return docs.withColumn("_row", row_key(id_col, text)).join(matched, "_row", "left_anti").drop("_row")

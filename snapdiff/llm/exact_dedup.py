@@ -3,10 +3,14 @@
 The first pass counts, in a Bloom filter that tells "once" from "more than once", which digests may
 repeat. The second pass sends only those rows through a shuffle; all others are unique and pass
 straight through. Only digests and ids move, never texts.
+
+One filter serves a bounded number of rows. More rows are divided by digest into ranges, and each range has its own filter.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,8 +19,7 @@ from pyspark.sql import types as T
 
 from snapdiff.llm.tables import stored
 
-# Bits per row, and the bound on the filter: 2^28 bits are 32 MB. Over more rows than it is made
-# for, the filter lets more unique rows into the shuffle; results stay the same.
+# Bits per row, and the bound on a filter: 2^28 bits are 32 MB, for 17 million rows.
 BITS_PER_ROW = 16
 MAX_BITS = 1 << 28
 PROBES = 4
@@ -34,18 +37,17 @@ def repeat_filter(digests: DataFrame, digest: str, bits: int) -> np.ndarray:
     """Bits set by at least two rows, as packed bytes: a digest seen twice has all of its bits set."""
 
     def count_bits(batches):
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
+        seen = np.zeros(bits, np.uint8)
         for batch in batches:
             slots, times = np.unique(_slots(batch.column(digest), bits), return_counts=True)
-            twice[slots[once[slots] | (times > 1)]] = True
-            once[slots] = True
-        for k in np.unique(np.flatnonzero(once) // SEGMENT_BITS).tolist():
-            part = slice(k * SEGMENT_BITS, (k + 1) * SEGMENT_BITS)
+            seen[slots] = np.minimum(seen[slots] + np.minimum(times, 2), 2)
+        for k in np.flatnonzero(seen.reshape(-1, SEGMENT_BITS).any(axis=1)).tolist():
+            part = seen[k * SEGMENT_BITS : (k + 1) * SEGMENT_BITS]
             yield pa.RecordBatch.from_pydict(
                 {
                     "segment": pa.array([k], pa.int32()),
-                    "once": [np.packbits(once[part]).tobytes()],
-                    "twice": [np.packbits(twice[part]).tobytes()],
+                    "once": [np.packbits(part).tobytes()],
+                    "twice": [np.packbits(part > 1).tobytes()],
                 }
             )
 
@@ -65,6 +67,24 @@ def repeat_filter(digests: DataFrame, digest: str, bits: int) -> np.ndarray:
     return packed
 
 
+def _probed(rows: DataFrame, bits: int) -> DataFrame:
+    """``rows`` (id, digest) with ``maybe``: whether the digest may occur again among them."""
+    repeated = rows.sparkSession.sparkContext.broadcast(repeat_filter(rows, "digest", bits))
+
+    def probe(batches):
+        packed = repeated.value
+        for batch in batches:
+            slots = _slots(batch.column("digest"), bits)
+            hit = (packed[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).all(axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hit)], names=["id", "digest", "maybe"])
+
+    schema = T.StructType([*rows.schema, T.StructField("maybe", T.BooleanType())])
+    found = stored(rows.mapInArrow(probe, schema), "probed")
+    # The rows are written, so no task needs this filter again.
+    repeated.destroy()
+    return found
+
+
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``id_col``, keep_id, group_size, kept, text_sha256.
 
@@ -74,22 +94,16 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     of them is returned and kept or dropped alike.
     """
     digest = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    rows = stored(docs.select(F.col(id_col).alias("id"), digest.alias("digest")), "digests")
+    wanted = BITS_PER_ROW * docs.count()
+    ranges = -(-wanted // MAX_BITS) or 1
     bits = SEGMENT_BITS
-    wanted = min(MAX_BITS, BITS_PER_ROW * rows.count())
-    while bits < wanted:
+    while bits < min(wanted // ranges, MAX_BITS):
         bits *= 2
-    repeated = rows.sparkSession.sparkContext.broadcast(repeat_filter(rows, "digest", bits))
-
-    def probe(batches):
-        packed = repeated.value
-        for batch in batches:
-            slots = _slots(batch.column("digest"), bits)
-            hit = (packed[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).all(axis=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hit)], names=["id", "digest", "maybe"])
-
-    schema = T.StructType([*rows.schema, T.StructField("maybe", T.BooleanType())])
-    probed = stored(rows.mapInArrow(probe, schema), "probed")
+    # Filters use the digest's first half, so ranges are made of its last bytes.
+    of = F.pmod(F.conv(F.hex(F.substring(digest, 29, 4)), 16, 10).cast("long"), F.lit(ranges)).cast("int")
+    rows = stored(docs.select(F.col(id_col).alias("id"), digest.alias("digest"), of.alias("range")), "digests", by="range")
+    parts = [_probed(rows.where(F.col("range") == k).drop("range"), bits) for k in range(ranges)]
+    probed = reduce(DataFrame.unionByName, parts)
     single = probed.where(~F.col("maybe")).select(
         "id", "digest", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
     )

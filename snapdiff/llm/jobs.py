@@ -129,11 +129,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = workspace(spark, "warc")
     warc.write_archives(read_table(spark, folder, "pages"), path)
-    read = warc.read_archives(spark, path).withColumns(
-        {"payload_digest": F.sha1("payload"), "payload_bytes": F.length("payload").cast("long")}
+    measured = {"digest_read": F.sha1("payload"), "bytes_read": F.length("payload").cast("long")}
+    records = stored(warc.read_archives(spark, path).withColumns(measured).drop("payload", "url", "payload_bytes"), "records")
+    return warc.fill_revisits(records, list(measured)).select(
+        "page_id", F.col("bytes_read").alias("payload_bytes"), F.col("digest_read").alias("payload_digest"), "record_type", "refers_to"
     )
-    narrow = stored(read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"), "records")
-    return warc.fill_revisits(narrow, ["payload_bytes", "payload_digest"])
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 Only headers are shuffled by payload digest, to find each digest's original response. Pages that
 repeat it are written as revisit records, which refer to that response instead of holding the
-payload again. Every record gets fresh headers.
+payload again. Every record gets fresh headers, with an id that no other run uses.
+
+Archives are plain WARC files, not compressed, so each record can be read from its own offset.
 """
 
 from __future__ import annotations
 
-import gzip
 import re
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,8 +45,8 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     return pages.join(originals, "digest", "left").withColumn("refers_to", other).drop("original")
 
 
-def _record_id(page: Column) -> Column:
-    return F.concat(F.lit(f"<{_RECORD_ID}"), page, F.lit(">"))
+def _record_id(run: str, page: Column) -> Column:
+    return F.concat(F.lit(f"<{_RECORD_ID}{run}:"), F.col("digest"), F.lit(":"), page, F.lit(">"))
 
 
 def _header(lines: list[tuple[str, Column]]) -> Column:
@@ -63,16 +65,18 @@ def write_archives(
     """Write a WARC record per page to archives under ``path``.
 
     A null page text counts as empty. Line breaks in a URL become spaces; a null URL has no header.
-    Pages need distinct ids, and those without one are written but never referred to.
+    Pages without an id are written but never referred to. Rows that repeat an id are each written; they
+    share a record id only if their payloads are equal too.
     """
     payload = F.coalesce(F.col(html), F.lit(""))
     rows = pages.select(F.col(page_id).alias("page"), F.col(url).alias("url"), payload.alias("payload")).withColumns(
         {"digest": F.sha1("payload"), "bytes": F.octet_length("payload").cast("long")}
     )
     headers = rows.select("page", "digest", "bytes")
-    revisits = resolve_revisits(headers, least_bytes).where("refers_to IS NOT NULL").select("page", "refers_to")
+    revisits = resolve_revisits(headers, least_bytes).where("refers_to IS NOT NULL").select("page", "digest", "refers_to").distinct()
     total = headers.agg(F.sum("bytes")).first()[0] or 0
 
+    run = uuid.uuid4().hex
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{CRLF}"),
@@ -87,12 +91,12 @@ def write_archives(
         _header(
             [
                 ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-                ("WARC-Record-ID", _record_id(F.coalesce(F.col("page").cast("string"), F.lit("")))),
+                ("WARC-Record-ID", _record_id(run, F.coalesce(F.col("page").cast("string"), F.lit("")))),
                 ("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
                 ("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " ")),
                 ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
                 ("WARC-Profile", F.when(revisit, PROFILE)),
-                ("WARC-Refers-To", _record_id(F.col("refers_to").cast("string"))),
+                ("WARC-Refers-To", _record_id(run, F.col("refers_to").cast("string"))),
                 ("Content-Type", F.lit("application/http;msgtype=response")),
                 ("Content-Length", F.octet_length(block).cast("string")),
             ]
@@ -102,11 +106,11 @@ def write_archives(
     )
     archives = max(total // ARCHIVE_BYTES + 1, 1)
     (
-        rows.repartition(int(archives), "page")
-        .join(revisits, "page", "left")
+        rows.repartition(int(archives), "page", "digest")
+        .join(revisits, ["page", "digest"], "left")
         .select(record.alias("value"))
         .write.option("lineSep", RECORD_END)
-        .option("compression", "gzip")
+        .option("compression", "none")
         .text(path)
     )
 
@@ -140,14 +144,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
     def page_of(field: str | None) -> int | None:
-        digits = (field or "").strip("<>").removeprefix(_RECORD_ID)
+        digits = (field or "").strip("<>").rpartition(":")[2]
         return int(digits) if digits else None
 
     def parse(batches):
         for batch in batches:
             for content in batch.column("content"):
                 rows = []
-                for fields, block in _records(gzip.decompress(content.as_py())):
+                for fields, block in _records(content.as_py()):
                     http, _, payload = block.partition(b"\r\n\r\n")
                     revisit = fields["warc-type"] == "revisit"
                     rows.append(
@@ -168,16 +172,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fill_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
-    """Give each revisit the ``columns`` of the response it refers to.
+    """Give each revisit the ``columns`` of the response it refers to, which has its payload digest.
 
     Responses pass through; a revisit whose response is missing gets nulls.
     """
-    held = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.struct(*columns).alias("held")
-    )
+    response = [F.col("page_id").alias("refers_to"), "payload_digest", F.struct(*columns).alias("held")]
+    keys = ["refers_to", "payload_digest"]
+    held = records.where("record_type = 'response'").select(*response).dropDuplicates(keys)
     revisit = F.col("record_type") == "revisit"
     return (
-        records.join(held, "refers_to", "left")
+        records.join(held, keys, "left")
         .withColumns({c: F.when(revisit, F.col("held")[c]).otherwise(F.col(c)) for c in columns})
         .select(records.columns)
     )

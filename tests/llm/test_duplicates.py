@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+from snapdiff.llm import exact_dedup
 from snapdiff.llm import near_duplicates as near_duplicates_module
 from snapdiff.llm.components import connected_components
 from snapdiff.llm.exact_dedup import exact_groups
@@ -55,6 +56,15 @@ def test_exact_groups_keep_the_largest_id(spark):
     assert {tuple(r) for r in exact_groups(_docs(spark, texts)).collect()} == want
 
 
+def test_exact_groups_over_more_rows_than_a_filter_serves(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_BITS", 1 << 13)
+    texts = [(i, f"text {i % 1500}") for i in range(2000)]
+    found = exact_groups(_docs(spark, texts)).collect()
+    assert {(r["doc_id"], r["keep_id"], r["group_size"]) for r in found} == {
+        (i, i + 1500 if i < 500 else i, 2 if i < 500 or i >= 1500 else 1) for i in range(2000)
+    }
+
+
 def _shingles(text):
     words = (text or "").lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import random
 import re
@@ -73,6 +74,29 @@ def test_archives_hold_equal_payloads_once(spark, scratch):
     assert {r["payload_digest"] for i, r in found.items() if i < 4} == {hashlib.sha1(long.encode()).hexdigest()}
 
 
+def test_each_record_of_an_archive_is_read_from_its_own_offset(spark, scratch):
+    long, other = "<p>made up</p>" * 100, "<p>another</p>" * 100
+    # Ids and whole rows repeat.
+    pages = [(1, "u", long), (1, "u", long), (1, "v", other), (2, "u", long), (2, "u", long), (3, "u", other), (None, "u", other)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    ids = []
+    for run in "ab":
+        warc.write_archives(df, f"{scratch}/{run}")
+        for path in glob.glob(f"{scratch}/{run}/part-*"):
+            with open(path, "rb") as file:
+                data = file.read()
+            for at in [m.start() for m in re.finditer(rb"WARC/1\.1\r\n", data)]:
+                fields, block = next(warc._records(data[at:]))
+                assert data[at:].split(block, 1)[1].startswith(b"\r\n\r\n")
+                ids.append((run, fields["warc-record-id"]))
+    assert len(ids) == 14 and len(set(ids)) == len({i for _, i in ids}) == 10
+    records = warc.read_archives(spark, f"{scratch}/a")
+    found = [(r["page_id"], bytes(r["payload"]).decode()) for r in warc.fill_revisits(records, ["payload"]).collect()]
+    assert sorted(found, key=str) == sorted(((p, h) for p, _, h in pages), key=str)
+    warc.write_archives(df.limit(0), f"{scratch}/empty")
+    assert warc.read_archives(spark, f"{scratch}/empty").collect() == []
+
+
 def test_personal_data_matches_plain_patterns(spark):
     # Made-up addresses and numbers.
     texts = [
@@ -163,6 +187,14 @@ def test_items_of_few_plain_words_are_found_as_they_are(spark):
     assert _found(spark, items, texts) == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_very_short_items_are_reported_and_not_searched_for(spark):
+    items = ["Yes", "the answer", None, "", "Who wrote the first novel?"]
+    texts = ["He said yes to all of it", "That is the answer", "Quiz: Who wrote the first novel? Nobody knows."]
+    assert _found(spark, items, texts) == {(2, 4)}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {tuple(r) for r in decontamination.unsearchable_items(benchmark).collect()} == {(0, 1), (1, 2), (2, 0), (3, 0)}
+
+
 def test_items_are_found_with_longer_names_and_values_that_become_equal(spark):
     fruit = "At the market a man buys 3 apples and 4 pears for his old friend, so how many pieces of fruit does he carry?"
     prize = "In which year did the physicist Marie Curie win her second prize, and for what work did the jury give it to her?"
