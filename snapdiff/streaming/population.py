@@ -50,7 +50,9 @@ def _store_added(path: str, **counts):
     columns = [counts.get(c, F.lit(0)).cast("long").alias(c) for c in COUNTS]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy(*DESCRIPTOR).agg(*columns).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        counted = batch.groupBy(*DESCRIPTOR).agg(*columns)
+        # Only the counts move to one task. With coalesce it would hold the hash tables of all of them at once.
+        counted.repartition(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return apply
 

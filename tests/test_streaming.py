@@ -93,6 +93,26 @@ def test_population_stream_stores_only_what_a_batch_adds(spark, scratch, monkeyp
     assert batches == [1, 1]
 
 
+def test_population_counts_are_made_in_many_tasks(spark, scratch):
+    batch = history(spark, DIRTY + CLEAN).repartition(3)
+    of, asked = spark.sparkContext, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "31"}
+    before = {k: spark.conf.get(k) for k in asked}
+    try:
+        for k, v in asked.items():
+            spark.conf.set(k, v)
+        of.setJobGroup(scratch, "counts of a batch")
+        population._store_added(scratch, rows=F.count(F.lit(1)))(batch, 0)
+    finally:
+        of.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    status = of.statusTracker()
+    stages = [s for j in status.getJobIdsForGroup(scratch) for s in status.getJobInfo(j).stageIds]
+    tasks = [info.numTasks for info in map(status.getStageInfo, stages) if info]
+    assert 31 in tasks
+    assert spark.read.parquet(f"{scratch}/batch=0").count() == len({s[:2] for s in DIRTY + CLEAN})
+
+
 def test_export_stream_loads_what_a_batch_sync_loads(spark, scratch):
     snaps = CLEAN + DIRTY
     h = history(spark, snaps)
