@@ -57,7 +57,7 @@ def stream_daily_changes(
         )
         # A batch writes only its own partition, so one cut off here loses nothing, and its replay adds nothing.
         (
-            points.select("day", "batch").distinct().coalesce(1)
+            points.select("day", "batch").distinct().repartition(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
@@ -69,5 +69,7 @@ def stream_daily_changes(
             spark, presence, points.select("day"), target, weight="copies", observed_days=observed
         )
 
-    run_available(file_stream(spark, source, HISTORY_SCHEMA, files_per_batch), apply, checkpoint)
+    # Chosen here, since a batch holds all columns of its stream, used or not.
+    stream = file_stream(spark, source, HISTORY_SCHEMA, files_per_batch).select(IMAGE_CREATED, "id")
+    run_available(stream, apply, checkpoint)
     return load(spark, target, DAILY_TABLE)

@@ -113,6 +113,14 @@ def test_population_counts_are_made_in_many_tasks(spark, scratch):
     assert spark.read.parquet(f"{scratch}/batch=0").count() == len({s[:2] for s in DIRTY + CLEAN})
 
 
+def test_daily_stream_reads_only_what_it_counts(spark, scratch, monkeypatch):
+    read = []
+    monkeypatch.setattr(daily, "run_available", lambda stream, *_: read.extend(stream.columns))
+    _arrive(history(spark, CLEAN), f"{scratch}/in")
+    stream_daily_changes(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+    assert sorted(read) == ["id", "sg_image_created"]
+
+
 def test_export_stream_loads_what_a_batch_sync_loads(spark, scratch):
     snaps = CLEAN + DIRTY
     h = history(spark, snaps)
