@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.functions.fingerprints import row_fingerprint
-from snapdiff.functions.frames import broadcast_if_small
+from snapdiff.functions.frames import BROADCAST_ROWS, broadcast_if_small
 from snapdiff.operators.inventory import history_dedup
 from snapdiff.plans.refresh import load, refresh_derived
 from snapdiff.schema import (
@@ -57,21 +56,35 @@ def rewrite_history_partitioned(history: DataFrame, path: str) -> DataFrame:
 def dedup_history(spark: SparkSession, path: str) -> DataFrame:
     """Replace the history at ``path`` with its distinct rows; return it read back.
 
-    Fingerprints tell which snapshots hold repeated rows, and only these are rewritten. Their distinct rows
-    are checkpointed to the shared folder first: the job must not read the files it is replacing, and a
-    failure midway leaves every partition either old or new, both of which a re-run turns into the
-    deduplicated table.
+    Equal rows have equal hashes. So only rows that share their hash with another row of their snapshot are compared
+    as a whole, and the others stay out of the shuffle. Only snapshots with such rows are rewritten. Spark replaces
+    their partitions once all rows are read and written anew. A failure midway leaves every partition either old or
+    new, both of which a re-run turns into the deduplicated table.
     """
     history = read_history(spark, path)
     if IMAGE_DAY in history.columns:
         keys = [IMAGE_DAY, IMAGE_TAG, IMAGE_HASH]
-        copies = history.groupBy(*keys, row_fingerprint(HISTORY_COLUMNS).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
-        repeated = broadcast_if_small(copies.where(F.col("_n") > 1).select(*keys).distinct())
-        deduped = history_dedup(history.join(repeated, keys, "left_semi")).checkpoint()
-        write_history(deduped, path, cluster=True)
+        hashed = history.withColumn("_row", F.xxhash64(*HISTORY_COLUMNS))
+        sizes = hashed.groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_n"))
+        shared = sizes.where(F.col("_n") > 1).select(*keys, "_row").checkpoint()
+        copies = shared.count()
+        if copies:
+            rows = hashed.join(broadcast_if_small(shared.select(*keys).distinct()), keys, "left_semi")
+            if copies <= BROADCAST_ROWS:
+                hashes = F.broadcast(shared.select("_row").distinct())
+                alone = rows.join(hashes, "_row", "left_anti").select(*HISTORY_COLUMNS)
+                content = alone.unionByName(_distinct(rows.join(hashes, "_row", "left_semi")))
+            else:
+                content = _distinct(rows)
+            write_history(content, path)
     return read_history(spark, path).select(*HISTORY_COLUMNS)
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Distinct history rows, gathered by snapshot so that few tasks write to each; large snapshots are split."""
+    return history_dedup(rows).hint("rebalance", IMAGE_TAG, IMAGE_HASH)
+
+
 def retract_snapshot(
     spark: SparkSession, path: str, created: datetime, target: str, since: str | None = CUTOFF
 ) -> DataFrame:

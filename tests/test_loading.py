@@ -128,6 +128,20 @@ def test_dedup_replaces_the_history_with_distinct_rows(spark, scratch):
     assert _bag(read_history(spark, path)) == _bag(h.dropDuplicates())
 
 
+@pytest.mark.parametrize("broadcast_rows", [maintenance.BROADCAST_ROWS, 0])
+def test_dedup_compares_only_rows_that_may_be_copies(spark, scratch, monkeypatch, broadcast_rows):
+    compared, dedup = [], maintenance.history_dedup
+    monkeypatch.setattr(maintenance, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(maintenance, "history_dedup", lambda rows: compared.append(rows.count()) or dedup(rows))
+    h = history(spark, CLEAN)
+    again = h.where("sg_image_hash = 's3' and id in ('C', 'D')")
+    write_history(h.unionByName(again), f"{scratch}/history")
+    out = maintenance.dedup_history(spark, f"{scratch}/history")
+    assert _bag(out) == _bag(h)
+    # Two rows and their copies, or the whole snapshot if they are too many to broadcast.
+    assert compared == [4 if broadcast_rows else 6]
+
+
 def test_export_round_trip(spark, scratch):
     h = history(spark, CLEAN)
     folder = maintenance.export_snapshot(h, "s7", scratch)
