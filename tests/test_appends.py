@@ -74,6 +74,17 @@ def test_a_snapshot_may_come_in_several_files_and_over_a_restart(spark, scratch)
     assert sorted(r["id"] for r in out.collect()) == ["a", "b", "c", "d"]
 
 
+def test_the_export_stream_keeps_only_rows_and_columns_that_it_loads(spark, scratch):
+    exports = _exports(spark, [("h1", "a"), ("h2", "b"), ("other", "c")]).withColumn("page_views", F.lit(7))
+    exports.coalesce(1).write.parquet(f"{scratch}/in")
+    manifest = _manifest(spark, ["h1", "h2"])
+    out = stream_sync_exports(spark, manifest, f"{scratch}/in", exports.schema, f"{scratch}/h", f"{scratch}/progress")
+    assert sorted(r["id"] for r in out.collect()) == ["a", "b"]
+    kept = spark.read.parquet(f"{scratch}/progress-parts")
+    assert sorted(r["image_hash"] for r in kept.collect()) == ["h1", "h2"]
+    assert "page_views" not in kept.columns
+
+
 def test_a_registered_table_has_the_rows_already_stored(spark, scratch):
     write_history(_history(spark, [("a", "x", "h1", "t1", _day(1)), ("b", "x", "h2", "t2", _day(2))]), f"{scratch}/h")
     name = f"appends_{scratch.rpartition('-')[2].lower()}.history"
